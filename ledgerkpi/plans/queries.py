@@ -391,3 +391,10 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_customers(_staging(spark, root).orders)
+
+
+def kpi_restatements(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerkpi.operators.restatements import kpi_restatements as restate
+
+    v = _staging(spark, root)
+    return restate(v.order_rows, v.payment_rows)

@@ -1,0 +1,132 @@
+"""Epoch-versioned snapshot tables maintained from a stream's micro-batches.
+
+A streaming query with ``foreachBatch`` hands each micro-batch to
+:func:`run_feed_stream` together with its epoch id. The step function reads
+the snapshot committed by the latest earlier epoch, merges the micro-batch
+and returns the new tables, which are written under ``epoch=<id>`` and then
+marked committed. Restart safety follows from Spark's checkpoint:
+
+* an epoch whose tables were written but not recorded by the stream is
+  replayed with the same rows; it reads the same previous snapshot and
+  rewrites the same tables;
+* an epoch already marked committed is skipped on replay, so nothing is
+  counted twice.
+
+Snapshots are never edited in place: each epoch writes new tables.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerkpi.sources.feeds import FeedSpec
+
+MARKER = "_COMMITTED"
+
+
+class EpochStore:
+    """Committed snapshots under ``<root>/epoch=<id>/<table>``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _epoch_dir(self, epoch: int) -> str:
+        return f"{self.root}/epoch={epoch:010d}"
+
+    def committed(self) -> list[int]:
+        base = self._path(self.root)
+        if not self._fs.exists(base):
+            return []
+        out = []
+        for status in self._fs.listStatus(base):
+            name = status.getPath().getName()
+            if name.startswith("epoch=") and self._fs.exists(
+                    self._path(f"{self.root}/{name}/{MARKER}")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def is_committed(self, epoch: int) -> bool:
+        return self._fs.exists(self._path(f"{self._epoch_dir(epoch)}/{MARKER}"))
+
+    def latest(self, before: int | None = None) -> int | None:
+        done = [e for e in self.committed() if before is None or e < before]
+        return done[-1] if done else None
+
+    def read(self, epoch: int | None, table: str, schema: T.StructType) -> DataFrame:
+        """A table of a committed epoch, or an empty table before the first one."""
+        if epoch is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._epoch_dir(epoch)}/{table}")
+
+    def write(self, epoch: int, tables: Mapping[str, "DataFrame | Deferred"]) -> None:
+        """Write an epoch's tables in order, then mark the epoch committed.
+
+        A :class:`Deferred` table is built from the tables already written for
+        this epoch, read back from storage.
+        """
+        here = self._epoch_dir(epoch)
+        for name, df in tables.items():
+            if isinstance(df, Deferred):
+                df = df.build(lambda t: self.spark.read.parquet(f"{here}/{t}"))
+            df.write.mode("overwrite").parquet(f"{here}/{name}")
+        self._fs.create(self._path(f"{self._epoch_dir(epoch)}/{MARKER}"), True).close()
+
+
+class Deferred:
+    """A snapshot table computed from tables written earlier in the same epoch."""
+
+    def __init__(self, build: Callable[[Callable[[str], DataFrame]], DataFrame]):
+        self.build = build
+
+
+Step = Callable[[dict[str, DataFrame], Callable[[str, T.StructType], DataFrame]], dict[str, DataFrame]]
+
+
+def tagged_union(streams: Mapping[str, tuple[FeedSpec, DataFrame]]) -> DataFrame:
+    """One stream of all feeds' rows, tagged with their feed name."""
+    out = None
+    for kind, (_, df) in streams.items():
+        tagged = df.withColumn("_feed", F.lit(kind))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def run_feed_stream(spark: SparkSession, streams: Mapping[str, tuple[FeedSpec, DataFrame]],
+                    checkpoint: str, store: EpochStore, step: Step,
+                    available_now: bool = True, processing_time: str | None = None):
+    """Run a tagged feed stream through ``step`` once per micro-batch.
+
+    ``step(rows, previous)`` receives the micro-batch rows per feed and a
+    reader of the previous snapshot's tables, and returns the new tables.
+    With ``available_now`` the query processes what has landed and stops;
+    otherwise it runs on ``processing_time`` triggers until stopped.
+    """
+    tagged = tagged_union(streams)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if store.is_committed(epoch):
+            return
+        previous = store.latest(before=epoch)
+        batch = batch.persist()
+        rows = {kind: batch.where(F.col("_feed") == kind).select(
+                    *spec.columns, "batch_id", "line_no", "ingested_at")
+                for kind, (spec, _) in streams.items()}
+        tables = step(rows, lambda name, schema: store.read(previous, name, schema))
+        store.write(epoch, tables)
+        batch.unpersist()
+
+    writer = tagged.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time or "1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
