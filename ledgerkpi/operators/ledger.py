@@ -116,7 +116,8 @@ def replay(feeds: Feeds, forced: DataFrame | None = None, max_rounds: int = 1000
     """
     all_batches = batch_ids(feeds)
     candidates = all_batches if forced is None else all_batches.join(forced, "batch_id", "left_anti")
-    row_counts = row_rule_counts(feeds)
+    # One row per batch: checkpointed, so the row rules run once.
+    row_counts = row_rule_counts(feeds).checkpoint()
     references = _references(feeds)
     for r in references:
         r.refs.persist()
@@ -124,14 +125,15 @@ def replay(feeds: Feeds, forced: DataFrame | None = None, max_rounds: int = 1000
 
     accepted = candidates.join(row_counts, "batch_id", "left_anti").checkpoint()
     for _ in range(max_rounds):
-        failing = _fk_counts(references, accepted, forced).join(accepted, "batch_id", "left_semi")
+        fk = _fk_counts(references, accepted, forced).checkpoint()
+        failing = fk.join(accepted, "batch_id", "left_semi")
         if failing.isEmpty():
             break
         accepted = accepted.join(failing.select("batch_id"), "batch_id", "left_anti").checkpoint()
     else:
         raise RuntimeError("batch replay did not converge")
 
-    fk = _fk_counts(references, accepted, forced)
+    # ``fk`` now holds the unresolved references against the final accepted set.
     decided = (candidates.join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left")
                .join(row_counts, "batch_id", "left").join(fk, "batch_id", "left"))
     is_accepted = F.coalesce(F.col("accepted"), F.lit(False))
