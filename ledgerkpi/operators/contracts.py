@@ -131,17 +131,21 @@ def _fk(child: DataFrame, child_spec: FeedSpec, parent: DataFrame, column: str,
     """Child rows whose non-null reference names no parent.
 
     With ``within_batch`` the parent must have arrived in a batch at most the
-    child row's batch; otherwise any parent row counts. The parent side is
-    reduced to one row per key (its first batch) before the join.
+    child row's batch; otherwise any parent row counts. References are judged
+    once per distinct ``(id, batch)`` pair against one first-batch row per
+    parent id; child rows are then matched back on the pair, so an id holding
+    many rows is spread over its batches instead of one join key.
     """
     first = parent.groupBy(F.col(parent_key).alias(column)).agg(
         F.min("batch_id").alias("_first_batch"))
     refs = child.where(blank_to_null(column).isNotNull())
-    joined = refs.join(first, column, "left")
+    pairs = refs.select(column, "batch_id").distinct()
+    judged = pairs.join(first, column, "left")
     missing = F.col("_first_batch").isNull()
     if within_batch:
         missing = missing | (F.col("_first_batch") > F.col("batch_id"))
-    return joined.where(missing).select(
+    bad = judged.where(missing).select(column, "batch_id")
+    return refs.join(bad, [column, "batch_id"], "left_semi").select(
         F.lit(child_spec.table).alias("table_name"), F.lit("foreign_key").alias("rule"),
         F.lit(column).alias("column_name"), F.col(child_spec.key).alias("row_key"),
         "batch_id", "line_no")

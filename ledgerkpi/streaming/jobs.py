@@ -126,11 +126,18 @@ class _StagedOrdersPayments(FeedStreamJob):
                 "payments": self._type({PAYMENTS.name: _empty(self.spark, PAYMENTS)}, PAYMENTS).schema}
 
     def _merge(self, rows, prev):
+        """New current tables, touched payment ids, and the order ids whose results may change.
+
+        A touched payment's current version is either its previous one or one of
+        the arriving rows, so the order ids of both cover every order it can
+        move from or to.
+        """
         o_prev, p_prev = prev("orders"), prev("payments")
+        p_rows = self._type(rows, PAYMENTS)
         o_new, o_touched = merge_current(o_prev, self._type(rows, ORDERS), "order_id")
-        p_new, p_touched = merge_current(p_prev, self._type(rows, PAYMENTS), "payment_id")
+        p_new, p_touched = merge_current(p_prev, p_rows, "payment_id")
         pay_orders = (p_prev.join(p_touched, "payment_id", "left_semi").select("order_id")
-                      .unionByName(p_new.join(p_touched, "payment_id", "left_semi").select("order_id")))
+                      .unionByName(p_rows.select("order_id")))
         affected = o_touched.unionByName(pay_orders).where(F.col("order_id").isNotNull()).distinct()
         return o_prev, o_new, p_prev, p_new, p_touched, affected
 
@@ -148,12 +155,18 @@ class DailyKpisJob(_StagedOrdersPayments):
 
     def _daily(self, rows, prev):
         o_prev, o_new, _, p_new, _, affected = self._merge(rows, prev)
-        days = (o_prev.join(affected, "order_id", "left_semi").select("order_date")
-                .unionByName(o_new.join(affected, "order_id", "left_semi").select("order_date"))
-                .distinct())
-        redo = kpis.daily_kpis(_semi_null_safe(o_new, days, ["order_date"], "left_semi"), p_new)
-        daily = _semi_null_safe(prev("daily"), days, ["order_date"], "left_anti").unionByName(redo)
-        return {"orders": o_new, "payments": p_new, "daily": daily}
+        old_days = o_prev.join(affected, "order_id", "left_semi").select("order_date")
+
+        def daily(read):
+            # Built from the current tables just written, read back instead of re-merged.
+            orders, payments = read("orders"), read("payments")
+            days = (old_days.unionByName(orders.join(affected, "order_id", "left_semi")
+                                         .select("order_date")).distinct())
+            redo = kpis.daily_kpis(_semi_null_safe(orders, days, ["order_date"], "left_semi"),
+                                   payments)
+            return _semi_null_safe(prev("daily"), days, ["order_date"], "left_anti").unionByName(redo)
+
+        return {"orders": o_new, "payments": p_new, "daily": Deferred(daily)}
 
     def step(self, rows, prev):
         return self._daily(rows, prev)
@@ -171,7 +184,7 @@ class RevenueAnomaliesJob(DailyKpisJob):
 
     def step(self, rows, prev):
         tables = self._daily(rows, prev)
-        # Written first, the new daily table is read back for the whole-calendar window.
+        # Written first, the new daily table is read back for the calendar-bounded window.
         tables["anomalies"] = Deferred(lambda read: kpis.anomalies(read("daily")))
         return tables
 
@@ -211,10 +224,15 @@ class UnpaidOrdersJob(_StagedOrdersPayments):
 
     def step(self, rows, prev):
         _, o_new, _, p_new, _, affected = self._merge(rows, prev)
-        redo = quality.order_without_payment(o_new.join(affected, "order_id", "left_semi"), p_new)
-        kept = prev("unpaid").join(affected.withColumnRenamed("order_id", "issue_key"), "issue_key",
-                                   "left_anti")
-        return {"orders": o_new, "payments": p_new, "unpaid": kept.unionByName(redo)}
+
+        def unpaid(read):
+            redo = quality.order_without_payment(
+                read("orders").join(affected, "order_id", "left_semi"), read("payments"))
+            kept = prev("unpaid").join(affected.withColumnRenamed("order_id", "issue_key"),
+                                       "issue_key", "left_anti")
+            return kept.unionByName(redo)
+
+        return {"orders": o_new, "payments": p_new, "unpaid": Deferred(unpaid)}
 
 
 class QualityIssuesDatedJob(_StagedOrdersPayments):
@@ -231,20 +249,26 @@ class QualityIssuesDatedJob(_StagedOrdersPayments):
 
     def step(self, rows, prev):
         _, o_new, _, p_new, p_touched, affected = self._merge(rows, prev)
-        pays = (p_touched.unionByName(p_new.join(affected, "order_id", "left_semi").select("payment_id"))
-                .distinct())
-        unpaid = quality.quality_issues_dated(o_new.join(affected, "order_id", "left_semi"), p_new) \
-            .where(F.col("entity_type") == "order")
-        mism = quality.payment_amount_mismatch(p_new.join(pays, "payment_id", "left_semi"), o_new).select(
-            "issue_type", F.col("payment_date").alias("issue_date"), F.lit("payment").alias("entity_type"),
-            "issue_key")
-        old = prev("issues")
-        kept = (old.where(F.col("entity_type") == "order")
-                .join(affected.withColumnRenamed("order_id", "issue_key"), "issue_key", "left_anti")
-                .unionByName(old.where(F.col("entity_type") == "payment")
-                             .join(pays.withColumnRenamed("payment_id", "issue_key"), "issue_key",
-                                   "left_anti")))
-        return {"orders": o_new, "payments": p_new, "issues": kept.unionByName(unpaid).unionByName(mism)}
+
+        def issues(read):
+            orders, payments = read("orders"), read("payments")
+            pays = (p_touched.unionByName(payments.join(affected, "order_id", "left_semi")
+                                          .select("payment_id")).distinct())
+            unpaid = quality.quality_issues_dated(orders.join(affected, "order_id", "left_semi"),
+                                                  payments).where(F.col("entity_type") == "order")
+            mism = quality.payment_amount_mismatch(payments.join(pays, "payment_id", "left_semi"),
+                                                   orders).select(
+                "issue_type", F.col("payment_date").alias("issue_date"),
+                F.lit("payment").alias("entity_type"), "issue_key")
+            old = prev("issues")
+            kept = (old.where(F.col("entity_type") == "order")
+                    .join(affected.withColumnRenamed("order_id", "issue_key"), "issue_key", "left_anti")
+                    .unionByName(old.where(F.col("entity_type") == "payment")
+                                 .join(pays.withColumnRenamed("payment_id", "issue_key"), "issue_key",
+                                       "left_anti")))
+            return kept.unionByName(unpaid).unionByName(mism)
+
+        return {"orders": o_new, "payments": p_new, "issues": Deferred(issues)}
 
 
 class BatchValidationJob(FeedStreamJob):
