@@ -19,8 +19,9 @@ def _not_cancelled(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
 
 
-def regional_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders and net revenue per order day and customer region, cancelled excluded.
+def revenue_by_customer_attribute(orders: DataFrame, customers: DataFrame,
+                                  attribute: str) -> DataFrame:
+    """Orders and net revenue per order day and a customer attribute, cancelled excluded.
 
     Orders whose customer id matches no current customer are dropped. Current
     orders carry unique ids, so counting rows counts distinct orders.
@@ -28,11 +29,21 @@ def regional_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = _not_cancelled(orders).groupBy("order_date", "customer_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(net_value("order_amount", "discount_amount")).alias("_rev"))
-    joined = per_customer.join(customers.select("customer_id", "region"), "customer_id", "inner")
-    return joined.groupBy("order_date", "region").agg(
+    joined = per_customer.join(customers.select("customer_id", attribute), "customer_id", "inner")
+    return joined.groupBy("order_date", attribute).agg(
         F.sum("_n").cast("bigint").alias("orders"), money38(F.sum("_rev")).alias("revenue"))
 
 
+def regional_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and net revenue per order day and customer region, cancelled excluded."""
+    return revenue_by_customer_attribute(orders, customers, "region")
+
+
+def segment_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and net revenue per order day and customer segment, cancelled excluded."""
+    return revenue_by_customer_attribute(orders, customers, "segment")
+
+
 def product_revenue(orders: DataFrame) -> DataFrame:
     """Orders and net revenue per order day and product category, cancelled excluded."""
     return _not_cancelled(orders).groupBy("order_date", "product_category").agg(
@@ -46,6 +57,20 @@ def payment_summary(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"), money38(F.sum("payment_amount")).alias("amount"))
 
 
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Per payment day and method: payments, successful ones, success rate and amount.
+
+    Shows which payment methods drive failed payments; all current payments,
+    any status, matched to an order or not.
+    """
+    agg = payments.groupBy("payment_date", "payment_method").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("payment_status") == "success").alias("successful"),
+        money38(F.sum("payment_amount")).alias("amount"))
+    return agg.select("payment_date", "payment_method", "payments", "successful",
+                      percent_half_up("successful", "payments").alias("success_rate"), "amount")
+
+
 def regional_daily_kpis(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Staging KPIs per order day and customer region.
 

@@ -284,6 +284,15 @@ def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.regional_revenue(v.orders, v.customers)
 
 
+def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    v = _staging(spark, root)
+    return breakdowns.segment_revenue(v.orders, v.customers)
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.payment_method_mix(_staging(spark, root).payments)
+
+
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.product_revenue(_staging(spark, root).orders)
 

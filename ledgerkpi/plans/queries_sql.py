@@ -328,6 +328,17 @@ REGIONAL_REVENUE_SQL = _PRELUDE + """SELECT o.order_date, c.region, count(DISTIN
 FROM so o JOIN sc c ON c.customer_id = o.customer_id
 WHERE o.status IS NOT NULL AND o.status <> 'cancelled' GROUP BY o.order_date, c.region"""
 
+SEGMENT_REVENUE_SQL = _PRELUDE + """SELECT o.order_date, c.segment, count(DISTINCT o.order_id) AS orders,
+  CAST(sum(o.order_amount - o.discount_amount) AS DECIMAL(38,2)) AS revenue
+FROM so o JOIN sc c ON c.customer_id = o.customer_id
+WHERE o.status IS NOT NULL AND o.status <> 'cancelled' GROUP BY o.order_date, c.segment"""
+
+PAYMENT_METHOD_MIX_SQL = _PRELUDE + f"""SELECT payment_date, payment_method, count(*) AS payments,
+  count(*) FILTER (WHERE payment_status = 'success') AS successful,
+  {_pct("count(*) FILTER (WHERE payment_status = 'success')", "count(*)")} AS success_rate,
+  CAST(sum(payment_amount) AS DECIMAL(38,2)) AS amount
+FROM sp GROUP BY payment_date, payment_method"""
+
 PRODUCT_REVENUE_SQL = _PRELUDE + f"""SELECT order_date, product_category, count(DISTINCT order_id) AS orders,
   CAST(sum(order_amount - discount_amount) AS DECIMAL(38,2)) AS revenue
 FROM so WHERE {_NOT_CANCELLED} GROUP BY order_date, product_category"""
