@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkpi.functions.parsing import blank_to_null
-from ledgerkpi.operators.contracts import check_violations, null_violations, type_violations
+from ledgerkpi.operators.table_rules import check_violations, null_violations, type_violations
 from ledgerkpi.sources.feeds import Feeds
 
 

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkpi.operators import approx, breakdowns, contracts, investigation, kpis, quality
+from ledgerkpi.operators import approx, breakdowns, investigation, kpis, quality, table_rules
 from ledgerkpi.operators import reporting, staging
 from ledgerkpi.operators import ledger as ledger_ops
 from ledgerkpi.operators import versions
@@ -165,40 +165,40 @@ def quality_issues_dated(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_issues_dated(v.orders, v.payments)
 
 
-# --- table contracts -------------------------------------------------------------
+# --- table rules ----------------------------------------------------------------
 
 def null_violations(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.null_violations(Feeds.read(spark, root))
+    return table_rules.null_violations(Feeds.read(spark, root))
 
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.key_violations(Feeds.read(spark, root))
+    return table_rules.key_violations(Feeds.read(spark, root))
 
 
 def reference_violations(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.reference_violations(Feeds.read(spark, root))
+    return table_rules.reference_violations(Feeds.read(spark, root))
 
 
 def check_violations(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.check_violations(Feeds.read(spark, root))
+    return table_rules.check_violations(Feeds.read(spark, root))
 
 
 def type_violations(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.type_violations(Feeds.read(spark, root))
+    return table_rules.type_violations(Feeds.read(spark, root))
 
 
 def validate_batch(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """Violation counts of one batch; by default the latest batch delivered."""
     feeds = Feeds.read(spark, root)
-    return contracts.validate_batch(feeds, _latest_batch(feeds) if batch_id is None else batch_id)
+    return table_rules.validate_batch(feeds, _latest_batch(feeds) if batch_id is None else batch_id)
 
 
 def feed_validation_report(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.feed_validation_report(Feeds.read(spark, root))
+    return table_rules.feed_validation_report(Feeds.read(spark, root))
 
 
 def review_validation(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.review_validation(read_table(spark, root, REVIEWS))
+    return table_rules.review_validation(read_table(spark, root, REVIEWS))
 
 
 # --- incremental load --------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkpi.operators import breakdowns, kpis, quality, reporting, staging
-from ledgerkpi.operators.contracts import validate_delivery
+from ledgerkpi.operators.table_rules import validate_delivery
 from ledgerkpi.operators.investigation import findings, investigation_report
 from ledgerkpi.operators.ledger import accepted_rows, batch_ids, ledger_replay, replay
 from ledgerkpi.operators.versions import latest_per_key

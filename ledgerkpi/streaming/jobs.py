@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerkpi.operators import breakdowns, contracts, kpis, quality, staging
+from ledgerkpi.operators import breakdowns, kpis, quality, staging, table_rules
 from ledgerkpi.operators.versions import latest_per_key
 from ledgerkpi.sources.feeds import FEEDS, ORDERS, PAYMENTS, FeedSpec, feed_schema, read_feed_stream
 from ledgerkpi.streaming.epochs import Deferred, EpochStore, run_feed_stream
@@ -306,8 +306,8 @@ class BatchValidationJob(FeedStreamJob):
         from ledgerkpi.sources.feeds import Feeds
 
         new = Feeds(*(rows[spec.name] for spec in FEEDS))
-        row_rules = (contracts.null_violations(new).unionByName(contracts.check_violations(new))
-                     .unionByName(contracts.type_violations(new)))
+        row_rules = (table_rules.null_violations(new).unionByName(table_rules.check_violations(new))
+                     .unionByName(table_rules.type_violations(new)))
         added = row_rules.groupBy("batch_id", "table_name", "rule").agg(
             F.count(F.lit(1)).alias("violations"))
         row_counts = prev("row_counts").unionByName(added).groupBy("batch_id", "table_name", "rule") \
