@@ -31,11 +31,27 @@ def duplicate_order(order_rows: DataFrame) -> DataFrame:
                        F.col("order_id").alias("issue_key"), F.col("batch_id"))
 
 
+def unknown_keys(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null ``key`` values of ``rows`` that no parent row carries.
+
+    Both sides are reduced to distinct ids first (partial aggregates), so a
+    key holding many rows is one row here.
+    """
+    return (rows.where(F.col(key).isNotNull()).select(key).distinct()
+            .join(parents.select(key).distinct(), key, "left_anti"))
+
+
 def order_without_customer(orders: DataFrame, customer_rows: DataFrame) -> DataFrame:
-    """Orders whose customer id equals no delivered customer id."""
-    known = customer_rows.select("customer_id").distinct()
-    return _issue(orders.join(known, "customer_id", "left_anti"), "order_without_customer",
-                  "order_id")
+    """Orders whose customer id equals no delivered customer id; a null id is reported.
+
+    Only the unknown ids, usually few, are joined back to the orders, so the
+    join can be broadcast at run time and a customer holding many orders is
+    never shuffled on its key.
+    """
+    unknown = unknown_keys(orders, customer_rows, "customer_id")
+    flagged = orders.join(unknown, "customer_id", "left_semi").unionByName(
+        orders.where(F.col("customer_id").isNull()))
+    return _issue(flagged, "order_without_customer", "order_id")
 
 
 def order_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
