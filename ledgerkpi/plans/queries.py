@@ -207,8 +207,9 @@ def _upsert(spark: SparkSession, root: str, spec, batch_id: int | None) -> DataF
     rows = read_feed(spark, root, spec)
     if batch_id is not None:
         rows = rows.where(F.col("batch_id") <= batch_id)
-    empty = rows.limit(0).drop("ingested_at")
-    return versions.upsert(empty, rows.drop("ingested_at"), spec.key)
+    batch = rows.drop("ingested_at")
+    empty = spark.createDataFrame([], batch.schema)
+    return versions.upsert(empty, batch, spec.key)
 
 
 def upsert_customers(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -229,7 +230,7 @@ def upsert_targets(spark: SparkSession, root: str, batch_id: int | None = None)
 
 def insert_if_absent_orders(spark: SparkSession, root: str) -> DataFrame:
     rows = read_feed(spark, root, ORDERS).drop("ingested_at")
-    return versions.insert_if_absent(rows.limit(0), rows, "order_id")
+    return versions.insert_if_absent(spark.createDataFrame([], rows.schema), rows, "order_id")
 
 
 # --- KPIs --------------------------------------------------------------------------

@@ -24,7 +24,7 @@ def test_upsert_keeps_the_last_version_and_is_idempotent(spark, rows):
             seen[(b, l)] = (k, v)
             clean.append((k, v, b, l))
     batch = spark.createDataFrame(clean, SCHEMA)
-    empty = batch.limit(0)
+    empty = spark.createDataFrame([], batch.schema)
     once = versions.upsert(empty, batch, "k")
     twice = versions.upsert(once, batch, "k")
     want = {}
