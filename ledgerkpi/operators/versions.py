@@ -47,14 +47,19 @@ def upsert(current: DataFrame, batch: DataFrame, key: str | Sequence[str],
            order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Merge a batch into a keyed table: new keys inserted, existing keys replaced.
 
-    Within the batch the last row per key (by ``order_by``) wins; it then
-    replaces every column of the existing row. Nothing is deleted. The result
-    is a new DataFrame: the caller writes it to a new location instead of
-    editing the stored table in place.
+    For every key the batch touches, the stored row and the batch rows compete
+    and the greatest ``order_by`` wins, so within a batch the last row wins,
+    a later batch replaces every column of an earlier version, and applying a
+    batch again (or an older batch late) changes nothing. Untouched rows are
+    carried over and nothing is deleted. The result is a new DataFrame: the
+    caller writes it to a new location instead of editing the stored table in
+    place.
     """
-    winners = latest_per_key(batch, key, order_by)
-    kept = current.join(winners.select(*_keys(key)), _keys(key), "left_anti")
-    return kept.unionByName(winners)
+    keys = _keys(key)
+    touched = batch.select(*keys).distinct()
+    contenders = current.join(touched, keys, "left_semi").unionByName(batch.select(*current.columns))
+    kept = current.join(touched, keys, "left_anti")
+    return kept.unionByName(latest_per_key(contenders, key, order_by))
 
 
 def insert_if_absent(current: DataFrame, batch: DataFrame, key: str | Sequence[str],

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkpi.operators import breakdowns, kpis, quality, staging, table_rules
-from ledgerkpi.operators.versions import latest_per_key
+from ledgerkpi.operators.versions import upsert
 from ledgerkpi.sources.feeds import FEEDS, ORDERS, PAYMENTS, FeedSpec, feed_schema, read_feed_stream
 from ledgerkpi.streaming.epochs import Deferred, EpochStore, run_feed_stream
 
@@ -42,14 +42,8 @@ def _empty(spark: SparkSession, spec: FeedSpec) -> DataFrame:
 
 
 def merge_current(prev: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """New current records and the keys the rows touched.
-
-    Only records of touched keys are re-ranked; the rest are carried over.
-    """
-    touched = rows.select(key).distinct()
-    contenders = prev.join(touched, key, "left_semi").unionByName(rows.select(*prev.columns))
-    merged = prev.join(touched, key, "left_anti").unionByName(latest_per_key(contenders, key))
-    return merged, touched
+    """New current records (a version-aware upsert) and the keys the rows touched."""
+    return upsert(prev, rows, key), rows.select(key).distinct()
 
 
 def _semi_null_safe(df: DataFrame, keys: DataFrame, cols: list[str], how: str) -> DataFrame:

@@ -34,6 +34,15 @@ def test_upsert_keeps_the_last_version_and_is_idempotent(spark, rows):
     assert sorted(tuple(r) for r in twice.collect()) == sorted(want.values())
 
 
+def test_reapplying_an_older_batch_changes_nothing(spark):
+    first = spark.createDataFrame([("a", "old", 1, 1), ("b", "b1", 1, 2)], SCHEMA)
+    second = spark.createDataFrame([("a", "new", 2, 3)], SCHEMA)
+    empty = spark.createDataFrame([], SCHEMA)
+    state = versions.upsert(versions.upsert(empty, first, "k"), second, "k")
+    again = versions.upsert(state, first, "k")
+    assert sorted(tuple(r) for r in again.collect()) == [("a", "new", 2, 3), ("b", "b1", 1, 2)]
+
+
 def test_insert_if_absent_never_overwrites(spark):
     rows = [("a", "1", 1, 1), ("a", "2", 2, 2), ("b", "3", 2, 3)]
     batch = spark.createDataFrame(rows, SCHEMA)
