@@ -105,6 +105,34 @@ def scan_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
+CSV_FILES = {"customer_feed": "customers.csv", "order_feed": "orders.csv",
+             "payment_feed": "payments.csv", "kpi_targets": "daily_kpi_targets.csv"}
+# A delivery may omit the discount column; the ledger then stores no discount.
+CSV_DEFAULTS = {"discount_amount": "0.00"}
+
+
+def read_csv_delivery(spark: SparkSession, folder: str, batch_id: int,
+                      ingested_at: str | None = None) -> Feeds:
+    """The four headered CSV files of one delivery as feeds of batch ``batch_id``.
+
+    Columns are bound by header name (any order); an absent discount column
+    takes its ledger default. ``line_no`` follows the position in the file:
+    ``monotonically_increasing_id`` increases with the file's split order, so
+    a later line always gets a higher number.
+    """
+    frames = []
+    for spec in FEEDS:
+        raw = spark.read.csv(f"{folder.rstrip('/')}/{CSV_FILES[spec.name]}", header=True,
+                             escape='"', inferSchema=False)
+        cols = [(F.col(c) if c in raw.columns else F.lit(CSV_DEFAULTS.get(c))).cast("string").alias(c)
+                for c in spec.columns]
+        arrived = F.lit(ingested_at).cast("timestamp") if ingested_at else F.current_timestamp()
+        frames.append(raw.select(*cols, F.lit(batch_id).cast("long").alias("batch_id"),
+                                 (F.monotonically_increasing_id() + 1).alias("line_no"),
+                                 arrived.alias("ingested_at")))
+    return Feeds(*frames)
+
+
 def scan_table(spark: SparkSession, location: str, format: str = "parquet", **options) -> DataFrame:
     """A stored table read back for analysis (Parquet by default, any source format)."""
     reader = spark.read.format(format)
