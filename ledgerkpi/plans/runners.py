@@ -19,7 +19,7 @@ from ledgerkpi.operators.ledger import accepted_rows, batch_ids, ledger_replay,
 from ledgerkpi.operators.versions import latest_per_key
 from ledgerkpi.plans.views import LedgerView, StagingView
 from ledgerkpi.sources.feeds import FEEDS, LOAD_RUNS, Feeds, read_table
-from ledgerkpi.sources.sinks import append_rows, export_csv, export_json, write_table
+from ledgerkpi.sources.sinks import append_rows, export_csv, export_json, write_table, write_tables
 
 RUN_COLUMNS = ("run_id", "started_at", "finished_at", "status", "orders_loaded",
                "payments_loaded", "issues_exported", "error_message")
@@ -47,24 +47,25 @@ def staging_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFr
         "stage_payments": staging.stage_payments(feeds.payments),
         "stage_targets": staging.stage_targets(feeds.targets),
     }
-    for name, df in staged.items():
-        write_table(df, f"{out}/{name}")
+    write_tables(staged, out)
     rows = {name: spark.read.parquet(f"{out}/{name}") for name in staged}
     orders = latest_per_key(rows["stage_orders"], "order_id")
     payments = latest_per_key(rows["stage_payments"], "payment_id")
     customers = latest_per_key(rows["stage_customers"], "customer_id")
     targets = kpis.current_targets(rows["stage_targets"])
 
-    write_table(quality.quality_issues(rows["stage_orders"], orders, payments,
-                                       rows["stage_customers"]), f"{out}/quality_issues")
-    write_table(quality.missing_dates(orders), f"{out}/missing_dates")
-    write_table(kpis.daily_kpis(orders, payments), f"{out}/daily_kpis")
+    write_tables({
+        "quality_issues": quality.quality_issues(rows["stage_orders"], orders, payments,
+                                                 rows["stage_customers"]),
+        "missing_dates": quality.missing_dates(orders),
+        "daily_kpis": kpis.daily_kpis(orders, payments),
+        "regional_revenue": breakdowns.regional_revenue(orders, customers),
+        "product_revenue": breakdowns.product_revenue(orders),
+        "payment_summary": breakdowns.payment_summary(payments),
+    }, out)
     daily = spark.read.parquet(f"{out}/daily_kpis")
-    write_table(kpis.kpi_target_comparison(daily, targets), f"{out}/kpi_target_comparison")
-    write_table(kpis.anomalies(daily), f"{out}/revenue_anomalies")
-    write_table(breakdowns.regional_revenue(orders, customers), f"{out}/regional_revenue")
-    write_table(breakdowns.product_revenue(orders), f"{out}/product_revenue")
-    write_table(breakdowns.payment_summary(payments), f"{out}/payment_summary")
+    write_tables({"kpi_target_comparison": kpis.kpi_target_comparison(daily, targets),
+                  "revenue_anomalies": kpis.anomalies(daily)}, out)
     return kpis.kpi_totals(daily)
 
 
@@ -83,11 +84,9 @@ def _next_run_id(spark: SparkSession, runs_path: str) -> int:
 
 
 def write_ledger(feeds: Feeds, ledger_root: str) -> dict[str, str]:
-    """Upsert the four feeds into ledger tables written to ``ledger_root``."""
-    paths = {}
-    for spec, df in feeds.by_spec():
-        paths[spec.table] = write_table(latest_per_key(df, spec.key), f"{ledger_root}/{spec.table}")
-    return paths
+    """Upsert the four feeds into ledger tables written to ``ledger_root`` (a new folder)."""
+    return write_tables({spec.table: latest_per_key(df, spec.key) for spec, df in feeds.by_spec()},
+                        ledger_root)
 
 
 def read_ledger(spark: SparkSession, ledger_root: str) -> Feeds:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
-def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Replace each derived table ``<root>/<name>`` with its new contents, in order."""
-    return {name: write_table(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
+def write_tables(tables: Mapping[str, DataFrame], root: str, parallel: bool = True) -> dict[str, str]:
+    """Replace each table ``<root>/<name>`` with its new contents.
+
+    The tables must not read each other. With ``parallel`` their writes run as
+    concurrent Spark jobs submitted from driver threads, so small jobs share
+    the executors instead of leaving them idle between jobs; any failure is
+    raised once all writes have ended.
+    """
+    root = root.rstrip("/")
+    if not parallel or len(tables) < 2:
+        return {name: write_table(df, f"{root}/{name}") for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        futures = {name: pool.submit(write_table, df, f"{root}/{name}") for name, df in tables.items()}
+    return {name: f.result() for name, f in futures.items()}
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:

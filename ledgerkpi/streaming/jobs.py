@@ -32,7 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkpi.operators import breakdowns, kpis, quality, staging, table_rules
-from ledgerkpi.operators.versions import upsert
+from ledgerkpi.functions.numeric import money38
+from ledgerkpi.operators.versions import latest_per_key, upsert
+from ledgerkpi.functions.numeric import percent_half_up
+from ledgerkpi.streaming.state import order_contributions, payment_deltas, version_changes
 from ledgerkpi.sources.feeds import FEEDS, ORDERS, PAYMENTS, FeedSpec, feed_schema, read_feed_stream
 from ledgerkpi.streaming.epochs import Deferred, EpochStore, run_feed_stream
 
@@ -91,20 +94,6 @@ class FeedStreamJob:
         return self.store.read(self.store.latest(), self.output, self.schemas()[self.output])
 
 
-class OrderLedgerJob(FeedStreamJob):
-    """Current delivered text of every order, later versions replacing earlier ones."""
-
-    feeds = (ORDERS,)
-    output = "orders"
-
-    def schemas(self):
-        return {"orders": _empty(self.spark, ORDERS).drop("ingested_at").schema}
-
-    def step(self, rows, prev):
-        merged, _ = merge_current(prev("orders"), rows[ORDERS.name].drop("ingested_at"), "order_id")
-        return {"orders": merged}
-
-
 class _StagedOrdersPayments(FeedStreamJob):
     feeds = (ORDERS, PAYMENTS)
     typing = "staging"
@@ -136,34 +125,96 @@ class _StagedOrdersPayments(FeedStreamJob):
         return o_prev, o_new, p_prev, p_new, p_touched, affected
 
 
-class DailyKpisJob(_StagedOrdersPayments):
-    """Staging daily KPIs, restating the days that late rows or new versions touch."""
+class _OrderContributionJob(FeedStreamJob):
+    """Two hops, both on Spark's state store, each micro-batch costing what it changes.
 
-    output = "daily"
+    Hop 1 keeps payment versions keyed by payment id and writes per-order
+    deltas (successful and current payments) to an exactly-once Parquet sink.
+    Hop 2 reads those deltas as a stream with the order rows, keeps per order
+    its current version and both counts, and emits retract/insert events of
+    the order's contribution; :meth:`apply` folds them into the output.
+    """
 
-    def schemas(self):
-        s = self._typed_schemas()
-        s["daily"] = kpis.daily_kpis(self.spark.createDataFrame([], s["orders"]),
-                                     self.spark.createDataFrame([], s["payments"])).schema
-        return s
+    feeds = (ORDERS, PAYMENTS)
 
-    def _daily(self, rows, prev):
-        o_prev, o_new, _, p_new, _, affected = self._merge(rows, prev)
-        old_days = o_prev.join(affected, "order_id", "left_semi").select("order_date")
+    def run(self, available_now: bool = True, processing_time: str | None = None):
+        pay_rows = staging.stage_payments(read_feed_stream(
+            self.spark, f"{self.landing}/{PAYMENTS.name}", PAYMENTS, self.max_files))
+        deltas = payment_deltas(pay_rows)
+        sink = f"{self.work}/payment_deltas"
+        hop1 = deltas.writeStream.format("parquet").option("path", sink) \
+            .option("checkpointLocation", f"{self.work}/checkpoint_payments")
+        hop1 = hop1.trigger(availableNow=True) if available_now else \
+            hop1.trigger(processingTime=processing_time or "1 minute")
+        first = hop1.start()
+        if available_now:
+            first.awaitTermination()
+        delta_stream = self.spark.readStream.schema(deltas.schema).parquet(sink)
+        order_rows = staging.stage_orders(read_feed_stream(
+            self.spark, f"{self.landing}/{ORDERS.name}", ORDERS, self.max_files))
+        events = order_contributions(order_rows, delta_stream)
+        store, job = self.store, self
+
+        def apply(batch: DataFrame, epoch: int) -> None:
+            if store.is_committed(epoch):
+                return
+            previous = store.latest(before=epoch)
+            schemas = job.schemas()
+            store.write(epoch, job.apply(batch, lambda name: store.read(previous, name, schemas[name])))
+
+        apply = getattr(self, "apply_batch", apply)
+        second = _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
+        return second if available_now else (first, second)
+
+    def apply(self, events: DataFrame, prev) -> dict:
+        raise NotImplementedError
 
-        def daily(read):
-            # Built from the current tables just written, read back instead of re-merged.
-            orders, payments = read("orders"), read("payments")
-            days = (old_days.unionByName(orders.join(affected, "order_id", "left_semi")
-                                         .select("order_date")).distinct())
-            redo = kpis.daily_kpis(_semi_null_safe(orders, days, ["order_date"], "left_semi"),
-                                   payments)
-            return _semi_null_safe(prev("daily"), days, ["order_date"], "left_anti").unionByName(redo)
 
-        return {"orders": o_new, "payments": p_new, "daily": Deferred(daily)}
+_DAY_STATE = T.StructType([
+    T.StructField("order_date", T.DateType()), T.StructField("cnt", T.LongType()),
+    T.StructField("rev", T.DecimalType(38, 2)), T.StructField("rev_n", T.LongType()),
+    T.StructField("paid", T.LongType())])
 
-    def step(self, rows, prev):
-        return self._daily(rows, prev)
+
+def _fold_days(events: DataFrame, prev: DataFrame) -> DataFrame:
+    """Per-day counts after adding the signed contributions of counted orders."""
+    counted = events.where(F.col("counted"))
+    delta = counted.groupBy("order_date").agg(
+        F.sum("sign").cast("long").alias("cnt"),
+        money38(F.sum(F.col("net") * F.col("sign"))).alias("rev"),
+        F.sum(F.when(F.col("net").isNotNull(), F.col("sign")).otherwise(0)).cast("long").alias("rev_n"),
+        F.sum(F.when(F.col("paid"), F.col("sign")).otherwise(0)).cast("long").alias("paid"))
+    merged = prev.unionByName(delta).groupBy("order_date").agg(
+        F.sum("cnt").cast("long").alias("cnt"), money38(F.coalesce(F.sum("rev"), F.lit(0))).alias("rev"),
+        F.sum("rev_n").cast("long").alias("rev_n"), F.sum("paid").cast("long").alias("paid"))
+    return merged.where(F.col("cnt") > 0)
+
+
+def _daily_from_state(state: DataFrame) -> DataFrame:
+    return state.select(
+        "order_date", F.col("cnt").alias("order_count"),
+        F.when(F.col("rev_n") > 0, F.col("rev")).alias("net_revenue"),
+        percent_half_up("paid", "cnt").alias("payment_success_rate"))
+
+
+class DailyKpisJob(_OrderContributionJob):
+    """Staging daily KPIs; a late row or new version restates only its days.
+
+    Per day the job keeps counts (orders, revenue and its non-null count,
+    paid orders) and adds each micro-batch's signed contributions; a day
+    whose count falls to zero disappears. The day table is bounded by the
+    calendar.
+    """
+
+    output = "daily"
+
+    def schemas(self):
+        return {"day_state": _DAY_STATE,
+                "daily": _daily_from_state(self.spark.createDataFrame([], _DAY_STATE)).schema}
+
+    def apply(self, events, prev):
+        return {"day_state": _fold_days(events, prev("day_state")),
+                "daily": Deferred(lambda read: _daily_from_state(read("day_state")))}
 
 
 class RevenueAnomaliesJob(DailyKpisJob):
@@ -176,57 +227,147 @@ class RevenueAnomaliesJob(DailyKpisJob):
         s["anomalies"] = kpis.anomalies(self.spark.createDataFrame([], s["daily"])).schema
         return s
 
-    def step(self, rows, prev):
-        tables = self._daily(rows, prev)
-        # Written first, the new daily table is read back for the calendar-bounded window.
+    def apply(self, events, prev):
+        tables = super().apply(events, prev)
+        # The whole-calendar window reads the day table just written.
         tables["anomalies"] = Deferred(lambda read: kpis.anomalies(read("daily")))
         return tables
 
 
+class UnpaidOrdersJob(_OrderContributionJob):
+    """Orders without any current payment, withdrawn as soon as a payment arrives.
+
+    Each micro-batch appends, for every order whose state changed, whether it
+    is now unpaid; the list is the latest entry per order that says unpaid.
+    """
+
+    output = "unpaid"
+
+    def schemas(self):
+        return {"unpaid": T.StructType([T.StructField("issue_type", T.StringType(), False),
+                                        T.StructField("issue_key", T.StringType())])}
+
+    def apply(self, events, prev):
+        raise NotImplementedError
+
+    def run(self, available_now: bool = True, processing_time: str | None = None):
+        log = f"{self.work}/unpaid_log"
+
+        def apply(events: DataFrame, epoch: int) -> None:
+            now = events.where(F.col("sign") == 1).select(
+                "order_id", (~F.col("has_payment")).alias("unpaid"), F.lit(epoch).alias("epoch"))
+            now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("epoch").parquet(log)
+
+        self.apply_batch = apply
+        return super().run(available_now, processing_time)
+
+    def result(self) -> DataFrame:
+        log = self.spark.read.parquet(f"{self.work}/unpaid_log")
+        w_latest = latest_per_key(log, "order_id", ["epoch"])
+        return w_latest.where("unpaid").select(F.lit("order_without_payment").alias("issue_type"),
+                                               F.col("order_id").alias("issue_key"))
+
+
 class PaymentSummaryJob(FeedStreamJob):
-    """Payment counts and amounts per day and status; a new version moves its payment."""
+    """Payment counts and amounts per day and status, maintained from change events.
+
+    The state store keeps each payment's current version; a new version
+    retracts the old one from its group and adds itself to its new group.
+    The summary (one row per day and status, bounded by the calendar) is the
+    only table rewritten per micro-batch. ``amount_n`` counts non-null
+    amounts so a group whose amounts are all null reports null.
+    """
 
     feeds = (PAYMENTS,)
     output = "summary"
 
     def schemas(self):
-        pay = staging.stage_payments(_empty(self.spark, PAYMENTS)).schema
-        return {"payments": pay,
-                "summary": breakdowns.payment_summary(self.spark.createDataFrame([], pay)).schema}
+        d, s, n = T.DateType(), T.StringType(), T.LongType()
+        return {"state_summary": T.StructType([
+                    T.StructField("payment_date", d), T.StructField("payment_status", s),
+                    T.StructField("payments", n), T.StructField("amount", T.DecimalType(38, 2)),
+                    T.StructField("amount_n", n)]),
+                "summary": T.StructType([
+                    T.StructField("payment_date", d), T.StructField("payment_status", s),
+                    T.StructField("payments", n), T.StructField("amount", T.DecimalType(38, 2))])}
 
-    def step(self, rows, prev):
-        p_prev = prev("payments")
-        p_new, touched = merge_current(p_prev, staging.stage_payments(rows[PAYMENTS.name]), "payment_id")
-        cols = ["payment_date", "payment_status"]
-        groups = (p_prev.join(touched, "payment_id", "left_semi").select(*cols)
-                  .unionByName(p_new.join(touched, "payment_id", "left_semi").select(*cols)).distinct())
-        redo = breakdowns.payment_summary(_semi_null_safe(p_new, groups, cols, "left_semi"))
-        summary = _semi_null_safe(prev("summary"), groups, cols, "left_anti").unionByName(redo)
-        return {"payments": p_new, "summary": summary}
+    def run(self, available_now: bool = True, processing_time: str | None = None):
+        spec = PAYMENTS
+        rows = staging.stage_payments(read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec,
+                                                       self.max_files))
+        events = version_changes(rows, "payment_id", ["payment_date", "payment_status", "payment_amount"])
+        schemas = self.schemas()
+        store = self.store
+
+        def apply(batch: DataFrame, epoch: int) -> None:
+            if store.is_committed(epoch):
+                return
+            prev = store.read(store.latest(before=epoch), "state_summary", schemas["state_summary"])
+            delta = batch.groupBy("payment_date", "payment_status").agg(
+                F.sum("sign").alias("payments"),
+                F.sum(F.col("payment_amount") * F.col("sign")).alias("amount"),
+                F.sum(F.when(F.col("payment_amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amount_n"))
+            merged = (prev.unionByName(delta.select(*schemas["state_summary"].fieldNames()))
+                      .groupBy("payment_date", "payment_status")
+                      .agg(F.sum("payments").cast("bigint").alias("payments"),
+                           money38(F.sum("amount")).alias("amount"),
+                           F.sum("amount_n").cast("bigint").alias("amount_n"))
+                      .where(F.col("payments") > 0))
+            store.write(epoch, {
+                "state_summary": merged,
+                "summary": Deferred(lambda read: read("state_summary").select(
+                    "payment_date", "payment_status", "payments",
+                    F.when(F.col("amount_n") > 0, F.col("amount")).alias("amount")))})
+
+        return _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
 
 
-class UnpaidOrdersJob(_StagedOrdersPayments):
-    """Orders without any payment; an order is withdrawn once a payment for it arrives."""
+class OrderLedgerJob(FeedStreamJob):
+    """Current delivered text of every order, kept as an append-only changelog.
 
-    output = "unpaid"
+    The state store keeps each order's current version and lets through only
+    rows that become current; they are appended per micro-batch (a rewrite of
+    that micro-batch's part only, so a replayed micro-batch never duplicates).
+    The ledger is the latest row per order over the changelog.
+    """
+
+    feeds = (ORDERS,)
+    output = "orders"
 
     def schemas(self):
-        s = self._typed_schemas()
-        s["unpaid"] = T.StructType([T.StructField("issue_type", T.StringType(), False),
-                                    T.StructField("issue_key", T.StringType())])
-        return s
+        return {"orders": _empty(self.spark, ORDERS).drop("ingested_at").schema}
 
-    def step(self, rows, prev):
-        _, o_new, _, p_new, _, affected = self._merge(rows, prev)
+    def run(self, available_now: bool = True, processing_time: str | None = None):
+        spec = ORDERS
+        rows = read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
+        payload = [c for c in spec.columns if c != "order_id"]
+        events = version_changes(rows, "order_id", payload)
+        changelog = f"{self.work}/changelog"
 
-        def unpaid(read):
-            redo = quality.order_without_payment(
-                read("orders").join(affected, "order_id", "left_semi"), read("payments"))
-            kept = prev("unpaid").join(affected.withColumnRenamed("order_id", "issue_key"),
-                                       "issue_key", "left_anti")
-            return kept.unionByName(redo)
+        def apply(batch: DataFrame, epoch: int) -> None:
+            added = batch.where(F.col("sign") == 1).drop("sign").withColumn("epoch", F.lit(epoch))
+            (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("epoch").parquet(changelog))
 
-        return {"orders": o_new, "payments": p_new, "unpaid": Deferred(unpaid)}
+        self._changelog = changelog
+        return _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
+
+    def result(self) -> DataFrame:
+        cols = self.schemas()["orders"].fieldNames()
+        log = self.spark.read.parquet(f"{self.work}/changelog")
+        return latest_per_key(log.select(*cols), "order_id")
+
+
+def _start(events: DataFrame, apply, checkpoint: str, available_now: bool,
+           processing_time: str | None):
+    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time or "1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 class QualityIssuesDatedJob(_StagedOrdersPayments):

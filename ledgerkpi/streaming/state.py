@@ -1,0 +1,145 @@
+"""Keyed state for streams: the current version of every record, as change events.
+
+``version_changes`` groups a stream by record key and keeps, in Spark's
+state store, the current version of each record (the row with the greatest
+``(batch_id, line_no)`` seen so far). When a micro-batch brings a newer
+version it emits two events, ``-1`` with the version it replaces and ``+1``
+with the new one; an older or repeated row emits nothing. Downstream tables
+then change by deltas, so each micro-batch costs what it changes, not the
+size of the ledger. The state is checkpointed with the stream and survives
+restarts and lost executors.
+
+The per-key function sees only the rows of one key in one micro-batch (a
+handful of versions), so the Python side stays a small helper.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+ORDER = ("batch_id", "line_no")
+
+
+def _struct(df: DataFrame, cols: Sequence[str]) -> T.StructType:
+    fields = {f.name: f for f in df.schema.fields}
+    return T.StructType([T.StructField(c, fields[c].dataType, True) for c in cols])
+
+
+def version_changes(rows: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
+    """Change events ``(sign, key, batch_id, line_no, *payload)`` of current versions."""
+    state_cols = [*ORDER, *payload]
+    state_schema = _struct(rows, state_cols)
+    out_schema = T.StructType([T.StructField("sign", T.IntegerType(), False)]
+                              + list(_struct(rows, [key]).fields) + list(state_schema.fields))
+
+    def track(key_value, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows_pdf = pd.concat(frames, ignore_index=True)
+        best = rows_pdf.sort_values(list(ORDER), kind="stable").iloc[-1]
+        new = tuple(None if pd.isna(best[c]) else best[c] for c in state_cols)
+        events = []
+        if state.exists:
+            old = tuple(state.get)
+            if (int(new[0]), int(new[1])) <= (int(old[0]), int(old[1])):
+                return
+            events.append((-1, key_value[0], *old))
+        events.append((1, key_value[0], *new))
+        state.update(new)
+        yield pd.DataFrame(events, columns=["sign", key, *state_cols])
+
+    return rows.select(key, *state_cols).groupBy(key).applyInPandasWithState(
+        track, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def signed(c: str):
+    """A column's value with the event's sign applied."""
+    return F.col(c) * F.col("sign")
+
+
+ORDER_STATE = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType()),
+    T.StructField("order_date", T.DateType()), T.StructField("counted", T.BooleanType()),
+    T.StructField("net", T.DecimalType(13, 2)), T.StructField("paid", T.LongType()),
+    T.StructField("payments", T.LongType())])
+
+CONTRIBUTION = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("order_date", T.DateType()),
+    T.StructField("sign", T.IntegerType()), T.StructField("counted", T.BooleanType()),
+    T.StructField("net", T.DecimalType(13, 2)), T.StructField("paid", T.BooleanType()),
+    T.StructField("has_payment", T.BooleanType())])
+
+
+def order_contributions(order_rows: DataFrame, payment_events: DataFrame) -> DataFrame:
+    """Per order, change events of what it contributes to its day.
+
+    ``order_rows`` are staged order rows (``order_id``, ``batch_id``,
+    ``line_no``, ``order_date``, ``status``, ``order_amount``,
+    ``discount_amount``); ``payment_events`` are ``(order_id, d_paid,
+    d_payments)`` deltas: how many current payments of the order succeeded,
+    and how many it has. The state store keeps, per order, its current
+    version and both counts. When any of them changes, the old contribution
+    is retracted (``sign = -1``) and the new one added (``sign = +1``); an
+    order without a version yet contributes nothing.
+    """
+    orders = order_rows.select(
+        "order_id", "batch_id", "line_no", "order_date",
+        (F.col("status").isNotNull() & (F.col("status") != "cancelled")).alias("counted"),
+        (F.col("order_amount") - F.col("discount_amount")).alias("net"),
+        F.lit(0).cast("long").alias("d_paid"), F.lit(0).cast("long").alias("d_payments"))
+    pays = payment_events.select(
+        "order_id", F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("boolean").alias("counted"),
+        F.lit(None).cast("decimal(13,2)").alias("net"), "d_paid", "d_payments")
+
+    def track(key_value, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows_pdf = pd.concat(frames, ignore_index=True)
+        old = tuple(state.get) if state.exists else (None,) * 7
+        b, l, day, counted, net, paid, payments = old
+        versions = rows_pdf[rows_pdf["batch_id"].notna()]
+        if len(versions):
+            best = versions.sort_values(["batch_id", "line_no"], kind="stable").iloc[-1]
+            if b is None or (int(best["batch_id"]), int(best["line_no"])) > (int(b), int(l)):
+                b, l = int(best["batch_id"]), int(best["line_no"])
+                day = None if pd.isna(best["order_date"]) else best["order_date"]
+                counted = bool(best["counted"]) if not pd.isna(best["counted"]) else False
+                net = None if pd.isna(best["net"]) else best["net"]
+        paid = int(paid or 0) + int(rows_pdf["d_paid"].sum())
+        payments = int(payments or 0) + int(rows_pdf["d_payments"].sum())
+        new = (b, l, day, counted, net, paid, payments)
+        if new == old:
+            return
+        state.update(new)
+        events = []
+        if old[0] is not None:
+            events.append((key_value[0], old[2], -1, old[3], old[4], (old[5] or 0) > 0, (old[6] or 0) > 0))
+        if b is not None:
+            events.append((key_value[0], day, 1, counted, net, paid > 0, payments > 0))
+        if events:
+            yield pd.DataFrame(events, columns=CONTRIBUTION.fieldNames())
+
+    return orders.unionByName(pays).groupBy("order_id").applyInPandasWithState(
+        track, CONTRIBUTION, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def payment_deltas(payment_rows: DataFrame) -> DataFrame:
+    """Per-order deltas of successful and current payments, from payment versions."""
+    events = version_changes(payment_rows, "payment_id", ["order_id", "payment_status"])
+    return events.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        (F.col("sign") * F.when(F.col("payment_status") == "success", 1).otherwise(0)).cast("long")
+        .alias("d_paid"),
+        F.col("sign").cast("long").alias("d_payments"))
