@@ -35,7 +35,13 @@ from ledgerkpi.operators import breakdowns, kpis, quality, staging, table_rules
 from ledgerkpi.functions.numeric import money38
 from ledgerkpi.operators.versions import latest_per_key, upsert
 from ledgerkpi.functions.numeric import percent_half_up
-from ledgerkpi.streaming.state import order_contributions, payment_deltas, version_changes
+from ledgerkpi.streaming.state import (
+    ISSUE_EVENT,
+    order_contributions,
+    order_issues,
+    payment_deltas,
+    version_changes,
+)
 from ledgerkpi.sources.feeds import FEEDS, ORDERS, PAYMENTS, FeedSpec, feed_schema, read_feed_stream
 from ledgerkpi.streaming.epochs import Deferred, EpochStore, run_feed_stream
 
@@ -370,40 +376,51 @@ def _start(events: DataFrame, apply, checkpoint: str, available_now: bool,
     return query
 
 
-class QualityIssuesDatedJob(_StagedOrdersPayments):
-    """The ledger's dated issues; a corrected amount or a late payment removes its issue."""
+class QualityIssuesDatedJob(FeedStreamJob):
+    """The ledger's dated issues; a corrected amount or a late payment removes its issue.
 
-    typing = "ledger"
+    Hop 1 keeps ledger-typed payment versions in the state store and writes
+    their changes to an exactly-once Parquet sink; hop 2 keeps per order its
+    version and current payments and emits issue retractions and insertions,
+    appended per micro-batch to an issue changelog. The issues are the
+    entries whose signs sum above zero.
+    """
+
+    feeds = (ORDERS, PAYMENTS)
     output = "issues"
 
     def schemas(self):
-        s = self._typed_schemas()
-        s["issues"] = quality.quality_issues_dated(self.spark.createDataFrame([], s["orders"]),
-                                                   self.spark.createDataFrame([], s["payments"])).schema
-        return s
+        return {"issues": T.StructType([f for f in ISSUE_EVENT.fields if f.name != "sign"])}
 
-    def step(self, rows, prev):
-        _, o_new, _, p_new, p_touched, affected = self._merge(rows, prev)
-
-        def issues(read):
-            orders, payments = read("orders"), read("payments")
-            pays = (p_touched.unionByName(payments.join(affected, "order_id", "left_semi")
-                                          .select("payment_id")).distinct())
-            unpaid = quality.quality_issues_dated(orders.join(affected, "order_id", "left_semi"),
-                                                  payments).where(F.col("entity_type") == "order")
-            mism = quality.payment_amount_mismatch(payments.join(pays, "payment_id", "left_semi"),
-                                                   orders).select(
-                "issue_type", F.col("payment_date").alias("issue_date"),
-                F.lit("payment").alias("entity_type"), "issue_key")
-            old = prev("issues")
-            kept = (old.where(F.col("entity_type") == "order")
-                    .join(affected.withColumnRenamed("order_id", "issue_key"), "issue_key", "left_anti")
-                    .unionByName(old.where(F.col("entity_type") == "payment")
-                                 .join(pays.withColumnRenamed("payment_id", "issue_key"), "issue_key",
-                                       "left_anti")))
-            return kept.unionByName(unpaid).unionByName(mism)
-
-        return {"orders": o_new, "payments": p_new, "issues": Deferred(issues)}
+    def run(self, available_now: bool = True, processing_time: str | None = None):
+        pay_rows = staging.conform_payments(read_feed_stream(
+            self.spark, f"{self.landing}/{PAYMENTS.name}", PAYMENTS, self.max_files))
+        changes = version_changes(pay_rows, "payment_id", ["order_id", "payment_date", "payment_amount"])
+        sink = f"{self.work}/payment_changes"
+        hop1 = changes.writeStream.format("parquet").option("path", sink) \
+            .option("checkpointLocation", f"{self.work}/checkpoint_payments")
+        hop1 = hop1.trigger(availableNow=True) if available_now else \
+            hop1.trigger(processingTime=processing_time or "1 minute")
+        first = hop1.start()
+        if available_now:
+            first.awaitTermination()
+        change_stream = self.spark.readStream.schema(changes.schema).parquet(sink)
+        order_rows = staging.conform_orders(read_feed_stream(
+            self.spark, f"{self.landing}/{ORDERS.name}", ORDERS, self.max_files))
+        events = order_issues(order_rows, change_stream)
+        log = f"{self.work}/issue_log"
+
+        def apply(batch: DataFrame, epoch: int) -> None:
+            (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(log))
+
+        second = _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
+        return second if available_now else (first, second)
+
+    def result(self) -> DataFrame:
+        cols = self.schemas()["issues"].fieldNames()
+        log = self.spark.read.parquet(f"{self.work}/issue_log")
+        return log.groupBy(*cols).agg(F.sum("sign").alias("_n")).where(F.col("_n") > 0).select(*cols)
 
 
 class BatchValidationJob(FeedStreamJob):

@@ -143,3 +143,93 @@ def payment_deltas(payment_rows: DataFrame) -> DataFrame:
         (F.col("sign") * F.when(F.col("payment_status") == "success", 1).otherwise(0)).cast("long")
         .alias("d_paid"),
         F.col("sign").cast("long").alias("d_payments"))
+
+
+ISSUE_STATE = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType()),
+    T.StructField("order_date", T.DateType()), T.StructField("net", T.DecimalType(13, 2)),
+    T.StructField("payments", T.StringType())])
+
+ISSUE_EVENT = T.StructType([
+    T.StructField("sign", T.IntegerType()), T.StructField("issue_type", T.StringType()),
+    T.StructField("issue_date", T.DateType()), T.StructField("entity_type", T.StringType()),
+    T.StructField("issue_key", T.StringType())])
+
+
+def order_issues(order_rows: DataFrame, payment_events: DataFrame) -> DataFrame:
+    """Per order, retract/insert events of its dated ledger issues.
+
+    ``order_rows`` are ledger-typed order rows; ``payment_events`` are payment
+    version changes ``(sign, payment_id, order_id, payment_date,
+    payment_amount)``. The state store keeps per order its current version
+    and its current payments (a small map, a handful per order, as JSON
+    text). Whenever either changes, the order's previous issues are
+    retracted and its current ones emitted.
+    """
+    orders = order_rows.select(
+        "order_id", "batch_id", "line_no", "order_date",
+        (F.col("order_amount") - F.col("discount_amount")).alias("net"),
+        F.lit(None).cast("int").alias("sign"), F.lit(None).cast("string").alias("payment_id"),
+        F.lit(None).cast("date").alias("payment_date"),
+        F.lit(None).cast("decimal(12,2)").alias("payment_amount"))
+    pays = payment_events.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("decimal(13,2)").alias("net"),
+        "sign", "payment_id", "payment_date", "payment_amount")
+
+    def _issues_of(order_id, version, payments) -> list[tuple]:
+        """Dated issues of one order: unpaid, and each payment whose amount differs from its net."""
+        import datetime as dt
+        from decimal import Decimal
+
+        if version is None:
+            return []
+        order_date, net = version
+        if not payments:
+            return [("order_without_payment", order_date, "order", order_id)]
+        out = []
+        for pid, (day, amount) in payments.items():
+            if net is not None and amount is not None and Decimal(amount) != net:
+                out.append(("payment_amount_mismatch",
+                            None if day is None else dt.date.fromisoformat(day), "payment", pid))
+        return out
+
+    def track(key_value, batches: Iterator, state) -> Iterator:
+        import json
+
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows_pdf = pd.concat(frames, ignore_index=True)
+        old = tuple(state.get) if state.exists else (None, None, None, None, "{}")
+        b, l, day, net, pay_json = old
+        payments = json.loads(pay_json or "{}")
+        before = _issues_of(key_value[0], None if b is None else (day, net), payments)
+        versions = rows_pdf[rows_pdf["batch_id"].notna()]
+        if len(versions):
+            best = versions.sort_values(["batch_id", "line_no"], kind="stable").iloc[-1]
+            if b is None or (int(best["batch_id"]), int(best["line_no"])) > (int(b), int(l)):
+                b, l = int(best["batch_id"]), int(best["line_no"])
+                day = None if pd.isna(best["order_date"]) else best["order_date"]
+                net = None if pd.isna(best["net"]) else best["net"]
+        # Retractions before additions, so a payment moving within the batch ends present.
+        changes = rows_pdf[rows_pdf["payment_id"].notna()].sort_values("sign", kind="stable")
+        for _, ev in changes.iterrows():
+            if int(ev["sign"]) < 0:
+                payments.pop(ev["payment_id"], None)
+            else:
+                payments[ev["payment_id"]] = [
+                    None if pd.isna(ev["payment_date"]) else ev["payment_date"].isoformat(),
+                    None if pd.isna(ev["payment_amount"]) else str(ev["payment_amount"])]
+        after = _issues_of(key_value[0], None if b is None else (day, net), payments)
+        state.update((b, l, day, net, json.dumps(payments, sort_keys=True)))
+        gone = [i for i in before if i not in after]
+        came = [i for i in after if i not in before]
+        if gone or came:
+            yield pd.DataFrame([(-1, *i) for i in gone] + [(1, *i) for i in came],
+                               columns=ISSUE_EVENT.fieldNames())
+
+    return orders.unionByName(pays).groupBy("order_id").applyInPandasWithState(
+        track, ISSUE_EVENT, ISSUE_STATE, "append", GroupStateTimeout.NoTimeout)
