@@ -1,10 +1,9 @@
 """Epoch-versioned snapshot tables maintained from a stream's micro-batches.
 
-A streaming query with ``foreachBatch`` hands each micro-batch to
-:func:`run_feed_stream` together with its epoch id. The step function reads
-the snapshot committed by the latest earlier epoch, merges the micro-batch
-and returns the new tables, which are written under ``epoch=<id>`` and then
-marked committed. Restart safety follows from Spark's checkpoint:
+A ``foreachBatch`` handler reads the snapshot committed by the latest
+earlier epoch, folds in the micro-batch and writes the new tables under
+``epoch=<id>``, then marks the epoch committed. Restart safety follows from
+Spark's checkpoint:
 
 * an epoch whose tables were written but not recorded by the stream is
   replayed with the same rows; it reads the same previous snapshot and
@@ -87,9 +86,6 @@ class Deferred:
         self.build = build
 
 
-Step = Callable[[dict[str, DataFrame], Callable[[str, T.StructType], DataFrame]], dict[str, DataFrame]]
-
-
 def tagged_union(streams: Mapping[str, tuple[FeedSpec, DataFrame]]) -> DataFrame:
     """One stream of all feeds' rows, tagged with their feed name."""
     out = None
@@ -97,36 +93,3 @@ def tagged_union(streams: Mapping[str, tuple[FeedSpec, DataFrame]]) -> DataFrame
         tagged = df.withColumn("_feed", F.lit(kind))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
-
-
-def run_feed_stream(spark: SparkSession, streams: Mapping[str, tuple[FeedSpec, DataFrame]],
-                    checkpoint: str, store: EpochStore, step: Step,
-                    available_now: bool = True, processing_time: str | None = None):
-    """Run a tagged feed stream through ``step`` once per micro-batch.
-
-    ``step(rows, previous)`` receives the micro-batch rows per feed and a
-    reader of the previous snapshot's tables, and returns the new tables.
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it runs on ``processing_time`` triggers until stopped.
-    """
-    tagged = tagged_union(streams)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if store.is_committed(epoch):
-            return
-        previous = store.latest(before=epoch)
-        batch = batch.persist()
-        rows = {kind: batch.where(F.col("_feed") == kind).select(
-                    *spec.columns, "batch_id", "line_no", "ingested_at")
-                for kind, (spec, _) in streams.items()}
-        tables = step(rows, lambda name, schema: store.read(previous, name, schema))
-        store.write(epoch, tables)
-        batch.unpersist()
-
-    writer = tagged.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query

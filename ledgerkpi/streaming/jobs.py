@@ -1,10 +1,18 @@
 """Streaming jobs over landing folders of feed files.
 
-Each job reads the feeds it needs as streams, and per micro-batch merges the
-new rows into current-record snapshots and recomputes only what those rows
-can change: the order days, payment groups, order ids or references they
-touch. Once every row has arrived, each output equals its batch query over
-the whole feeds:
+Each job reads the feeds it needs as streams. Record versions live in
+Spark's state store (see :mod:`ledgerkpi.streaming.state`): per key it keeps
+the current version and emits retract/insert change events, so every output
+changes by deltas and a micro-batch costs what it changes, not the size of
+the ledger. Where one record's result depends on another record (an order
+on its payments), a first query keeps payment versions and writes per-order
+changes to an exactly-once Parquet sink, and a second query reads them as a
+stream with the orders. Small outputs (one row per day, group or batch) are
+rewritten per micro-batch as epoch snapshots; large ones are append-only
+changelogs read as the latest entry per key.
+
+Once every row has arrived, each output equals its batch query over the
+whole feeds:
 
 =====================  ===========================================
 job                    batch query it converges to
@@ -20,51 +28,37 @@ batch_validation       feed_validation_report
 
 A row arriving after a newer version of its record loses to it (versions
 are ordered by ``(batch_id, line_no)``, not arrival), and a line arriving
-twice changes nothing.
+twice changes nothing. Restarts resume from the checkpoints: the state store
+and the sinks are exactly-once, and snapshot and changelog writes of a
+replayed micro-batch replace what that micro-batch wrote before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerkpi.operators import breakdowns, kpis, quality, staging, table_rules
+from ledgerkpi.operators import kpis, staging, table_rules
 from ledgerkpi.functions.numeric import money38
-from ledgerkpi.operators.versions import latest_per_key, upsert
+from ledgerkpi.operators.versions import latest_per_key
 from ledgerkpi.functions.numeric import percent_half_up
 from ledgerkpi.streaming.state import (
     ISSUE_EVENT,
     order_contributions,
     order_issues,
     payment_deltas,
+    reference_deltas,
     version_changes,
 )
 from ledgerkpi.sources.feeds import FEEDS, ORDERS, PAYMENTS, FeedSpec, feed_schema, read_feed_stream
-from ledgerkpi.streaming.epochs import Deferred, EpochStore, run_feed_stream
+from ledgerkpi.streaming.epochs import Deferred, EpochStore, tagged_union
 
 
 def _empty(spark: SparkSession, spec: FeedSpec) -> DataFrame:
     return spark.createDataFrame([], feed_schema(spec))
 
 
-def merge_current(prev: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """New current records (a version-aware upsert) and the keys the rows touched."""
-    return upsert(prev, rows, key), rows.select(key).distinct()
-
-
-def _semi_null_safe(df: DataFrame, keys: DataFrame, cols: list[str], how: str) -> DataFrame:
-    """``left_semi``/``left_anti`` on columns where null matches null."""
-    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(renamed, cond, how)
-
-
 class FeedStreamJob:
     """Shared plumbing: landing folders in, an epoch store of snapshots out."""
 
@@ -86,51 +80,15 @@ class FeedStreamJob:
     def schemas(self) -> dict[str, T.StructType]:
         raise NotImplementedError
 
-    def step(self, rows: dict[str, DataFrame], prev: Callable) -> dict[str, DataFrame]:
-        raise NotImplementedError
-
     def run(self, available_now: bool = True, processing_time: str | None = None):
-        schemas = self.schemas()
-        step = lambda rows, read: self.step(rows, lambda name: read(name, schemas[name]))
-        return run_feed_stream(self.spark, self.streams(), f"{self.work}/checkpoint", self.store,
-                               step, available_now, processing_time)
+        """Start the job's streaming queries; with ``available_now`` drain what has landed."""
+        raise NotImplementedError
 
     def result(self) -> DataFrame:
         """The output table of the latest committed micro-batch."""
         return self.store.read(self.store.latest(), self.output, self.schemas()[self.output])
 
 
-class _StagedOrdersPayments(FeedStreamJob):
-    feeds = (ORDERS, PAYMENTS)
-    typing = "staging"
-
-    def _type(self, rows, spec):
-        df = rows[spec.name]
-        if spec is ORDERS:
-            return staging.stage_orders(df) if self.typing == "staging" else staging.conform_orders(df)
-        return staging.stage_payments(df) if self.typing == "staging" else staging.conform_payments(df)
-
-    def _typed_schemas(self):
-        return {"orders": self._type({ORDERS.name: _empty(self.spark, ORDERS)}, ORDERS).schema,
-                "payments": self._type({PAYMENTS.name: _empty(self.spark, PAYMENTS)}, PAYMENTS).schema}
-
-    def _merge(self, rows, prev):
-        """New current tables, touched payment ids, and the order ids whose results may change.
-
-        A touched payment's current version is either its previous one or one of
-        the arriving rows, so the order ids of both cover every order it can
-        move from or to.
-        """
-        o_prev, p_prev = prev("orders"), prev("payments")
-        p_rows = self._type(rows, PAYMENTS)
-        o_new, o_touched = merge_current(o_prev, self._type(rows, ORDERS), "order_id")
-        p_new, p_touched = merge_current(p_prev, p_rows, "payment_id")
-        pay_orders = (p_prev.join(p_touched, "payment_id", "left_semi").select("order_id")
-                      .unionByName(p_rows.select("order_id")))
-        affected = o_touched.unionByName(pay_orders).where(F.col("order_id").isNotNull()).distinct()
-        return o_prev, o_new, p_prev, p_new, p_touched, affected
-
-
 class _OrderContributionJob(FeedStreamJob):
     """Two hops, both on Spark's state store, each micro-batch costing what it changes.
 
@@ -426,82 +384,82 @@ class QualityIssuesDatedJob(FeedStreamJob):
 class BatchValidationJob(FeedStreamJob):
     """Violation counts per batch, table and rule, kept current as rows arrive.
 
-    Row rules only add up. References are kept as counts per (referenced id,
-    batch) with each parent id's first batch; a micro-batch re-judges only
-    the ids it delivers or references, so a parent arriving later in the same
-    batch clears its violations while one in a later batch does not.
+    Two queries read the landing folders. Row rules only add up: each
+    micro-batch's counts are added to a table with one row per batch, table
+    and rule. References go through the state store keyed by (table,
+    referenced id), which emits changes of unresolved counts per batch; a
+    parent arriving later in the same batch clears them, one in a later batch
+    does not. The report is both tables together.
     """
 
     feeds = FEEDS
     output = "report"
 
     def schemas(self):
-        s = T.StringType()
-        b = T.LongType()
-        return {
-            "row_counts": T.StructType([T.StructField("batch_id", b), T.StructField("table_name", s),
-                                        T.StructField("rule", s), T.StructField("violations", b)]),
-            "first_customer": T.StructType([T.StructField("ref", s), T.StructField("first", b)]),
-            "first_order": T.StructType([T.StructField("ref", s), T.StructField("first", b)]),
-            "order_refs": T.StructType([T.StructField("ref", s), T.StructField("batch_id", b),
-                                        T.StructField("n", b)]),
-            "payment_refs": T.StructType([T.StructField("ref", s), T.StructField("batch_id", b),
-                                          T.StructField("n", b)]),
-            "fk": T.StructType([T.StructField("table_name", s), T.StructField("ref", s),
-                                T.StructField("batch_id", b), T.StructField("n", b)]),
-            "report": T.StructType([T.StructField("batch_id", b), T.StructField("table_name", s),
-                                    T.StructField("rule", s), T.StructField("violations", b)]),
-        }
-
-    def step(self, rows, prev):
+        s, b = T.StringType(), T.LongType()
+        counts = T.StructType([T.StructField("batch_id", b), T.StructField("table_name", s),
+                               T.StructField("rule", s), T.StructField("violations", b)])
+        return {"row_counts": counts, "fk_counts": counts, "report": counts}
+
+    def run(self, available_now: bool = True, processing_time: str | None = None):
         from ledgerkpi.functions.parsing import blank_to_null
-        from ledgerkpi.sources.feeds import Feeds
+        from ledgerkpi.sources.feeds import CUSTOMERS, Feeds
+
+        schemas = self.schemas()
+        rules_store = EpochStore(self.spark, f"{self.work}/rules")
+        fk_store = self.store
 
-        new = Feeds(*(rows[spec.name] for spec in FEEDS))
-        row_rules = (table_rules.null_violations(new).unionByName(table_rules.check_violations(new))
+        def add_rules(batch: DataFrame, epoch: int) -> None:
+            if rules_store.is_committed(epoch):
+                return
+            prev = rules_store.read(rules_store.latest(before=epoch), "row_counts", schemas["row_counts"])
+            new = Feeds(*(batch.where(F.col("_feed") == spec.name).select(
+                *spec.columns, "batch_id", "line_no", "ingested_at") for spec in FEEDS))
+            found = (table_rules.null_violations(new).unionByName(table_rules.check_violations(new))
                      .unionByName(table_rules.type_violations(new)))
-        added = row_rules.groupBy("batch_id", "table_name", "rule").agg(
-            F.count(F.lit(1)).alias("violations"))
-        row_counts = prev("row_counts").unionByName(added).groupBy("batch_id", "table_name", "rule") \
-            .agg(F.sum("violations").cast("bigint").alias("violations"))
-
-        def firsts(name, parent, key):
-            delivered = parent.groupBy(F.col(key).alias("ref")).agg(F.min("batch_id").alias("first"))
-            return prev(name).unionByName(delivered).groupBy("ref").agg(F.min("first").alias("first"))
-
-        def refs(name, child, column):
-            counted = (child.where(blank_to_null(column).isNotNull())
-                       .groupBy(F.col(column).alias("ref"), "batch_id").agg(F.count(F.lit(1)).alias("n")))
-            merged = prev(name).unionByName(counted).groupBy("ref", "batch_id") \
-                .agg(F.sum("n").cast("bigint").alias("n"))
-            return merged, counted.select("ref")
-
-        first_c = firsts("first_customer", new.customers, "customer_id")
-        first_o = firsts("first_order", new.orders, "order_id")
-        order_refs, o_ref_ids = refs("order_refs", new.orders, "customer_id")
-        pay_refs, p_ref_ids = refs("payment_refs", new.payments, "order_id")
-
-        def rejudge(table, all_refs, ref_ids, parent_ids, first):
-            touched = ref_ids.unionByName(parent_ids).distinct()
-            judged = (all_refs.join(touched, "ref", "left_semi").join(first, "ref", "left")
-                      .where(F.col("first").isNull() | (F.col("first") > F.col("batch_id")))
-                      .select(F.lit(table).alias("table_name"), "ref", "batch_id", "n"))
-            return touched, judged
-
-        c_touched, fk_orders = rejudge("orders", order_refs, o_ref_ids,
-                                       new.customers.select(F.col("customer_id").alias("ref")), first_c)
-        o_touched, fk_pays = rejudge("payments", pay_refs, p_ref_ids,
-                                     new.orders.select(F.col("order_id").alias("ref")), first_o)
-        old_fk = prev("fk")
-        fk = (old_fk.where(F.col("table_name") == "orders").join(c_touched, "ref", "left_anti")
-              .unionByName(old_fk.where(F.col("table_name") == "payments").join(o_touched, "ref", "left_anti"))
-              .unionByName(fk_orders).unionByName(fk_pays))
-        return {"row_counts": row_counts, "first_customer": first_c, "first_order": first_o,
-                "order_refs": order_refs, "payment_refs": pay_refs, "fk": fk,
-                "report": Deferred(lambda read: _report(read("row_counts"), read("fk")))}
-
-
-def _report(row_counts: DataFrame, fk: DataFrame) -> DataFrame:
-    fk_counts = fk.groupBy("batch_id", "table_name").agg(F.sum("n").cast("bigint").alias("violations")) \
-        .select("batch_id", "table_name", F.lit("foreign_key").alias("rule"), "violations")
+            added = found.groupBy("batch_id", "table_name", "rule").agg(
+                F.count(F.lit(1)).alias("violations"))
+            rules_store.write(epoch, {"row_counts": prev.unionByName(added).groupBy(
+                "batch_id", "table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))})
+
+        rules_query = _start(tagged_union(self.streams()), add_rules, f"{self.work}/checkpoint_rules",
+                             available_now, processing_time)
+
+        def stream(spec):
+            return read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
+
+        def role(df, table, column, parent):
+            kept = df if parent else df.where(blank_to_null(column).isNotNull())
+            return kept.select(F.lit(table).alias("table_name"), F.col(column).alias("ref"),
+                               F.lit(parent).alias("is_parent"), "batch_id")
+
+        refs = (role(stream(ORDERS), "orders", "customer_id", False)
+                .unionByName(role(stream(CUSTOMERS), "orders", "customer_id", True))
+                .unionByName(role(stream(PAYMENTS), "payments", "order_id", False))
+                .unionByName(role(stream(ORDERS), "payments", "order_id", True)))
+        events = reference_deltas(refs)
+
+        def add_fk(batch: DataFrame, epoch: int) -> None:
+            if fk_store.is_committed(epoch):
+                return
+            prev = fk_store.read(fk_store.latest(before=epoch), "fk_counts", schemas["fk_counts"])
+            added = batch.groupBy("batch_id", "table_name").agg(F.sum("delta").alias("violations")) \
+                .select("batch_id", "table_name", F.lit("foreign_key").alias("rule"), "violations")
+            merged = prev.unionByName(added).groupBy("batch_id", "table_name", "rule").agg(
+                F.sum("violations").cast("bigint").alias("violations")).where(F.col("violations") != 0)
+            fk_store.write(epoch, {"fk_counts": merged})
+
+        fk_query = _start(events, add_fk, f"{self.work}/checkpoint", available_now, processing_time)
+        self._rules_store = rules_store
+        return (rules_query, fk_query)
+
+    def result(self) -> DataFrame:
+        schemas = self.schemas()
+        rules_store = getattr(self, "_rules_store", None) or EpochStore(self.spark, f"{self.work}/rules")
+        rules = rules_store.read(rules_store.latest(), "row_counts", schemas["row_counts"])
+        fk = self.store.read(self.store.latest(), "fk_counts", schemas["fk_counts"])
+        return _report(rules, fk)
+
+
+def _report(row_counts: DataFrame, fk_counts: DataFrame) -> DataFrame:
     return row_counts.unionByName(fk_counts).where(F.col("violations") > 0)

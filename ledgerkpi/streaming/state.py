@@ -233,3 +233,52 @@ def order_issues(order_rows: DataFrame, payment_events: DataFrame) -> DataFrame:
 
     return orders.unionByName(pays).groupBy("order_id").applyInPandasWithState(
         track, ISSUE_EVENT, ISSUE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+REF_STATE = T.StructType([T.StructField("first", T.LongType()), T.StructField("children", T.StringType())])
+REF_EVENT = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType()),
+                          T.StructField("delta", T.LongType())])
+
+
+def reference_deltas(refs: DataFrame) -> DataFrame:
+    """Per (table, referenced id), changes of unresolved-reference counts per batch.
+
+    ``refs`` rows are ``(table_name, ref, is_parent, batch_id)``: a parent
+    delivering the id, or a child row naming it. The state keeps the
+    parent's first batch and the child rows per batch; children in batches
+    before the first parent batch (or all, without a parent) are violations.
+    Rows arrive in chunks, folded one chunk at a time, so an id named by many
+    rows never needs them in memory together.
+    """
+
+    def track(key_value, batches: Iterator, state) -> Iterator:
+        import json
+
+        import pandas as pd
+
+        first, children = (tuple(state.get) if state.exists else (None, "{}"))
+        counts = {int(k): int(v) for k, v in json.loads(children or "{}").items()}
+
+        def bad(first_batch, per_batch):
+            return {b: n for b, n in per_batch.items() if first_batch is None or first_batch > b}
+
+        before = bad(first, counts)
+        new_first = first
+        for chunk in batches:
+            if not len(chunk):
+                continue
+            parents = chunk.loc[chunk["is_parent"], "batch_id"]
+            if len(parents):
+                m = int(parents.min())
+                new_first = m if new_first is None else min(new_first, m)
+            for b, n in chunk.loc[~chunk["is_parent"], "batch_id"].value_counts().items():
+                counts[int(b)] = counts.get(int(b), 0) + int(n)
+        after = bad(new_first, counts)
+        state.update((new_first, json.dumps({str(k): v for k, v in counts.items()})))
+        deltas = [(b, key_value[0], after.get(b, 0) - before.get(b, 0)) for b in set(before) | set(after)]
+        deltas = [d for d in deltas if d[2] != 0]
+        if deltas:
+            yield pd.DataFrame(deltas, columns=REF_EVENT.fieldNames())
+
+    return refs.groupBy("table_name", "ref").applyInPandasWithState(
+        track, REF_EVENT, REF_STATE, "append", GroupStateTimeout.NoTimeout)
