@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from ledgerkpi.operators.kpis import order_values
 
 
-def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_customers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct ordering customers per order day, and the exact order count.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; at 1% the error
-    stays within a few percent, and small days use its exact sparse mode.
+    A DataSketches HLL sketch per day (``2**lg_config_k`` buckets; at 14 the
+    relative standard error is about 0.8%, so 5% is over six standard
+    errors). Sketches merge map-side, so a day is never gathered whole; a
+    small day stays in the sketch's exact list mode.
     """
     values = order_values(orders)
     return values.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("customers"),
         F.count(F.lit(1)).alias("orders"))
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,15 +96,21 @@ def test_paths_agree_without_cancellations_or_split_payments(spark, tmp_path):
     assert q.kpi_path_differences(spark, root).count() == 0
 
 
-def test_approximate_measures_meet_their_bounds(spark):
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_approximate_measures_meet_their_bounds(spark, sample):
     from pyspark.sql import functions as F
-    root = f"{data_dir()}/sf0.01"
+    root = f"{data_dir()}/{sample}"
     approx = {r.order_date: r.customers for r in q.approx_daily_customers(spark, root).collect()}
     values = q.order_values(spark, root)
     exact = {r.order_date: r.n for r in values.groupBy("order_date").agg(
         F.countDistinct("customer_id").alias("n")).collect()}
+    within = 0
     for day, n in exact.items():
-        assert abs(approx[day] - n) <= max(0.05 * n, 0) or n <= 100 and approx[day] == n
+        if n <= 100:
+            assert approx[day] == n
+        assert abs(approx[day] - n) <= 0.05 * n
+        within += abs(approx[day] - n) <= 0.025 * n
+    assert within >= 0.95 * len(exact)
     top = {r.customer_id for r in q.approx_top_customers(spark, root).collect()}
     n = values.where(F.col("customer_id").isNotNull()).count()
     counts = values.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count().collect()
