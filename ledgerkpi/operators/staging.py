@@ -15,7 +15,6 @@ delivered row, repeated lines included, and carry ``batch_id`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerkpi.functions.parsing import (
     blank_to_null,

@@ -22,7 +22,7 @@ from ledgerkpi.functions.parsing import (
     parse_rate,
 )
 from ledgerkpi.operators.quality import ORDER_STATUSES, PAYMENT_STATUSES
-from ledgerkpi.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, TARGETS, FeedSpec, Feeds
+from ledgerkpi.sources.feeds import ORDERS, PAYMENTS, FeedSpec, Feeds
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "batch_id", "line_no")
 

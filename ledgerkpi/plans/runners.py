@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkpi.operators import breakdowns, kpis, quality, reporting, staging
@@ -169,8 +169,6 @@ def load_resume(spark: SparkSession, raw_root: str, ledger_root: str, runs_path:
     write_ledger(accepted_rows(feeds, result.accepted), ledger_root)
     started = _now()
     top = runs.agg(F.max("run_id").alias("_top"))
-    from pyspark.sql import Window
-
     w = Window.orderBy("batch_id")
     attempted = (result.batches.crossJoin(F.broadcast(top))
                  .withColumn("run_id", F.col("_top") + F.row_number().over(w)))

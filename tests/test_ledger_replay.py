@@ -1,6 +1,5 @@
 """Batch replay against a brute-force, one-batch-at-a-time load in plain Python."""
 
-import duckdb
 import pytest
 
 from feeds_builder import write_feeds
