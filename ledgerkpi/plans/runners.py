@@ -29,7 +29,8 @@ RUN_SCHEMA = ("run_id bigint, started_at timestamp, finished_at timestamp, statu
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware, so it is stored right in any session time zone."""
+    return datetime.now(timezone.utc)
 
 
 def staging_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
@@ -114,18 +115,17 @@ def ledger_load(spark: SparkSession, raw_root: str, ledger_root: str, export_roo
         append_rows(row, runs_path)
         return row
     write_ledger(delivery, ledger_root)
-    ledger = LedgerView(read_ledger(spark, ledger_root))
+    stored = read_ledger(spark, ledger_root)
+    ledger = LedgerView(stored)
     issues = quality.quality_issues_dated(ledger.orders, ledger.payments)
-    exported = export_csv(issues, f"{export_root}/quality_issues",
-                          [F.col("issue_date").asc_nulls_last(), "issue_key", "issue_type"])
+    export_csv(issues, f"{export_root}/quality_issues",
+               [F.col("issue_date").asc_nulls_last(), "issue_key", "issue_type"])
     export_csv(kpis.ledger_daily_kpis(ledger.orders, ledger.payments), f"{export_root}/daily_kpis",
                [F.col("order_date").asc_nulls_last()])
-    loaded = ledger.feeds
-    n_orders = loaded.orders.select("order_id").distinct().count()
-    n_payments = loaded.payments.select("payment_id").distinct().count()
-    row = _run_row(spark, run_id, started, "success", n_orders, n_payments, exported, None)
+    exported = spark.read.csv(f"{export_root}/quality_issues", header=True)
+    row = reporting.load_audit(stored.orders, stored.payments, exported, run_id, started)
     append_rows(row, runs_path)
-    return row
+    return spark.read.parquet(runs_path).where(F.col("run_id") == run_id)
 
 
 def run_ledger_replay(spark: SparkSession, raw_root: str, ledger_root: str) -> DataFrame:

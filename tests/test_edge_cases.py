@@ -125,6 +125,15 @@ def test_dirty_delivery_is_refused(spark, dirty):
     assert clean_run.status == "success"
 
 
+def test_run_times_hold_in_any_session_time_zone(spark, clean):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        run = q.ledger_load(spark, clean, batch_id=20260201).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert run.finished_at >= run.started_at
+
+
 def test_clean_delivery_loads(spark, clean):
     run = q.ledger_load(spark, clean, batch_id=20260201).collect()[0]
     assert (run.status, run.orders_loaded, run.payments_loaded, run.issues_exported) == \
