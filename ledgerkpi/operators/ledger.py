@@ -11,7 +11,8 @@ serialise thousands of jobs, so the accepted set is found as a fixed point:
    in candidate batches up to their own batch (or in the batch itself), plus
    parents already in the ledger. Drop every candidate with an unresolved
    reference.
-3. Repeat until nothing is dropped.
+3. Repeat until nothing is dropped; each repeat re-judges only the ids with
+   a parent in a batch dropped by the previous step.
 
 Resolution only gets harder as the set shrinks, so no truly accepted batch
 is ever dropped; and since a batch only depends on earlier batches, the
@@ -89,6 +90,13 @@ def _unresolved(reference: _Reference, accepted: DataFrame, forced: DataFrame |
     return joined.where(bad).select("batch_id", "n")
 
 
+def _touched_by(reference: _Reference, refused: DataFrame) -> _Reference:
+    """The part of a reference whose ids have a parent delivered in ``refused`` batches."""
+    ids = reference.parents.join(F.broadcast(refused), "batch_id", "left_semi").select("ref").distinct()
+    return _Reference(reference.refs.join(ids, "ref", "left_semi"),
+                      reference.parents.join(ids, "ref", "left_semi"))
+
+
 def _fk_counts(references: list[_Reference], accepted: DataFrame,
                forced: DataFrame | None) -> DataFrame:
     parts = [_unresolved(r, accepted, forced) for r in references]
@@ -124,16 +132,22 @@ def replay(feeds: Feeds, forced: DataFrame | None = None, max_rounds: int = 1000
         r.parents.persist()
 
     accepted = candidates.join(row_counts, "batch_id", "left_anti").checkpoint()
+    # The first round judges every reference. Later rounds only re-judge ids
+    # with a parent in a batch refused by the round before: no other id can
+    # lose its resolution when those batches leave the accepted set.
+    failing = _fk_counts(references, accepted, forced).join(accepted, "batch_id", "left_semi")
     for _ in range(max_rounds):
-        fk = _fk_counts(references, accepted, forced).checkpoint()
-        failing = fk.join(accepted, "batch_id", "left_semi")
-        if failing.isEmpty():
+        refused = failing.select("batch_id").distinct().checkpoint()
+        if refused.isEmpty():
             break
-        accepted = accepted.join(failing.select("batch_id"), "batch_id", "left_anti").checkpoint()
+        accepted = accepted.join(refused, "batch_id", "left_anti").checkpoint()
+        touched = [_touched_by(r, refused) for r in references]
+        failing = _fk_counts(touched, accepted, forced).join(accepted, "batch_id", "left_semi")
     else:
         raise RuntimeError("batch replay did not converge")
 
-    # ``fk`` now holds the unresolved references against the final accepted set.
+    # Unresolved references of every batch against the final accepted set.
+    fk = _fk_counts(references, accepted, forced)
     decided = (candidates.join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left")
                .join(row_counts, "batch_id", "left").join(fk, "batch_id", "left"))
     is_accepted = F.coalesce(F.col("accepted"), F.lit(False))
