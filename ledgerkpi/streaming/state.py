@@ -162,20 +162,22 @@ def order_issues(order_rows: DataFrame, payment_events: DataFrame) -> DataFrame:
     ``order_rows`` are ledger-typed order rows; ``payment_events`` are payment
     version changes ``(sign, payment_id, order_id, payment_date,
     payment_amount)``. The state store keeps per order its current version
-    and its current payments (a small map, a handful per order, as JSON
-    text). Whenever either changes, the order's previous issues are
-    retracted and its current ones emitted.
+    and its current payments with their versions (a small map, a handful per
+    order, as JSON text). Whenever either changes, the order's previous
+    issues are retracted and its current ones emitted.
     """
     orders = order_rows.select(
         "order_id", "batch_id", "line_no", "order_date",
         (F.col("order_amount") - F.col("discount_amount")).alias("net"),
         F.lit(None).cast("int").alias("sign"), F.lit(None).cast("string").alias("payment_id"),
+        F.lit(None).cast("long").alias("p_batch"), F.lit(None).cast("long").alias("p_line"),
         F.lit(None).cast("date").alias("payment_date"),
         F.lit(None).cast("decimal(12,2)").alias("payment_amount"))
     pays = payment_events.where(F.col("order_id").isNotNull()).select(
         "order_id", F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("decimal(13,2)").alias("net"),
-        "sign", "payment_id", "payment_date", "payment_amount")
+        "sign", "payment_id", F.col("batch_id").alias("p_batch"), F.col("line_no").alias("p_line"),
+        "payment_date", "payment_amount")
 
     def _issues_of(order_id, version, payments) -> list[tuple]:
         """Dated issues of one order: unpaid, and each payment whose amount differs from its net."""
@@ -188,7 +190,7 @@ def order_issues(order_rows: DataFrame, payment_events: DataFrame) -> DataFrame:
         if not payments:
             return [("order_without_payment", order_date, "order", order_id)]
         out = []
-        for pid, (day, amount) in payments.items():
+        for pid, (_, _, day, amount) in payments.items():
             if net is not None and amount is not None and Decimal(amount) != net:
                 out.append(("payment_amount_mismatch",
                             None if day is None else dt.date.fromisoformat(day), "payment", pid))
@@ -214,15 +216,29 @@ def order_issues(order_rows: DataFrame, payment_events: DataFrame) -> DataFrame:
                 b, l = int(best["batch_id"]), int(best["line_no"])
                 day = None if pd.isna(best["order_date"]) else best["order_date"]
                 net = None if pd.isna(best["net"]) else best["net"]
-        # Retractions before additions, so a payment moving within the batch ends present.
-        changes = rows_pdf[rows_pdf["payment_id"].notna()].sort_values("sign", kind="stable")
-        for _, ev in changes.iterrows():
-            if int(ev["sign"]) < 0:
-                payments.pop(ev["payment_id"], None)
+        # Several versions of one payment can arrive together: the versions
+        # present are the stored one and those added, less those retracted;
+        # the greatest remaining version is the payment's entry for this order.
+        changes = rows_pdf[rows_pdf["payment_id"].notna()]
+        for pid, evs in changes.groupby("payment_id", sort=False):
+            present = {}
+            if pid in payments:
+                pb, pl, pday, pamount = payments[pid]
+                present[(pb, pl)] = (pday, pamount)
+            for _, ev in evs.iterrows():
+                version = (int(ev["p_batch"]), int(ev["p_line"]))
+                if int(ev["sign"]) > 0:
+                    present[version] = (
+                        None if pd.isna(ev["payment_date"]) else ev["payment_date"].isoformat(),
+                        None if pd.isna(ev["payment_amount"]) else str(ev["payment_amount"]))
+            for _, ev in evs.iterrows():
+                if int(ev["sign"]) < 0:
+                    present.pop((int(ev["p_batch"]), int(ev["p_line"])), None)
+            if present:
+                top = max(present)
+                payments[pid] = [top[0], top[1], *present[top]]
             else:
-                payments[ev["payment_id"]] = [
-                    None if pd.isna(ev["payment_date"]) else ev["payment_date"].isoformat(),
-                    None if pd.isna(ev["payment_amount"]) else str(ev["payment_amount"])]
+                payments.pop(pid, None)
         after = _issues_of(key_value[0], None if b is None else (day, net), payments)
         state.update((b, l, day, net, json.dumps(payments, sort_keys=True)))
         gone = [i for i in before if i not in after]
