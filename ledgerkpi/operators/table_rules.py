@@ -45,7 +45,7 @@ WIDTHS = {
 }
 
 
-def _checks(table: str) -> dict[str, Column]:
+def _value_checks(table: str) -> dict[str, Column]:
     """Value checks by column; a null result (null or unparseable value) passes."""
     if table == "orders":
         return {"quantity": parse_int("quantity") > 0,
@@ -89,7 +89,7 @@ def feed_null_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def feed_check_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rows breaking a value check under ledger typing (exact label sets)."""
-    fails = [_failure(~cond, "check", c) for c, cond in _checks(spec.table).items()]
+    fails = [_failure(~cond, "check", c) for c, cond in _value_checks(spec.table).items()]
     return _explode_failures(df, spec, fails)
 
 
