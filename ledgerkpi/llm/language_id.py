@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkpi.llm.tables import read, stored
-from ledgerkpi.llm.text_arrays import chunks, mix
+from ledgerkpi.llm.text_arrays import HashTable, chunks
 
 ORDER = 4
 MAX_GRAMS = 1_000_000
@@ -75,29 +75,6 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.array(bounds), np.array(letters)
 
 
-class HashTable:
-    """Values by key: hashed keys in ascending order, found from where their first bits point."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        hashes = mix(keys)
-        by_hash = np.argsort(hashes)
-        self.hashes = np.append(hashes[by_hash], np.uint64(2**64 - 1))
-        self.values = np.concatenate([values[by_hash], np.zeros((1, *values.shape[1:]), values.dtype)])
-        bits = max(1, int(len(keys)).bit_length() + 1)
-        self.shift = np.uint64(64 - bits)
-        self.starts = np.searchsorted(self.hashes[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is there, and its row of ``values`` (any, if not)."""
-        wanted = mix(keys)
-        at = self.starts[wanted >> self.shift]
-        behind = np.flatnonzero(self.hashes[at] < wanted)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self.hashes[at[behind]] < wanted[behind]]
-        return (self.hashes[at] == wanted) & (at < len(self.hashes) - 1), at
-
-
 @dataclass
 class LanguageModels:
     """For orders 1 to ORDER, log-probabilities of seen n-grams and log back-off weights of contexts."""

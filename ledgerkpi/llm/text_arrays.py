@@ -46,6 +46,29 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return out
 
 
+class HashTable:
+    """Values by key: hashed keys in ascending order, found from where their first bits point."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        hashes = mix(keys)
+        by_hash = np.argsort(hashes)
+        self.hashes = np.append(hashes[by_hash], np.uint64(2**64 - 1))
+        self.values = np.concatenate([values[by_hash], np.zeros((1, *values.shape[1:]), values.dtype)])
+        bits = max(1, int(len(keys)).bit_length() + 1)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.hashes[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is there, and its row of ``values`` (any, if not)."""
+        wanted = mix(keys)
+        at = self.starts[wanted >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < wanted[behind]]
+        return (self.hashes[at] == wanted) & (at < len(self.hashes) - 1), at
+
+
 @dataclass
 class Texts:
     """Texts end to end in one buffer; ``bounds`` holds where each starts, and the end."""
@@ -69,9 +92,9 @@ class Texts:
         """How many of the ascending positions ``at`` lie in each text."""
         return np.diff(np.searchsorted(at, self.bounds))
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of every word; no word reaches from one text into the next."""
-        inside = ~IS_SPACE[self.data[:-8]]
+    def words(self, gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every run without ``gap`` bytes; none reaches from one text into the next."""
+        inside = ~gap[self.data[:-8]]
         size = len(inside)
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -98,3 +121,16 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in ascending order."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+def expand(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``start``, ``count`` of them, and the index of the range each comes from."""
+    owner = np.repeat(np.arange(len(start)), count)
+    first = np.cumsum(count) - count
+    return np.arange(len(owner)) - first[owner] + start[owner], owner
