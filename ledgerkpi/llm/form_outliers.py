@@ -126,7 +126,8 @@ def fit_forms(stats: DataFrame) -> DataFrame:
     distance = _distance([F.col("form")[i] for i in range(SIZE)], F.col("centre"), F.col("scale")).alias("distance")
     for _ in range(STEPS):
         near = forms.join(model, "peers").select("peers", "form", distance)
-        limit = near.groupBy("peers").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+        # Stored, its size is known, so it is sent to the rows instead of gathering each group's rows.
+        limit = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "form-limits")
         core = near.join(limit, "peers").filter("distance <= limit")
         model = stored(core.groupBy("peers").agg(*_scatter("form")).mapInPandas(_scales, layout), "form-model")
     unit = (forms.join(model, "peers").select("peers", distance).groupBy("peers")

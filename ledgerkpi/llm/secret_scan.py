@@ -28,7 +28,7 @@ VALUE_LENGTH = 8
 
 BARE_LENGTH = 20
 BARE = r"[A-Za-z0-9+/_=-]{20,}"
-MARGIN = 1.0
+MARGIN = 0.2
 SMOOTHING = 0.5
 CODES = 128
 

@@ -75,7 +75,7 @@ def count_texts(texts: Texts) -> dict[str, np.ndarray]:
     begin = np.union1d(bounds[:-1], breaks + 1)
     begin = begin[begin < len(data)]
     stop = np.append(begin[1:], len(data))
-    stop = stop - ((stop > begin) & (data[stop - 1] == 10))
+    stop = stop - ((stop > begin) & (texts.data[stop - 1] == 10))
     filled = np.searchsorted(start, stop) > np.searchsorted(start, begin)
     begin, stop = begin[filled], stop[filled]
     owner = np.searchsorted(bounds, begin, "right") - 1
