@@ -3,7 +3,7 @@
 Feeds deliver every value as text. The rules are strict and identical for
 every feed:
 
-* blank text (empty or only spaces) is null;
+* blank text (empty or only white space) is null;
 * a date must read ``yyyy-mm-dd`` and be a real calendar day;
 * an integer is an optional minus sign and digits and must fit 32 bits;
 * money is an optional minus sign, digits and optionally a point and digits,
@@ -22,9 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 MONEY_TYPE = "decimal(12,2)"
 RATE_TYPE = "decimal(5,4)"
@@ -35,8 +37,8 @@ def _col(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True when the text is empty or only spaces; null stays null."""
-    return F.trim(_col(c)) == F.lit("")
+    """True when the text is empty or only white space; null stays null."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE)) == F.lit("")
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -47,7 +49,7 @@ def blank_to_null(c: Column | str) -> Column:
 
 def normalise_label(c: Column | str) -> Column:
     """Trimmed, lower-cased label; blank becomes null."""
-    label = F.lower(F.trim(_col(c)))
+    label = F.lower(F.trim(_col(c), F.lit(WHITE_SPACE)))
     return F.when(label != F.lit(""), label)
 
 

@@ -51,6 +51,6 @@ def approx_top_customers(orders: DataFrame, support: float = 0.01) -> DataFrame:
     values = order_values(orders).where(F.col("customer_id").isNotNull())
     total = values.agg(F.count(F.lit(1)).alias("_n"))
     counts = values.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    joined = counts.crossJoin(F.broadcast(total))
+    joined = counts.crossJoin(total)
     return joined.where(F.col("orders") >= F.col("_n") * F.lit(support)).select(
         "customer_id", "orders", (F.col("orders") / F.col("_n")).alias("share"))

@@ -110,7 +110,7 @@ def kpi_target_comparison(kpis: DataFrame, targets: DataFrame) -> DataFrame:
     bounded by the calendar and broadcast. No target means ``on_target`` with
     a null variance.
     """
-    t = F.broadcast(targets.withColumnRenamed("metric_date", "order_date"))
+    t = targets.withColumnRenamed("metric_date", "order_date")
     joined = kpis.join(t, "order_date", "left")
     below = F.coalesce(F.col("net_revenue") < F.col("target_revenue"), F.lit(False))
     return joined.select(
@@ -199,8 +199,8 @@ def target_breaches(kpis: DataFrame, targets: DataFrame) -> DataFrame:
     The rate is a percent and its target a fraction, so the target is scaled
     by 100. Both flags are false without a target or with a null value.
     """
-    t = F.broadcast(targets.select(F.col("metric_date").alias("order_date"), "target_revenue",
-                                   "target_payment_success_rate"))
+    t = targets.select(F.col("metric_date").alias("order_date"), "target_revenue",
+                                   "target_payment_success_rate")
     joined = kpis.join(t, "order_date", "left")
     rev = F.coalesce(F.col("net_revenue") < F.col("target_revenue"), F.lit(False))
     rate = F.coalesce(F.col("payment_success_rate")

@@ -30,7 +30,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkpi.functions.parsing import blank_to_null
 from ledgerkpi.operators.table_rules import check_violations, null_violations, type_violations
 from ledgerkpi.sources.feeds import Feeds
 
@@ -59,7 +58,7 @@ class _Reference:
 
 def _references(feeds: Feeds) -> list[_Reference]:
     def refs(child: DataFrame, column: str) -> DataFrame:
-        return (child.where(blank_to_null(column).isNotNull())
+        return (child.where(F.col(column).isNotNull())
                 .groupBy(F.col(column).alias("ref"), "batch_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
@@ -80,7 +79,7 @@ def _unresolved(reference: _Reference, accepted: DataFrame, forced: DataFrame |
     avail = accepted.select("batch_id", F.col("batch_id").alias("_from"))
     if forced is not None:
         avail = avail.unionByName(forced.select("batch_id", F.lit(0).cast("bigint").alias("_from")))
-    first = (reference.parents.join(F.broadcast(avail), "batch_id", "inner")
+    first = (reference.parents.join(avail, "batch_id", "inner")
              .groupBy("ref").agg(F.min("_from").alias("_first")))
     same = reference.parents.withColumn("_same", F.lit(True))
     joined = (reference.refs.join(first, "ref", "left")
@@ -92,7 +91,7 @@ def _unresolved(reference: _Reference, accepted: DataFrame, forced: DataFrame |
 
 def _touched_by(reference: _Reference, refused: DataFrame) -> _Reference:
     """The part of a reference whose ids have a parent delivered in ``refused`` batches."""
-    ids = reference.parents.join(F.broadcast(refused), "batch_id", "left_semi").select("ref").distinct()
+    ids = reference.parents.join(refused, "batch_id", "left_semi").select("ref").distinct()
     return _Reference(reference.refs.join(ids, "ref", "left_semi"),
                       reference.parents.join(ids, "ref", "left_semi"))
 
@@ -114,7 +113,7 @@ class ReplayResult:
     accepted: DataFrame  # batch_id of accepted (or forced) batches
 
 
-def replay(feeds: Feeds, forced: DataFrame | None = None, max_rounds: int = 1000) -> ReplayResult:
+def replay(feeds: Feeds, forced: DataFrame | None = None) -> ReplayResult:
     """Accept or refuse every batch as if loaded one by one in batch order.
 
     ``forced`` batches (one ``batch_id`` column) are already in the ledger:
@@ -126,25 +125,20 @@ def replay(feeds: Feeds, forced: DataFrame | None = None, max_rounds: int = 1000
     candidates = all_batches if forced is None else all_batches.join(forced, "batch_id", "left_anti")
     # One row per batch: checkpointed, so the row rules run once.
     row_counts = row_rule_counts(feeds).checkpoint()
-    references = _references(feeds)
-    for r in references:
-        r.refs.persist()
-        r.parents.persist()
+    references = [_Reference(r.refs.checkpoint(), r.parents.checkpoint()) for r in _references(feeds)]
 
     accepted = candidates.join(row_counts, "batch_id", "left_anti").checkpoint()
     # The first round judges every reference. Later rounds only re-judge ids
     # with a parent in a batch refused by the round before: no other id can
     # lose its resolution when those batches leave the accepted set.
     failing = _fk_counts(references, accepted, forced).join(accepted, "batch_id", "left_semi")
-    for _ in range(max_rounds):
+    while True:  # ends: each round refuses a batch or is the last
         refused = failing.select("batch_id").distinct().checkpoint()
         if refused.isEmpty():
             break
         accepted = accepted.join(refused, "batch_id", "left_anti").checkpoint()
         touched = [_touched_by(r, refused) for r in references]
         failing = _fk_counts(touched, accepted, forced).join(accepted, "batch_id", "left_semi")
-    else:
-        raise RuntimeError("batch replay did not converge")
 
     # Unresolved references of every batch against the final accepted set.
     fk = _fk_counts(references, accepted, forced)
@@ -166,7 +160,7 @@ def keys_after_each_batch(feed: DataFrame, key: str, accepted: DataFrame,
     Each key is counted at its first accepted batch; a running sum over the
     batches (one row per batch, calendar-bounded) gives the ledger size.
     """
-    firsts = (feed.join(F.broadcast(accepted), "batch_id", "left_semi")
+    firsts = (feed.join(accepted, "batch_id", "left_semi")
               .groupBy(key).agg(F.min("batch_id").alias("batch_id"))
               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_new")))
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -187,5 +181,5 @@ def ledger_replay(feeds: Feeds) -> DataFrame:
 
 def accepted_rows(feeds: Feeds, accepted: DataFrame) -> Feeds:
     """The rows of accepted batches only."""
-    keep = F.broadcast(accepted.select("batch_id"))
+    keep = accepted.select("batch_id")
     return Feeds(*(df.join(keep, "batch_id", "left_semi") for df in feeds.frames()))

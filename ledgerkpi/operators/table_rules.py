@@ -138,7 +138,7 @@ def _fk(child: DataFrame, child_spec: FeedSpec, parent: DataFrame, column: str,
     """
     first = parent.groupBy(F.col(parent_key).alias(column)).agg(
         F.min("batch_id").alias("_first_batch"))
-    refs = child.where(blank_to_null(column).isNotNull())
+    refs = child.where(F.col(column).isNotNull())
     pairs = refs.select(column, "batch_id").distinct()
     judged = pairs.join(first, column, "left")
     missing = F.col("_first_batch").isNull()
@@ -222,7 +222,7 @@ def review_validation(reviews: DataFrame) -> DataFrame:
         if c != "reviewed_at":
             missing = missing | is_blank(c)
         fails.append(_failure(missing, "not_null", c))
-    fails.append(_failure(~blank_to_null("severity").isin(*SEVERITIES), "check", "severity"))
+    fails.append(_failure(~F.col("severity").isin(*SEVERITIES), "check", "severity"))
     for c, width in REVIEW_WIDTHS.items():
         fails.append(_failure(F.length(c) > width, "width", c))
     exploded = reviews.select("review_id", F.explode(F.array_compact(F.array(*fails))).alias("_f"))

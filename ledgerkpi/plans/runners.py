@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +80,10 @@ def _run_row(spark: SparkSession, run_id: int, started: datetime, status: str,
 def _next_run_id(spark: SparkSession, runs_path: str) -> int:
     try:
         top = spark.read.parquet(runs_path).agg(F.max("run_id")).first()[0]
-    except Exception:  # no log yet
-        top = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        top = None  # no log yet
     return int(top or 0) + 1
 
 
@@ -122,7 +125,7 @@ def ledger_load(spark: SparkSession, raw_root: str, ledger_root: str, export_roo
                [F.col("issue_date").asc_nulls_last(), "issue_key", "issue_type"])
     export_csv(kpis.ledger_daily_kpis(ledger.orders, ledger.payments), f"{export_root}/daily_kpis",
                [F.col("order_date").asc_nulls_last()])
-    exported = spark.read.csv(f"{export_root}/quality_issues", header=True)
+    exported = spark.read.csv(f"{export_root}/quality_issues", header=True, escape='"', multiLine=True)
     row = reporting.load_audit(stored.orders, stored.payments, exported, run_id, started)
     append_rows(row, runs_path)
     return spark.read.parquet(runs_path).where(F.col("run_id") == run_id)
@@ -158,7 +161,8 @@ def load_resume(spark: SparkSession, raw_root: str, ledger_root: str, runs_path:
 
     The ledger the done batches left is the starting point; pending batches
     are accepted or refused as in a replay on top of it. One run row is
-    appended per pending batch attempted. Returns the pending batches with
+    appended per pending batch attempted, to the log itself unless ``log_root``
+    names another. Returns the pending batches with
     their row counts.
     """
     feeds = Feeds.read(spark, raw_root)
@@ -170,18 +174,23 @@ def load_resume(spark: SparkSession, raw_root: str, ledger_root: str, runs_path:
     started = _now()
     top = runs.agg(F.max("run_id").alias("_top"))
     w = Window.orderBy("batch_id")
-    attempted = (result.batches.crossJoin(F.broadcast(top))
-                 .withColumn("run_id", F.col("_top") + F.row_number().over(w)))
+    attempted = (result.batches.crossJoin(top)
+                 .withColumn("run_id", F.col("_top") + F.row_number().over(w))
+                 .join(pending, "batch_id", "left"))
+
+    def loaded(rows: str):
+        return F.when(F.col("accepted"), F.col(rows)).otherwise(0).cast("int")
+
     log = attempted.select(
         "run_id", "batch_id", F.lit(started).cast("timestamp").alias("started_at"),
         F.current_timestamp().alias("finished_at"),
         F.when(F.col("accepted"), "success").otherwise("failed").alias("status"),
-        F.lit(0).alias("orders_loaded"), F.lit(0).alias("payments_loaded"),
+        loaded("order_rows").alias("orders_loaded"), loaded("payment_rows").alias("payments_loaded"),
         F.lit(0).alias("issues_exported"),
         F.when(~F.col("accepted"), F.format_string("batch refused: %d violations", "violations"))
         .alias("error_message"))
-    append_rows(log, log_root or f"{ledger_root}/_runs")
     write_table(pending, f"{ledger_root}/_pending")
+    append_rows(log, log_root or runs_path)
     return spark.read.parquet(f"{ledger_root}/_pending")
 
 

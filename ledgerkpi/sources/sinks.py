@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,16 +53,16 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[Column | str],
                single_file: bool = True) -> int:
     """Write a sorted CSV with a header and return the number of data rows written.
 
-    The sort is distributed (range partitioning); with ``single_file`` the
-    sorted partitions are then streamed in order into one file. The count is
-    read back from what was written.
+    With ``single_file`` one task sorts and writes all rows; else the sort is
+    distributed and each file continues the one before. Values are written as
+    they are, outer white space included. Rows are counted while they are written.
     """
-    ordered = _csv_ready(df).orderBy(*order_by)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").csv(path, header=True, escape='"')
-    spark = df.sparkSession
-    return spark.read.csv(path, header=True, escape='"').count()
+    ready = _csv_ready(df)
+    ordered = ready.repartition(1).sortWithinPartitions(*order_by) if single_file else ready.orderBy(*order_by)
+    written = Observation()
+    (ordered.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+     .csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+    return written.get["rows"]
 
 
 def export_json(df: DataFrame, path: str) -> str:

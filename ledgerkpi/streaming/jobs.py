@@ -402,7 +402,6 @@ class BatchValidationJob(FeedStreamJob):
         return {"row_counts": counts, "fk_counts": counts, "report": counts}
 
     def run(self, available_now: bool = True, processing_time: str | None = None):
-        from ledgerkpi.functions.parsing import blank_to_null
         from ledgerkpi.sources.feeds import CUSTOMERS, Feeds
 
         schemas = self.schemas()
@@ -429,7 +428,7 @@ class BatchValidationJob(FeedStreamJob):
             return read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
 
         def role(df, table, column, parent):
-            kept = df if parent else df.where(blank_to_null(column).isNotNull())
+            kept = df if parent else df.where(F.col(column).isNotNull())
             return kept.select(F.lit(table).alias("table_name"), F.col(column).alias("ref"),
                                F.lit(parent).alias("is_parent"), "batch_id")
 
