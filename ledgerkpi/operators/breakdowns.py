@@ -8,7 +8,7 @@ at the join as one row per day instead of all of its orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkpi.functions.numeric import money38, net_value, percent_half_up
@@ -113,3 +113,34 @@ def split_payment_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
     nets = orders.select("order_id", net_value("order_amount", "discount_amount").alias("net_value"))
     return multi.join(nets, "order_id", "left").select(
         "order_id", "payments", "successful", "paid_amount", "net_value")
+
+
+def revenue_change_drivers(anomalies: DataFrame, regions: DataFrame, products: DataFrame,
+                           rows: int = 7) -> DataFrame:
+    """What moved revenue on each day of a drop or spike, strongest first.
+
+    ``anomalies`` has one row per KPI day; ``regions`` and ``products`` are the
+    revenue breakdowns. Each region and category is compared with its mean over
+    the up to ``rows`` KPI rows before the day, the same rows that the day was
+    judged against. The window over days is bounded by the calendar.
+    """
+    w = Window.orderBy("order_date")
+    days = anomalies.where(F.col("order_date").isNotNull()).select(
+        "order_date", "anomaly_type", F.count("net_revenue").over(w.rowsBetween(-rows, -1)).alias("n"),
+        F.collect_list("order_date").over(w.rowsBetween(-rows, 0)).alias("days"))
+    days = days.where(F.col("anomaly_type").isin("revenue_drop", "revenue_spike")).select(
+        "order_date", "anomaly_type", "n", F.explode("days").alias("day"))
+    members = (regions.select(F.lit("region").alias("dimension"), F.col("region").alias("member"),
+                              F.col("order_date").alias("day"), "revenue")
+               .unionByName(products.select(F.lit("product_category").alias("dimension"),
+                                            F.col("product_category").alias("member"),
+                                            F.col("order_date").alias("day"), "revenue")))
+    today = F.col("day") == F.col("order_date")
+    zero = F.lit(0).cast("decimal(38,2)")
+    moved = days.join(members, "day").groupBy("order_date", "anomaly_type", "dimension", "member").agg(
+        money38(F.coalesce(F.sum(F.when(today, F.col("revenue"))), zero)).alias("revenue"),
+        money38(F.round(F.coalesce(F.sum(F.when(~today, F.col("revenue"))), zero) / F.first("n"), 2)).alias("baseline"))
+    moved = moved.withColumn("revenue_change", money38(F.col("revenue") - F.col("baseline")))
+    strength = F.when(F.col("anomaly_type") == "revenue_drop", F.col("revenue_change")).otherwise(-F.col("revenue_change"))
+    return moved.withColumn("driver_rank", F.rank().over(
+        Window.partitionBy("order_date", "dimension").orderBy(strength)).cast("bigint"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerkpi.operators import approx, breakdowns, investigation, kpis, quality, table_rules
 from ledgerkpi.operators import reporting, staging
+from ledgerkpi.operators import issue_history as histories
 from ledgerkpi.operators import ledger as ledger_ops
 from ledgerkpi.operators import versions
 from ledgerkpi.plans import runners
@@ -316,6 +317,13 @@ def split_payment_orders(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.split_payment_orders(v.payments, v.orders)
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    v = _staging(spark, root)
+    return breakdowns.revenue_change_drivers(
+        kpis.anomalies(kpis.daily_kpis(v.orders, v.payments)),
+        breakdowns.regional_revenue(v.orders, v.customers), breakdowns.product_revenue(v.orders))
+
+
 # --- investigation ---------------------------------------------------------------------
 
 def _ledger_findings(v: LedgerView) -> tuple[DataFrame, DataFrame]:
@@ -347,6 +355,25 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
     return investigation.review_queue(found, read_table(spark, root, REVIEWS))
 
 
+def review_backlog(spark: SparkSession, root: str, as_of: date = date(2027, 4, 30)) -> DataFrame:
+    """Issue keys still awaiting a decision; ``as_of`` only sets their age."""
+    v = _ledger(spark, root)
+    return investigation.review_backlog(quality.quality_issues_dated(v.orders, v.payments),
+                                        read_table(spark, root, REVIEWS), as_of)
+
+
+def findings_summary(spark: SparkSession, root: str) -> DataFrame:
+    v = _ledger(spark, root)
+    return investigation.findings_summary(
+        kpis.target_breaches(kpis.ledger_daily_kpis(v.orders, v.payments), v.targets),
+        quality.quality_issues_dated(v.orders, v.payments))
+
+
+def issue_history(spark: SparkSession, root: str) -> DataFrame:
+    return histories.issue_history(staging.conform_orders(read_feed(spark, root, ORDERS)),
+                                   staging.conform_payments(read_feed(spark, root, PAYMENTS)))
+
+
 # --- reporting --------------------------------------------------------------------------
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -363,6 +363,26 @@ FROM (SELECT order_id, count(*) AS payments, count(*) FILTER (WHERE payment_stat
       FROM sp WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2) p
 LEFT JOIN so o ON o.order_id = p.order_id"""
 
+REVENUE_CHANGE_DRIVERS_SQL = _PRELUDE + f""", k AS (
+  SELECT *, row_number() OVER (ORDER BY order_date ASC NULLS LAST) AS pos, sum(net_revenue) {_BASE_W} AS s_,
+         count(net_revenue) {_BASE_W} AS n_ FROM dk),
+a AS (SELECT order_date, pos, n_, CASE WHEN 5 * net_revenue * n_ < 4 * s_ THEN 'revenue_drop' ELSE 'revenue_spike' END
+        AS anomaly_type
+      FROM k WHERE order_date IS NOT NULL AND n_ > 0
+       AND (5 * net_revenue * n_ < 4 * s_ OR 2 * net_revenue * n_ > 3 * s_)),
+m AS (SELECT o.order_date AS day, 'region' AS dimension, c.region AS member, sum(o.net_revenue) AS revenue
+      FROM ov o JOIN sc c ON c.customer_id = o.customer_id GROUP BY ALL
+      UNION ALL SELECT order_date, 'product_category', product_category, sum(net_revenue) FROM ov GROUP BY ALL),
+r AS (SELECT a.order_date, a.anomaly_type, m.dimension, m.member,
+        CAST(coalesce(sum(m.revenue) FILTER (WHERE k.pos = a.pos), 0) AS DECIMAL(38,2)) AS revenue,
+        coalesce(sum(m.revenue) FILTER (WHERE k.pos < a.pos), 0) AS total, any_value(a.n_) AS n
+      FROM a JOIN k ON k.pos BETWEEN a.pos - 7 AND a.pos JOIN m ON m.day = k.order_date GROUP BY ALL),
+d AS (SELECT *, CAST(sign(total) * ((2 * CAST(100 * abs(total) AS BIGINT) + n) // (2 * n)) / 100 AS DECIMAL(38,2)) AS baseline FROM r)
+SELECT order_date, anomaly_type, dimension, member, revenue, baseline, revenue - baseline AS revenue_change,
+  rank() OVER (PARTITION BY order_date, dimension
+    ORDER BY CASE WHEN anomaly_type = 'revenue_drop' THEN revenue - baseline ELSE baseline - revenue END) AS driver_rank
+FROM d"""
+
 # --- investigation -------------------------------------------------------------------
 
 TARGET_BREACHES_SQL = _PRELUDE + "SELECT * FROM tb"
@@ -381,6 +401,47 @@ SELECT k.date, k.severity, k.issue_key, lr.review_id, lr.severity AS review_seve
        lr.reviewed_at, true AS approval_required
 FROM k LEFT JOIN lr ON lr.issue_key = k.issue_key"""
 
+REVIEW_BACKLOG_SQL = _PRELUDE + """, i AS (SELECT issue_key, min(issue_date) AS issue_date FROM qid GROUP BY issue_key),
+k AS (SELECT issue_key FROM qid UNION SELECT issue_key FROM investigation_reviews),
+lr AS (SELECT issue_key, max(review_id) AS review_id FROM investigation_reviews GROUP BY issue_key)
+SELECT k.issue_key, i.issue_date, CAST(DATE '2027-04-30' - i.issue_date AS INTEGER) AS days_open, r.review_id, r.decision
+FROM k LEFT JOIN i ON i.issue_key = k.issue_key LEFT JOIN lr ON lr.issue_key = k.issue_key
+LEFT JOIN investigation_reviews r ON r.review_id = lr.review_id
+WHERE r.decision IS NULL OR trim(r.decision) = '' OR r.decision IN ('needs_more_evidence', 'escalated')"""
+
+FINDINGS_SUMMARY_SQL = _PRELUDE + """, g AS (
+  SELECT severity, 'revenue_below_target' AS reason, date, target_revenue - net_revenue AS gap
+  FROM fnd WHERE list_contains(reasons, 'revenue_below_target')
+  UNION ALL SELECT f.severity, 'payment_success_below_target', f.date,
+    100 * t.target_payment_success_rate - f.payment_success_rate
+  FROM fnd f JOIN tb t ON t.order_date = f.date WHERE t.payment_success_below_target
+  UNION ALL SELECT severity, 'data_quality_issue', date, len(quality_issue_keys)
+  FROM fnd WHERE len(quality_issue_keys) > 0),
+w AS (SELECT severity, reason, count(*) AS days, sum(gap) AS total_gap, max(gap) AS worst_gap FROM g GROUP BY ALL)
+SELECT w.severity, w.reason, w.days, CAST(w.total_gap AS DECIMAL(38,2)) AS total_gap,
+  CAST(w.worst_gap AS DECIMAL(38,2)) AS worst_gap,
+  (SELECT list(g.date ORDER BY g.date NULLS LAST) FROM g
+   WHERE g.severity = w.severity AND g.reason = w.reason AND g.gap = w.worst_gap) AS worst_dates
+FROM w"""
+
+# The issues after every batch, recomputed from the rows delivered up to it.
+ISSUE_HISTORY_SQL = f"""WITH
+b AS (SELECT batch_id AS b, row_number() OVER (ORDER BY batch_id) AS n
+      FROM (SELECT batch_id FROM order_feed UNION SELECT batch_id FROM payment_feed)),
+bo AS (SELECT b.n, o.* FROM b JOIN ({_orders_typed(_blank)}) o ON o.batch_id <= b.b
+       QUALIFY row_number() OVER (PARTITION BY b.n, o.order_id ORDER BY o.batch_id DESC, o.line_no DESC) = 1),
+bp AS (SELECT b.n, p.* FROM b JOIN ({_payments_typed(_blank)}) p ON p.batch_id <= b.b
+       QUALIFY row_number() OVER (PARTITION BY b.n, p.payment_id ORDER BY p.batch_id DESC, p.line_no DESC) = 1),
+i AS (SELECT 'order_without_payment' AS issue_type, o.order_id AS issue_key, o.n
+      FROM bo o ANTI JOIN bp p ON p.n = o.n AND p.order_id = o.order_id
+      UNION SELECT 'payment_amount_mismatch', p.payment_id, p.n FROM bp p JOIN bo o ON o.n = p.n AND o.order_id = p.order_id
+      WHERE p.payment_amount <> o.order_amount - o.discount_amount),
+s AS (SELECT *, lag(n) OVER (PARTITION BY issue_type, issue_key ORDER BY n) AS before FROM i),
+a AS (SELECT issue_type, issue_key, min(n) AS lo, max(n) AS hi,
+             count(*) FILTER (WHERE before IS NULL OR before < n - 1) AS times_opened FROM s GROUP BY ALL)
+SELECT a.issue_type, a.issue_key, f.b AS first_batch_id, a.times_opened, r.b IS NULL AS is_open, r.b AS resolved_batch_id
+FROM a JOIN b f ON f.n = a.lo LEFT JOIN b r ON r.n = a.hi + 1"""
+
 # --- reporting ------------------------------------------------------------------------
 
 DATE_DIMENSION_SQL = _PRELUDE + """, d AS (SELECT order_date AS x FROM so UNION ALL SELECT payment_date FROM sp
