@@ -81,20 +81,15 @@ def _failure(cond: Column, rule: str, column: str) -> Column:
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def feed_null_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Rows with a null or blank value in a required column (all delivered columns)."""
-    fails = [_failure(F.col(c).isNull() | is_blank(c), "not_null", c) for c in spec.columns]
-    return _explode_failures(df, spec, fails)
+def _null_failures(spec: FeedSpec) -> list[Column]:
+    return [_failure(F.col(c).isNull() | is_blank(c), "not_null", c) for c in spec.columns]
 
 
-def feed_check_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Rows breaking a value check under ledger typing (exact label sets)."""
-    fails = [_failure(~cond, "check", c) for c, cond in _value_checks(spec.table).items()]
-    return _explode_failures(df, spec, fails)
+def _check_failures(spec: FeedSpec) -> list[Column]:
+    return [_failure(~cond, "check", c) for c, cond in _value_checks(spec.table).items()]
 
 
-def feed_type_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Non-blank values that do not parse to their type or exceed their width."""
+def _type_failures(spec: FeedSpec) -> list[Column]:
     fails = []
     for c in spec.columns:
         present = F.col(c).isNotNull() & ~is_blank(c)
@@ -104,7 +99,28 @@ def feed_type_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
         width = WIDTHS[spec.table].get(c)
         if width is not None:
             fails.append(_failure(present & (F.length(c) > width), "width", c))
-    return _explode_failures(df, spec, fails)
+    return fails
+
+
+def feed_null_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows with a null or blank value in a required column (all delivered columns)."""
+    return _explode_failures(df, spec, _null_failures(spec))
+
+
+def feed_check_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows breaking a value check under ledger typing (exact label sets)."""
+    return _explode_failures(df, spec, _check_failures(spec))
+
+
+def feed_type_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Non-blank values that do not parse to their type or exceed their width."""
+    return _explode_failures(df, spec, _type_failures(spec))
+
+
+def feed_value_violations(feeds: Feeds) -> DataFrame:
+    """Every null, check, type and width violation, each feed read once."""
+    return _union([_explode_failures(df, spec, _null_failures(spec) + _check_failures(spec) + _type_failures(spec))
+                   for spec, df in feeds.by_spec()])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -181,8 +197,7 @@ def key_violations(feeds: Feeds) -> DataFrame:
 
 def row_violations(feeds: Feeds, within_batch: bool = True) -> DataFrame:
     """All row-level violations: not_null, foreign_key, check, type and width."""
-    return _union([null_violations(feeds), reference_violations(feeds, within_batch),
-                   check_violations(feeds), type_violations(feeds)])
+    return feed_value_violations(feeds).unionByName(reference_violations(feeds, within_batch))
 
 
 def validate_batch(feeds: Feeds, batch_id) -> DataFrame:
@@ -202,6 +217,21 @@ def validate_delivery(feeds: Feeds) -> DataFrame:
     return rows.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
+def validate_onto(delivery: Feeds, stored: Feeds) -> DataFrame:
+    """Violation counts of a delivery about to be merged into a stored ledger.
+
+    References resolve in the stored tables and in the delivery itself; stored
+    rows aren't judged again.
+    """
+    customers = stored.customers.select("customer_id", "batch_id").unionByName(
+        delivery.customers.select("customer_id", "batch_id"))
+    orders = stored.orders.select("order_id", "batch_id").unionByName(delivery.orders.select("order_id", "batch_id"))
+    rows = _union([feed_value_violations(delivery),
+                   _fk(delivery.orders, ORDERS, customers, "customer_id", "customer_id", False),
+                   _fk(delivery.payments, PAYMENTS, orders, "order_id", "order_id", False)])
+    return rows.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
 def feed_validation_report(feeds: Feeds) -> DataFrame:
     """Violation counts of every batch at once: (batch_id, table_name, rule, violations)."""
     rows = row_violations(feeds)

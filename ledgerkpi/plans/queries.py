@@ -53,7 +53,7 @@ def _latest_batch(feeds: Feeds):
 
 def staging_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Full staging rebuild; returns the KPI totals row."""
-    return runners.staging_refresh(spark, root, scratch_dir(spark, "staging_refresh"))
+    return runners.staging_refresh(spark, Feeds.read(spark, root), scratch_dir(spark, "staging_refresh"))
 
 
 def ledger_load(spark: SparkSession, root: str, batch_id: int = 20250115) -> DataFrame:

@@ -7,10 +7,12 @@ tables they write are repeatable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkpi.operators import breakdowns, kpis, quality, reporting, staging
@@ -29,19 +31,24 @@ RUN_SCHEMA = ("run_id bigint, started_at timestamp, finished_at timestamp, statu
               "error_message string")
 
 
-def _now() -> datetime:
+def now_utc() -> datetime:
     """The current instant, time-zone aware, so it is stored right in any session time zone."""
     return datetime.now(timezone.utc)
 
 
-def staging_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+STAGING_TABLES = ("stage_customers", "stage_orders", "stage_payments", "stage_targets", "quality_issues",
+                  "missing_dates", "daily_kpis", "regional_revenue", "product_revenue", "payment_summary",
+                  "kpi_target_comparison", "revenue_anomalies")
+
+
+def staging_refresh(spark: SparkSession, feeds: Feeds, out_root: str) -> DataFrame:
     """Rebuild every staging-path table from the four feeds, then report KPI totals.
 
-    Staged tables are written first and read back, so the metrics read one
+    The feeds may come from stored tables or from a CSV delivery. Staged tables
+    are written first and read back, so the metrics read one
     materialised copy instead of re-deriving it. Quality issues are written,
     never blocking. Returns the one-row totals of the daily KPIs.
     """
-    feeds = Feeds.read(spark, raw_root)
     out = out_root.rstrip("/")
     staged = {
         "stage_customers": staging.stage_customers(feeds.customers),
@@ -71,13 +78,22 @@ def staging_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFr
     return kpis.kpi_totals(daily)
 
 
-def _run_row(spark: SparkSession, run_id: int, started: datetime, status: str,
-             orders_loaded: int, payments_loaded: int, issues: int, error: str | None) -> DataFrame:
+def table_sizes(spark: SparkSession, root: str, names: Sequence[str] = STAGING_TABLES) -> DataFrame:
+    """Rows of each table stored under ``root``."""
+    sizes = [spark.read.parquet(f"{root.rstrip('/')}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "rows") for name in names]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def run_row(spark: SparkSession, run_id: int, started: datetime, status: str, orders_loaded: int,
+            payments_loaded: int, issues: int, error: str | None) -> DataFrame:
+    """One row of the load log, finished now."""
     return spark.createDataFrame(
-        [(run_id, started, _now(), status, orders_loaded, payments_loaded, issues, error)], RUN_SCHEMA)
+        [(run_id, started, now_utc(), status, orders_loaded, payments_loaded, issues, error)], RUN_SCHEMA)
 
 
-def _next_run_id(spark: SparkSession, runs_path: str) -> int:
+def next_run_id(spark: SparkSession, runs_path: str) -> int:
+    """The id after the last one in the load log; 1 while there is no log."""
     try:
         top = spark.read.parquet(runs_path).agg(F.max("run_id")).first()[0]
     except AnalysisException as error:
@@ -87,6 +103,12 @@ def _next_run_id(spark: SparkSession, runs_path: str) -> int:
     return int(top or 0) + 1
 
 
+def refusal(violations: list[Row]) -> str:
+    """Why a delivery was refused: its violations per table and rule."""
+    return "batch refused: " + ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in
+                                         sorted(violations, key=lambda r: (r.table_name, r.rule)))
+
+
 def write_ledger(feeds: Feeds, ledger_root: str) -> dict[str, str]:
     """Upsert the four feeds into ledger tables written to ``ledger_root`` (a new folder)."""
     return write_tables({spec.table: latest_per_key(df, spec.key) for spec, df in feeds.by_spec()},
@@ -107,14 +129,12 @@ def ledger_load(spark: SparkSession, raw_root: str, ledger_root: str, export_roo
     failed loads too. On success the ledger tables are written, then the
     issue and KPI exports. Returns the run row.
     """
-    started = _now()
-    run_id = _next_run_id(spark, runs_path)
+    started = now_utc()
+    run_id = next_run_id(spark, runs_path)
     delivery = Feeds.read(spark, raw_root).up_to(batch_id)
     counts = validate_delivery(delivery).collect()  # one row per (table, rule): bounded
     if counts:
-        detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in
-                           sorted(counts, key=lambda r: (r.table_name, r.rule)))
-        row = _run_row(spark, run_id, started, "failed", 0, 0, 0, f"batch refused: {detail}")
+        row = run_row(spark, run_id, started, "failed", 0, 0, 0, refusal(counts))
         append_rows(row, runs_path)
         return row
     write_ledger(delivery, ledger_root)
@@ -171,7 +191,7 @@ def load_resume(spark: SparkSession, raw_root: str, ledger_root: str, runs_path:
     done = runs.where(F.col("status") == "success").select("batch_id").distinct()
     result = replay(feeds, forced=done)
     write_ledger(accepted_rows(feeds, result.accepted), ledger_root)
-    started = _now()
+    started = now_utc()
     top = runs.agg(F.max("run_id").alias("_top"))
     w = Window.orderBy("batch_id")
     attempted = (result.batches.crossJoin(top)
@@ -204,7 +224,7 @@ def run_investigation(spark: SparkSession, raw_root: str, out_path: str,
     issues = quality.quality_issues_dated(ledger.orders, ledger.payments)
     daily = kpis.ledger_daily_kpis(ledger.orders, ledger.payments)
     found = findings(kpis.target_breaches(daily, ledger.targets), issues)
-    report = investigation_report(found, issues, generated_at or _now())
+    report = investigation_report(found, issues, generated_at or now_utc())
     write_table(report, f"{out_path}/_report")
     stored = spark.read.parquet(f"{out_path}/_report")
     export_json(stored, f"{out_path}/investigation_results")

@@ -8,6 +8,7 @@ delivery; higher came later) and ``ingested_at``. Rows equal in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,10 +100,17 @@ class Feeds:
         return list(zip(FEEDS, self.frames()))
 
 
-def scan_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str]) -> DataFrame:
-    """A headered CSV read as text and bound by column name, not position."""
-    df = spark.read.csv(path, header=True, escape='"', inferSchema=False)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A headered CSV read as text and bound by column name, not position; by default all its columns.
+
+    Values keep their white space and quoted line breaks; an empty field is
+    null and ``""`` an empty text. As line breaks may lie inside values, each
+    file is read by one task: deliver large tables as several files.
+    """
+    # Spark nulls whatever equals nullValue, by default also "", so it is a text that no file holds.
+    df = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True, nullValue="\0",
+                        emptyValue="")
+    return df.select(*[F.col(c).cast("string").alias(c) for c in columns or df.columns])
 
 
 CSV_FILES = {"customer_feed": "customers.csv", "order_feed": "orders.csv",
@@ -111,25 +119,25 @@ CSV_FILES = {"customer_feed": "customers.csv", "order_feed": "orders.csv",
 CSV_DEFAULTS = {"discount_amount": "0.00"}
 
 
-def read_csv_delivery(spark: SparkSession, folder: str, batch_id: int,
+def read_csv_delivery(spark: SparkSession, folder: str, batch_id: int | None = None,
                       ingested_at: str | None = None) -> Feeds:
-    """The four headered CSV files of one delivery as feeds of batch ``batch_id``.
+    """The four headered CSV files of a delivery as feeds.
 
     Columns are bound by header name (any order); an absent discount column
-    takes its ledger default. ``line_no`` follows the position in the file:
-    ``monotonically_increasing_id`` increases with the file's split order, so
-    a later line always gets a higher number.
+    takes its ledger default. Delivery columns that a file holds are taken from
+    it. Else its rows belong to ``batch_id``, arrived at ``ingested_at`` (by
+    default now), and ``line_no`` follows the position in the file.
     """
+    arrived = F.lit(ingested_at).cast("timestamp") if ingested_at else F.current_timestamp()
+    absent = {"batch_id": F.lit(batch_id), "line_no": F.monotonically_increasing_id() + 1, "ingested_at": arrived}
     frames = []
     for spec in FEEDS:
-        raw = spark.read.csv(f"{folder.rstrip('/')}/{CSV_FILES[spec.name]}", header=True,
-                             escape='"', inferSchema=False)
-        cols = [(F.col(c) if c in raw.columns else F.lit(CSV_DEFAULTS.get(c))).cast("string").alias(c)
-                for c in spec.columns]
-        arrived = F.lit(ingested_at).cast("timestamp") if ingested_at else F.current_timestamp()
-        frames.append(raw.select(*cols, F.lit(batch_id).cast("long").alias("batch_id"),
-                                 (F.monotonically_increasing_id() + 1).alias("line_no"),
-                                 arrived.alias("ingested_at")))
+        raw = scan_csv(spark, f"{folder.rstrip('/')}/{CSV_FILES[spec.name]}")
+        values = [F.col(c) if c in raw.columns or c not in CSV_DEFAULTS else F.lit(CSV_DEFAULTS[c]).alias(c)
+                  for c in spec.columns]
+        arrival = [(F.col(c) if c in raw.columns else absent[c]).cast(kind).alias(c)
+                   for c, kind in (("batch_id", "long"), ("line_no", "long"), ("ingested_at", "timestamp"))]
+        frames.append(raw.select(*values, *arrival))
     return Feeds(*frames)
 
 
