@@ -34,15 +34,23 @@ def differences(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
 
 def lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, line number, start and end of every line with a word, without outer white space."""
-    data = texts.data[:-8]
-    begin = np.union1d(texts.bounds[:-1], np.flatnonzero(data == 10) + 1)
-    stop = np.append(begin[1:], len(data))
+    data, size = texts.data, len(texts.data) - 8
+    begin = np.union1d(texts.bounds[:-1], np.flatnonzero(data[:size] == 10) + 1)
+    stop = np.append(begin[1:], size)
     text = np.searchsorted(texts.bounds, begin, "right") - 1
     number = np.arange(len(begin)) - np.searchsorted(begin, texts.bounds[text])
-    filled = np.flatnonzero(~IS_SPACE[data])
-    first, last = np.searchsorted(filled, begin), np.searchsorted(filled, stop)
-    some = last > first
-    return text[some], number[some], filled[first[some]], filled[last[some] - 1] + 1
+    end = stop - ((stop > begin) & (data[stop - 1] == 10))
+    start, some = begin.copy(), end > begin
+    # Only lines that start or end with white space are searched for their first and last word.
+    outer = np.flatnonzero(some)
+    outer = outer[IS_SPACE[data[begin[outer]]] | IS_SPACE[data[end[outer] - 1]]]
+    at, _ = expand(begin[outer], end[outer] - begin[outer])
+    filled = at[~IS_SPACE[data[at]]]
+    first, last = np.searchsorted(filled, begin[outer]), np.searchsorted(filled, end[outer])
+    some[outer] = last > first
+    first, last, outer = first[last > first], last[last > first], outer[last > first]
+    start[outer], end[outer] = filled[first], filled[last - 1] + 1
+    return text[some], number[some], start[some], end[some]
 
 
 def pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +68,7 @@ def band_keys(value: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     """The keys of ``size`` lines, a row of BANDS for each: lines with an equal band share a key."""
     bins = BANDS * ROWS
     least = np.full(size * bins, 2**64 - 1, np.uint64)
-    cell = owner * bins + (value % np.uint64(bins)).astype(np.int64)
+    cell = owner * bins + ((value >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     np.minimum.at(least, cell, value)
     least = least.reshape(size, bins)
     empty = least == np.uint64(2**64 - 1)

@@ -26,9 +26,11 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uin
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter the bits of 64-bit integers, so that sums and slices of them act as random."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    out = x ^ (x >> np.uint64(32))
+    for _ in range(2):  # in place, as these arrays are large
+        out *= np.uint64(0xD6E8FEB86659FD93)
+        out ^= out >> np.uint64(32)
+    return out
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -133,4 +135,6 @@ def expand(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """All numbers from each ``start``, ``count`` of them, and the index of the range each comes from."""
     owner = np.repeat(np.arange(len(start)), count)
     first = np.cumsum(count) - count
-    return np.arange(len(owner)) - first[owner] + start[owner], owner
+    at = np.repeat(start - first, count)
+    at += np.arange(len(owner))
+    return at, owner
