@@ -377,11 +377,10 @@ def issue_history(spark: SparkSession, root: str) -> DataFrame:
 # --- reporting --------------------------------------------------------------------------
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar of orders, payments, targets and issues; an issue's date is one of an order or payment."""
     s = _staging(spark, root)
-    lv = _ledger(spark, root)
-    issues = quality.quality_issues_dated(lv.orders, lv.payments)
     return reporting.date_dimension(s.orders.select("order_date"), s.payments.select("payment_date"),
-                                    s.target_rows.select("metric_date"), issues.select("issue_date"))
+                                    s.target_rows.select("metric_date"))
 
 
 def kpi_scorecard(spark: SparkSession, root: str, start: date = reporting.DEFAULT_START,
