@@ -66,14 +66,12 @@ def bare_spans(text: Column, known: Column) -> Column:
                     lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
 
 
-def _code(text: Column, at: Column) -> Column:
-    return F.least(F.ascii(F.substring(text, at, F.lit(1))), F.lit(CODES - 1))
-
-
 def _steps(text: Column) -> Column:
     """Each pair of neighbouring characters as one number."""
-    places = F.when(F.length(text) > 1, F.sequence(F.lit(1), F.length(text) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: _code(text, i) * CODES + _code(text, i + 1))
+    # Split once, as finding the n-th character of a string takes n steps.
+    codes = F.transform(F.split(text, ""), lambda c: F.least(F.ascii(c), F.lit(CODES - 1)))
+    count = F.greatest(F.length(text) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, 1, count), F.slice(codes, 2, count), lambda a, b: a * CODES + b)
 
 
 def markov_ratio(samples: DataFrame) -> Column:
