@@ -16,6 +16,7 @@ fitting; rows with equal ids are taken or left together; an empty table gives an
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,26 +49,30 @@ def fill(budget: float, room: Sequence[float], weights: Sequence[float]) -> list
 
 def budgets(tokens: Mapping[Path, int], weights: Mapping[Path, float], budget: float, epochs: int) -> dict[Path, float]:
     """Each leaf's budget. ``weights`` has the weights of nodes by path from the root; others weigh 1."""
-    def room(path: Path) -> float:
-        own = sum(n for leaf, n in tokens.items() if leaf[:len(path)] == path and reachable(leaf, len(path)))
-        return float(own * epochs)
-
-    def reachable(leaf: Path, depth: int) -> bool:
-        return all(weights.get(leaf[:d], 1.0) > 0 for d in range(depth + 1, len(leaf) + 1))
+    room: dict[Path, float] = defaultdict(float)
+    below: dict[Path, set[Path]] = defaultdict(set)
+    for leaf, n in tokens.items():
+        usable = float(n * epochs)
+        for depth in range(len(leaf), 0, -1):
+            node = leaf[:depth]
+            room[node] += usable
+            below[leaf[:depth - 1]].add(node)
+            if weights.get(node, 1.0) <= 0:  # nothing below this node serves those above it
+                usable = 0.0
+        room[()] += usable
 
     out: dict[Path, float] = {}
 
     def share(path: Path, amount: float) -> None:
-        children = sorted({leaf[:len(path) + 1] for leaf in tokens if leaf[:len(path)] == path and len(leaf) > len(path)},
-                          key=lambda p: (p[-1] is None, p[-1] or ""))
+        children = sorted(below.get(path, ()), key=lambda p: (p[-1] is None, p[-1] or ""))
         if not children:
             out[path] = amount
             return
-        for child, part in zip(children, fill(amount, [room(c) for c in children], [weights.get(c, 1.0) for c in children])):
+        for child, part in zip(children, fill(amount, [room[c] for c in children], [weights.get(c, 1.0) for c in children])):
             share(child, part)
 
     if tokens:
-        share((), min(budget, room(())))
+        share((), min(budget, room[()]))
     return out
 
 
