@@ -15,7 +15,8 @@ white space, A-Z in lower case; a text of fewer than five words is one shingle.
 pairs; the shingles of both texts decide.
 
 Odd input: null texts and texts without words have no shingles and link with nothing, not even
-with each other; documents with equal ids have equal results only if their texts are alike.
+with each other; documents with equal ids have equal results only if their texts are alike. A null id
+is compared like others but never is the smallest of its group, unless the group has no other.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkpi.llm.near_groups import BLOCKS, near_groups, pack, shared_keys, sketch
-from ledgerkpi.llm.tables import read, stored
+from ledgerkpi.llm.tables import free_name, read, stored
 from ledgerkpi.llm.text_arrays import Texts, chunks, expand, hash_spans, mix
 
 WORDS = 5
@@ -220,9 +221,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = stored(shingle_sets(docs), "shingle-sets")
     keys = stored(shared_keys(key_blocks(docs, parts), parts), "shared-keys")
     one_each = (sets.join(keys.select("item").distinct(), "item").groupBy("item")
-                .agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("item", "one.*"))
-    texts = docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
-    texts = texts.join(one_each, ["doc_id", "text_hash"]).select("item", "text").dropDuplicates(["item"])
+                .agg(F.min(F.struct("doc_id", "text_hash")).alias("one")))
+    there = F.col("doc_id").eqNullSafe(F.col("one.doc_id")) & (F.xxhash64("text") == F.col("one.text_hash"))
+    texts = docs.select("doc_id", "text").join(one_each, there).select("item", "text").dropDuplicates(["item"])
     texts = stored(_sketched(texts), "near-texts")
     groups = near_groups(keys, texts.select("item", "size", "sketch"), differences, lambda pairs: _linked(pairs, texts))
     groups = stored(groups, "groups")
@@ -241,7 +242,10 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, that with the smallest doc_id; columns stay as they are.
 
-    Rows with equal ids stay or go together.
+    Rows with equal ids and texts stay or go together. Rows without an id stay, as no id names them.
     """
-    gone = near_copies(docs).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    text_hash = free_name(docs, "text_hash")
+    gone = (near_copies(docs).filter("component_id <> doc_id")
+            .select("doc_id", F.col("text_hash").alias(text_hash)).distinct())
+    return (docs.withColumn(text_hash, F.xxhash64("text")).join(gone, ["doc_id", text_hash], "left_anti")
+            .select(*docs.columns))
