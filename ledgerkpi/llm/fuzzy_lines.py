@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from ledgerkpi.llm.near_groups import BLOCKS, near_groups, pack, shared_keys, sketch
 from ledgerkpi.llm.tables import read, stored
-from ledgerkpi.llm.text_arrays import IS_SPACE, Texts, chunks, expand, hash_spans, mix
+from ledgerkpi.llm.text_arrays import IS_SPACE, Texts, chunks, distinct, expand, hash_spans, mix
 
 SHINGLE = 8
 SIMILAR = 80
 BANDS, ROWS = 10, 4
+BLOCK_PIECES = 1 << 16  # pieces hashed together, few enough for a processor's cache
+HASH_BITS = 44  # of a piece, where sets are compared; the other bits number the lines of a batch
 
 
 def differences(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
@@ -53,6 +55,21 @@ def lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return text[some], number[some], start[some], end[some]
 
 
+def line_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each line: its eight-byte blocks are hashed with their places, then added up."""
+    if not len(start):
+        return np.empty(0, np.int64)
+    size = end - start
+    count = (size + 7) // 8
+    ends = np.cumsum(count)
+    place = np.arange(ends[-1]) - np.repeat(ends - count, count)
+    block = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))[np.repeat(start, count) + 8 * place]
+    unused = (8 * (8 * count - size)).astype(np.uint64)
+    block[ends - 1] = block[ends - 1] << unused  # what follows the line drops out
+    value = mix(block + (place + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return mix(np.add.reduceat(value, ends - count) + size.astype(np.uint64)).view(np.int64)
+
+
 def pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all SHINGLE-byte pieces of the lines, and which line each is of."""
     count = np.maximum(end - start - SHINGLE + 1, 1)
@@ -87,13 +104,20 @@ def band_keys(value: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def line_bands(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The band keys of all lines, worked out for a few lines at a time."""
+    block = np.cumsum(end - start) // BLOCK_PIECES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(start)]
+    return np.concatenate([band_keys(*pieces(data, start[a:b], end[a:b]), b - a) for a, b in zip(cuts, cuts[1:])])
+
+
 def line_table(docs: DataFrame) -> DataFrame:
     """Every line with a word: doc_id, line_no and the hash of its text, ``item``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             texts = Texts.of(part.column("text"), lower=True)
             text, number, start, end = lines(texts)
-            item = hash_spans(texts.data, start, end).view(np.int64)
+            item = line_hashes(texts.data, start, end)
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(number, pa.int64()), pa.array(item)],
                                              ["doc_id", "line_no", "item"])
 
@@ -103,7 +127,7 @@ def line_table(docs: DataFrame) -> DataFrame:
 def _distinct_lines(part: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
     texts = Texts.of(part.column("text"), lower=True)
     _, _, start, end = lines(texts)
-    item, first = np.unique(hash_spans(texts.data, start, end).view(np.int64), return_index=True)
+    item, first = np.unique(line_hashes(texts.data, start, end), return_index=True)
     return texts, item, start[first], end[first]
 
 
@@ -111,7 +135,7 @@ def _key_blocks(docs: DataFrame, parts: int) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             texts, item, start, end = _distinct_lines(part)
-            keys = band_keys(*pieces(texts.data, start, end), len(item))
+            keys = line_bands(texts.data, start, end)
             yield pack(keys.ravel(), np.repeat(np.arange(len(item)), BANDS), item, parts)
 
     return docs.select("text").mapInArrow(add, BLOCKS)
@@ -128,22 +152,25 @@ def _line_texts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(add, "item long, line binary")
 
 
-def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pieces of lines, line after line, and the number of each line's."""
+def _sets(column: pa.Array) -> np.ndarray:
+    """The distinct pieces of each line in ascending order: the line's number, then HASH_BITS of the hash."""
     rows = column.to_pylist()
     data = np.frombuffer(b"".join(rows) + bytes(8), np.uint8)
-    ends = np.cumsum([len(r) for r in rows])
-    value, owner = pieces(data, np.concatenate(([0], ends[:-1])).astype(np.int64), ends)
-    order = np.lexsort((value, owner))
-    value = value[order]
-    new = np.append(True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1]))
-    return value[new], np.bincount(owner[new], minlength=len(rows))
+    size = np.array([len(r) for r in rows], np.int64)
+    ends = np.cumsum(size)
+    value, owner = pieces(data, ends - size, ends)
+    return distinct((owner.astype(np.uint64) << np.uint64(HASH_BITS)) | (value >> np.uint64(64 - HASH_BITS)))
+
+
+def _per_line(keys: np.ndarray, lines: int) -> np.ndarray:
+    return np.bincount((keys >> np.uint64(HASH_BITS)).astype(np.int64), minlength=lines)
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "line", 1 << 20):
-            value, count = _sets(part.column("line"))
+            keys = _sets(part.column("line"))
+            value, count = mix(keys << np.uint64(64 - HASH_BITS)), _per_line(keys, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("item"), part.column("line"), pa.array(count, pa.int64()), pa.array(sketch(value, count), pa.binary())],
                 ["item", "line", "size", "sketch"])
@@ -155,10 +182,10 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "line_a", 1 << 20):
             sides = [_sets(part.column(c)) for c in ("line_a", "line_b")]
-            ends = [np.concatenate(([0], np.cumsum(count))) for _, count in sides]
-            same = np.array([len(np.intersect1d(*(v[e[i]:e[i + 1]] for (v, _), e in zip(sides, ends)), assume_unique=True))
-                             for i in range(part.num_rows)], int)
-            yield part.select(["a", "b"]).filter(pa.array(100 * same >= SIMILAR * (sides[0][1] + sides[1][1] - same)))
+            both = np.sort(np.concatenate(sides))
+            same = _per_line(both[1:][both[1:] == both[:-1]], part.num_rows)
+            union = _per_line(both, part.num_rows) - same
+            yield part.select(["a", "b"]).filter(pa.array(100 * same >= SIMILAR * union))
 
     one = texts.select(F.col("item").alias("a"), F.col("line").alias("line_a"))
     other = texts.select(F.col("item").alias("b"), F.col("line").alias("line_b"))
