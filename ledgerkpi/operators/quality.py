@@ -81,19 +81,41 @@ def negative_order_value(orders: DataFrame) -> DataFrame:
     return _issue(orders.where(neg), "negative_order_value", "order_id")
 
 
+def with_reasons(orders: DataFrame, payments: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Adds ``reasons`` to each current order: the order rules it breaks, in alphabetical order.
+
+    The customer side is reduced to the unknown customer ids (usually few, so
+    the join can be broadcast at run time and a customer holding many orders
+    is not shuffled on its key); the payment side to distinct order ids. Both
+    join as flags, so each order stays one row.
+    """
+    unknown = unknown_keys(orders, customer_rows, "customer_id").withColumn("_unknown", F.lit(True))
+    paid = payments.select("order_id").distinct().withColumn("_has_payment", F.lit(True))
+    flagged = orders.join(unknown, "customer_id", "left").join(paid, "order_id", "left")
+    no_customer = F.col("customer_id").isNull() | F.col("_unknown").isNotNull()
+    status_bad = F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES)
+    negative = (F.coalesce(F.col("order_amount") < 0, F.lit(False))
+                | F.coalesce(F.col("discount_amount") < 0, F.lit(False)))
+    reasons = F.array_compact(F.array(
+        F.when(status_bad, F.lit("invalid_order_status")),
+        F.when(negative, F.lit("negative_order_value")),
+        F.when(no_customer, F.lit("order_without_customer")),
+        F.when(F.col("_has_payment").isNull(), F.lit("order_without_payment"))))
+    return flagged.withColumn("reasons", reasons).drop("_unknown", "_has_payment")
+
+
 def quality_issues(order_rows: DataFrame, orders: DataFrame, payments: DataFrame,
                    customer_rows: DataFrame) -> DataFrame:
     """The six staging rules stacked, duplicates kept.
 
     ``order_rows`` are all staged order rows (for duplicates within a batch);
-    ``orders`` and ``payments`` are the current staged records.
+    ``orders`` and ``payments`` are the current staged records. Each order is
+    judged once by all order rules.
     """
+    broken = with_reasons(orders, payments, customer_rows)
     return (duplicate_order(order_rows).drop("batch_id")
-            .unionByName(order_without_customer(orders, customer_rows))
-            .unionByName(order_without_payment(orders, payments))
-            .unionByName(invalid_order_status(orders))
-            .unionByName(invalid_payment_status(payments))
-            .unionByName(negative_order_value(orders)))
+            .unionByName(broken.select(F.explode("reasons").alias("issue_type"), F.col("order_id").alias("issue_key")))
+            .unionByName(invalid_payment_status(payments)))
 
 
 def missing_dates(orders: DataFrame, date_col: str = "order_date") -> DataFrame:
