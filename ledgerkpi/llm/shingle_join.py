@@ -109,9 +109,9 @@ def _bands(most: int) -> list[Band]:
 def segment_keys(value: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of shingle sets, and which set each belongs to.
 
-    Any two sets that link, and are not equal, have a key in common.
+    Any two sets that link, and are not equal, have a key in common, also if they come from different calls.
     """
-    bands = _bands(int(count.max(initial=1)))
+    bands = _bands(int(count.max(initial=1)) * 100 // SIMILAR)  # up to the largest set that one of these can link with
     lows = np.array([b.low for b in bands])
     of = np.searchsorted(lows, count, "right") - 1
     some = np.flatnonzero(count)

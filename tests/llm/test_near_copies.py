@@ -67,6 +67,13 @@ def test_linked_sets_always_share_a_key():
     assert len(linked) > 500 and all(of[a] & of[b] for a, b in linked)
 
 
+def test_linked_sets_share_a_key_across_size_bands_and_calls():
+    value = np.random.default_rng(8).integers(0, 2**63, 3000).astype(np.uint64)
+    for size in (shingle_join.band(number).high for number in range(2, 12)):
+        small, large = (set(shingle_join.segment_keys(value[:n], np.array([n]))[0].tolist()) for n in (size, size + size // 100 + 1))
+        assert small & large
+
+
 def test_union_find_on_a_long_chain(spark):
     chain = list(range(60))
     random.Random(7).shuffle(chain)
