@@ -22,7 +22,7 @@ from ledgerkpi.llm.near_groups import BLOCKS, near_groups, pack, shared_keys, sk
 from ledgerkpi.llm.tables import read, stored
 from ledgerkpi.llm.text_arrays import IS_SPACE, Texts, chunks, distinct, expand, hash_spans, mix
 
-SHINGLE = 8
+SHINGLE = 5  # bytes, 8 at most; short enough that one changed letter or word leaves most of a short line's pieces
 SIMILAR = 80
 BANDS, ROWS = 10, 4
 BLOCK_PIECES = 1 << 16  # pieces hashed together, few enough for a processor's cache
@@ -75,7 +75,7 @@ def pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     count = np.maximum(end - start - SHINGLE + 1, 1)
     at, owner = expand(start, count)
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    value = eights[at]
+    value = eights[at] & np.uint64((1 << 8 * SHINGLE) - 1)
     short = np.flatnonzero(end - start < SHINGLE)
     value[(np.cumsum(count) - count)[short]] = hash_spans(data, start[short], end[short])
     return mix(value), owner

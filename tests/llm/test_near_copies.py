@@ -87,3 +87,13 @@ def test_near_equal_lines_are_kept_once(spark):
     docs = [(1, f"first text\n{line}."), (2, f"{line}!\n\nown words of the second"), (3, None), (4, "first text"), (5, "\n \n")]
     got = fuzzy_lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {tuple(r) for r in got.collect()} == {(2, 0, 1, 1), (4, 0, 1, 0)}
+
+
+def test_short_lines_that_differ_by_a_character_or_a_word_are_kept_once(spark):
+    # Made-up lines; the second text of each pair has one small edit.
+    pairs = [("The harbour office opens at nine on every weekday in summer.", "The harbour office opens at nine or every weekday in summer."),
+             ("They bought an old boat and painted it green for the river.", "They bought and old boat and painted it green for the river."),
+             ("Seven red apples lay on the table.", "Eleven grey stones lay in the garden.")]
+    docs = [(2 * i + side, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
+    got = fuzzy_lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == {(1, 0, 0, 0), (3, 0, 2, 0)}
