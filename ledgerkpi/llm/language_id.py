@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkpi.llm.tables import read, stored
@@ -30,8 +30,8 @@ from ledgerkpi.llm.text_arrays import HashTable, chunks
 ORDER = 4
 MAX_GRAMS = 1_000_000
 FLUSH = 2_000_000  # counted n-grams that a task keeps before it passes them on
-CALIBRATION = 4_000  # texts
 REJECTED_SHARE = 0.001
+QUANTILE_RANKS = 100_000  # the limit's quantile is off by one rank in so many at most
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
 BLANK = 32
@@ -217,24 +217,24 @@ def entropies(docs: DataFrame, models: LanguageModels, keep: list[str]) -> DataF
     return rows.mapInArrow(add, f"{schema}, entropy array<double>, letters long")
 
 
-def calibrate(models: LanguageModels, known: pd.DataFrame) -> None:
-    """Set rejection limits and the sharpness of scores from texts of known language (lang, entropy, letters)."""
-    known = known[(known["letters"] > 0) & known["lang"].isin(models.languages)]
-    if not len(known):
-        return
-    entropy = np.array(known["entropy"].tolist())
-    truth = np.searchsorted(models.languages, known["lang"].to_numpy(str))
-    for i in range(len(models.languages)):
-        own = entropy[truth == i, i]
-        if len(own):
-            models.limits[i] = np.quantile(own, 1 - REJECTED_SHARE) + own.std()
-    size = np.sqrt(known["letters"].to_numpy(float))[:, None]
-    loss = {}
-    for sharpness in 2.0 ** np.arange(-4, 5):
-        odds = -entropy * size * sharpness
-        odds -= odds.max(1, keepdims=True)
-        loss[sharpness] = -np.mean(odds[np.arange(len(truth)), truth] - np.log(np.exp(odds).sum(1)))
-    models.sharpness = min(loss, key=loss.get)
+def calibrate(models: LanguageModels, known: DataFrame) -> None:
+    """Set rejection limits and the sharpness of scores from all texts of known language (lang, entropy, letters)."""
+    steps = [2.0 ** i for i in range(-4, 5)]
+    names = F.array(*map(F.lit, models.languages))
+    size, best = F.sqrt("letters"), F.array_min("entropy")
+
+    def loss(sharpness: float) -> Column:
+        others = F.aggregate("entropy", F.lit(0.0), lambda total, e: total + F.exp((best - e) * size * sharpness))
+        return F.sum((F.col("own") - best) * size * sharpness + F.log(others))
+
+    rows = (known.filter("letters > 0").withColumn("own", F.get("entropy", F.array_position(names, F.col("lang")).cast("int") - 1))
+            .filter("own is not null").groupBy("lang")
+            .agg((F.percentile_approx("own", 1 - REJECTED_SHARE, QUANTILE_RANKS) + F.stddev_pop("own")).alias("limit"),
+                 F.array(*map(loss, steps)).alias("loss")).collect())
+    for row in rows:
+        models.limits[models.languages.index(row["lang"])] = row["limit"]
+    if rows:
+        models.sharpness = steps[int(np.argmin(np.sum([row["loss"] for row in rows], axis=0)))]
 
 
 def train(docs: DataFrame) -> LanguageModels | None:
@@ -245,7 +245,7 @@ def train(docs: DataFrame) -> LanguageModels | None:
     if not len(counts):
         return None
     models = learn(counts)
-    calibrate(models, entropies(docs.filter(aside & F.col("lang").isNotNull()), models, ["lang"]).limit(CALIBRATION).toPandas())
+    calibrate(models, entropies(docs.filter(aside & F.col("lang").isNotNull()), models, ["lang"]))
     return models
 
 

@@ -81,3 +81,14 @@ def test_language_models_sum_to_one_and_tell_languages_apart(spark):
     assert got[1][0] == "aa" and got[2][0] == "bb" and got[1][1] > 0.5
     assert got[3] == got[4] == got[5] == ("und", 0.0)
     assert language_id.train(docs.filter(F.lit(False))) is None
+
+
+def test_every_language_gets_its_limit_from_a_table_sorted_by_language(spark):
+    first = F.col("id") < 100_000
+    docs = spark.range(0, 102_000, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.when(first, "the river and the hill").otherwise("der Fluss und der Berg").alias("text"),
+        F.when(first, "en").otherwise("de").alias("lang"))
+    models = language_id.train(docs)
+    assert models.languages == ["de", "en"] and np.isfinite(models.limits).all()
+    new = spark.createDataFrame([(1, "der Fluss und der Berg"), (2, "the river and the hill"), (3, "xqz wvk jjq")], "doc_id long, text string")
+    assert {r.doc_id: r.rejected for r in language_id.identify(new, models, ["doc_id"]).collect()} == {1: False, 2: False, 3: True}
