@@ -7,7 +7,7 @@ gives the places to look at. There a local alignment within BAND words of the di
 template's words the document has, in order. What covers MIN_COVERAGE of a template is reported.
 
 Where several templates match the same words, the one with the most matched words is reported, every
-time it occurs. Odd input: null and empty texts have no matches; templates shorter than GRAM words
+time it occurs; of equal ones, the shortest, which lacks the fewest words. Odd input: null and empty texts have no matches; templates shorter than GRAM words
 can't be found and are refused.
 """
 
@@ -120,7 +120,7 @@ class Templates:
             if same >= MIN_COVERAGE * len(wanted):
                 found.append((a + near, b + near, template, same))
         chosen: list[tuple[int, int, int, int]] = []
-        for match in sorted(found, key=lambda m: (-m[3], m[1] - m[0], m)):
+        for match in sorted(found, key=lambda m: (-m[3], len(self.words[m[2]]), m[1] - m[0], m)):
             if all(match[1] <= c[0] or match[0] >= c[1] for c in chosen):
                 chosen.append(match)
         return sorted(chosen)

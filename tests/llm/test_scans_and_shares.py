@@ -50,6 +50,19 @@ def test_license_spans_survive_edits(spark):
         license_scan.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), [("X", "too short")])
 
 
+def test_related_licenses_keep_their_own_names(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+           "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.").format
+    wanted = {"GPL-2.0": gnu("program", ";", "", ";", "2"), "GPL-3.0": gnu("program", ":", "", ",", "3"),
+              "LGPL-2.1": gnu("library", ";", "Lesser ", ";", "2.1"), "LGPL-3.0": gnu("library", ":", "Lesser ", ",", "3"),
+              "AGPL-3.0": gnu("program", ":", "Affero ", ",", "3")}
+    docs = [*wanted.items(), *license_scan.LICENSE_TEXTS]
+    rows = spark.createDataFrame([(i, f"Some words before. {text} Some words after.") for i, (_, text) in enumerate(docs)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_scan.find_licenses(rows).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(docs)]
+    assert {"ISC", "Unlicense", "EPL-2.0", "Zlib"} <= {name for _, name in got}
+
+
 def test_every_planted_item_is_found_and_nothing_else(spark):
     rng = random.Random(10)
     text = lambda n: " ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(n))
