@@ -9,16 +9,18 @@ import tempfile
 import pytest
 
 import corpus_pipeline
-from ledgerkpi.llm import (benchmark_leaks, form_outliers, fuzzy_lines, language_id, license_scan, mixture,
-                           quality_model, secret_scan, shard_ring, shingle_join)
+from ledgerkpi.llm import (benchmark_leaks, form_outliers, fuzzy_lines, item_search, language_id, license_scan, mixture,
+                           quality_model, repeated_passages, secret_scan, shard_ring, shingle_join, spelling_variants)
 
 #: Columns that no operator asks for, named like those that the operators add on their way.
 EXTRA = ("item", "group", "key", "stats", "usual", "text_hash", "component_id", "mixture_leaf", "ring_cell", "size")
 COLUMNS = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in EXTRA)
 
 PER_DOCUMENT = [quality_model.quality_scores, secret_scan.document_secrets, form_outliers.quality_verdicts,
-                shingle_join.document_groups, shard_ring.document_shards, language_id.document_languages]
-FINDINGS = [license_scan.document_licenses, benchmark_leaks.benchmark_leaks, fuzzy_lines.document_line_repeats, mixture.mixture]
+                shingle_join.document_groups, shard_ring.document_shards, language_id.document_languages,
+                repeated_passages.document_remainders]
+FINDINGS = [license_scan.document_licenses, benchmark_leaks.benchmark_leaks, fuzzy_lines.document_line_repeats, mixture.mixture,
+            item_search.benchmark_search]
 
 
 def odd_documents():
@@ -80,3 +82,9 @@ def test_a_repeated_id_does_not_take_its_other_text_along(spark):
     one, other = (" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(2))
     docs = spark.createDataFrame([(1, one), (5, one), (5, other), (9, other)], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in shingle_join.keep_one_each(docs).collect()} == {(1, one), (5, other)}
+
+
+def test_spelling_of_odd_tables(spark, roots):
+    words = spelling_variants.spelling_variants(spark.read.parquet(f"{roots[0]}/documents.parquet"))
+    assert {tuple(r) for r in words.collect()} == set()
+    assert spelling_variants.spelling_variants(spark.read.parquet(f"{roots[1]}/documents.parquet")).collect() == []
