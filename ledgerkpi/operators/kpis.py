@@ -193,11 +193,12 @@ def derive_targets(orders: DataFrame, factor: str = "1.00", rate: str = "0.80")
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("target_order_count"))
 
 
-def target_breaches(kpis: DataFrame, targets: DataFrame) -> DataFrame:
+def target_breaches(kpis: DataFrame, targets: DataFrame, *extra: str) -> DataFrame:
     """KPI days with two flags: revenue below target, payment success below target.
 
     The rate is a percent and its target a fraction, so the target is scaled
     by 100. Both flags are false without a target or with a null value.
+    ``extra`` columns of the KPIs are carried.
     """
     t = targets.select(F.col("metric_date").alias("order_date"), "target_revenue",
                                    "target_payment_success_rate")
@@ -207,6 +208,6 @@ def target_breaches(kpis: DataFrame, targets: DataFrame) -> DataFrame:
                       < F.col("target_payment_success_rate") * F.lit(100), F.lit(False))
     return joined.select(*KPI_COLUMNS, "target_revenue", "target_payment_success_rate",
                          rev.alias("revenue_below_target"),
-                         rate.alias("payment_success_below_target"))
+                         rate.alias("payment_success_below_target"), *extra)
 
 

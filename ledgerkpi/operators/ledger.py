@@ -34,6 +34,9 @@ from ledgerkpi.operators.table_rules import check_violations, null_violations, t
 from ledgerkpi.sources.feeds import Feeds
 
 
+STORED = 0  # stands for the batch of all ids that are in the ledger before the first batch
+
+
 def batch_ids(feeds: Feeds) -> DataFrame:
     """Distinct batch ids present in any of the four feeds."""
     out = None
@@ -56,29 +59,32 @@ class _Reference:
     parents: DataFrame   # (ref, batch_id): batches that deliver the parent id
 
 
-def _references(feeds: Feeds) -> list[_Reference]:
+def _references(feeds: Feeds, stored: Feeds | None) -> list[_Reference]:
+    """What orders and payments refer to; ids that are stored already count as delivered in batch STORED."""
     def refs(child: DataFrame, column: str) -> DataFrame:
         return (child.where(F.col(column).isNotNull())
                 .groupBy(F.col(column).alias("ref"), "batch_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
-    def parents(parent: DataFrame, key: str) -> DataFrame:
-        return parent.select(F.col(key).alias("ref"), "batch_id").distinct()
+    def parents(table: str, key: str) -> DataFrame:
+        delivered = getattr(feeds, table).select(F.col(key).alias("ref"), "batch_id").distinct()
+        if stored is None:
+            return delivered
+        return delivered.unionByName(getattr(stored, table).select(F.col(key).alias("ref"), F.lit(STORED).alias("batch_id")))
 
-    return [_Reference(refs(feeds.orders, "customer_id"), parents(feeds.customers, "customer_id")),
-            _Reference(refs(feeds.payments, "order_id"), parents(feeds.orders, "order_id"))]
+    return [_Reference(refs(feeds.orders, "customer_id"), parents("customers", "customer_id")),
+            _Reference(refs(feeds.payments, "order_id"), parents("orders", "order_id"))]
 
 
-def _unresolved(reference: _Reference, accepted: DataFrame, forced: DataFrame | None) -> DataFrame:
-    """(batch_id, n) of references not resolved by accepted-or-forced parents.
+def _unresolved(reference: _Reference, accepted: DataFrame) -> DataFrame:
+    """(batch_id, n) of references not resolved by accepted or stored parents.
 
-    A parent in a forced batch (already in the ledger) resolves every batch;
-    a parent in an accepted batch resolves batches from that one on; a parent
-    in the batch itself always resolves.
+    A stored parent resolves every batch; a parent in an accepted batch
+    resolves batches from that one on; a parent in the batch itself always
+    resolves.
     """
-    avail = accepted.select("batch_id", F.col("batch_id").alias("_from"))
-    if forced is not None:
-        avail = avail.unionByName(forced.select("batch_id", F.lit(0).cast("bigint").alias("_from")))
+    before = accepted.sparkSession.createDataFrame([(STORED,)], "batch_id long")
+    avail = accepted.select("batch_id").unionByName(before).withColumn("_from", F.col("batch_id"))
     first = (reference.parents.join(avail, "batch_id", "inner")
              .groupBy("ref").agg(F.min("_from").alias("_first")))
     same = reference.parents.withColumn("_same", F.lit(True))
@@ -96,9 +102,8 @@ def _touched_by(reference: _Reference, refused: DataFrame) -> _Reference:
                       reference.parents.join(ids, "ref", "left_semi"))
 
 
-def _fk_counts(references: list[_Reference], accepted: DataFrame,
-               forced: DataFrame | None) -> DataFrame:
-    parts = [_unresolved(r, accepted, forced) for r in references]
+def _fk_counts(references: list[_Reference], accepted: DataFrame) -> DataFrame:
+    parts = [_unresolved(r, accepted) for r in references]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -110,38 +115,37 @@ class ReplayResult:
     """Outcome of replaying batches: per-batch decision and the accepted set."""
 
     batches: DataFrame   # batch_id, accepted, violations
-    accepted: DataFrame  # batch_id of accepted (or forced) batches
+    accepted: DataFrame  # batch_id of accepted batches
 
 
-def replay(feeds: Feeds, forced: DataFrame | None = None) -> ReplayResult:
+def replay(feeds: Feeds, stored: Feeds | None = None) -> ReplayResult:
     """Accept or refuse every batch as if loaded one by one in batch order.
 
-    ``forced`` batches (one ``batch_id`` column) are already in the ledger:
-    they are neither validated nor refused, and their rows resolve references
-    of every other batch. ``violations`` is the number of violation rows of a
-    refused batch against the final ledger state, 0 for accepted ones.
+    The ledger starts with the tables of ``stored``, else empty: their rows
+    resolve references of every batch and aren't judged again. ``violations``
+    is the number of violation rows of a refused batch against the final
+    ledger state, 0 for accepted ones.
     """
-    all_batches = batch_ids(feeds)
-    candidates = all_batches if forced is None else all_batches.join(forced, "batch_id", "left_anti")
+    candidates = batch_ids(feeds)
     # One row per batch: checkpointed, so the row rules run once.
     row_counts = row_rule_counts(feeds).checkpoint()
-    references = [_Reference(r.refs.checkpoint(), r.parents.checkpoint()) for r in _references(feeds)]
+    references = [_Reference(r.refs.checkpoint(), r.parents.checkpoint()) for r in _references(feeds, stored)]
 
     accepted = candidates.join(row_counts, "batch_id", "left_anti").checkpoint()
     # The first round judges every reference. Later rounds only re-judge ids
     # with a parent in a batch refused by the round before: no other id can
     # lose its resolution when those batches leave the accepted set.
-    failing = _fk_counts(references, accepted, forced).join(accepted, "batch_id", "left_semi")
+    failing = _fk_counts(references, accepted).join(accepted, "batch_id", "left_semi")
     while True:  # ends: each round refuses a batch or is the last
         refused = failing.select("batch_id").distinct().checkpoint()
         if refused.isEmpty():
             break
         accepted = accepted.join(refused, "batch_id", "left_anti").checkpoint()
         touched = [_touched_by(r, refused) for r in references]
-        failing = _fk_counts(touched, accepted, forced).join(accepted, "batch_id", "left_semi")
+        failing = _fk_counts(touched, accepted).join(accepted, "batch_id", "left_semi")
 
     # Unresolved references of every batch against the final accepted set.
-    fk = _fk_counts(references, accepted, forced)
+    fk = _fk_counts(references, accepted)
     decided = (candidates.join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left")
                .join(row_counts, "batch_id", "left").join(fk, "batch_id", "left"))
     is_accepted = F.coalesce(F.col("accepted"), F.lit(False))
@@ -149,8 +153,7 @@ def replay(feeds: Feeds, forced: DataFrame | None = None) -> ReplayResult:
         F.coalesce("row_violations", F.lit(0)) + F.coalesce("fk_violations", F.lit(0)))
     batches = decided.select("batch_id", is_accepted.alias("accepted"),
                              violations.cast("bigint").alias("violations"))
-    in_ledger = accepted if forced is None else accepted.unionByName(forced.select("batch_id"))
-    return ReplayResult(batches, in_ledger)
+    return ReplayResult(batches, accepted)
 
 
 def keys_after_each_batch(feed: DataFrame, key: str, accepted: DataFrame,

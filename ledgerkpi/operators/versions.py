@@ -62,6 +62,24 @@ def upsert(current: DataFrame, batch: DataFrame, key: str | Sequence[str],
     return kept.unionByName(latest_per_key(contenders, key, order_by))
 
 
+def merge(stored: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """The result of :func:`upsert` by a single join on ``key``.
+
+    A stored table bucketed by its key is read in place; only the batch is
+    shuffled. ``stored`` must have one row per key.
+    """
+    values = [c for c in stored.columns if c != key]
+    old = stored.select(key, F.struct(*values).alias("_old"))
+    new = latest_per_key(batch, key, order_by).select(key, F.struct(*values).alias("_new"))
+
+    def position(row: str) -> Column:
+        return F.struct(*(F.col(f"{row}.{c}") for c in order_by))
+
+    stays = F.col("_new").isNull() | (F.col("_old").isNotNull() & (position("_old") > position("_new")))
+    merged = old.join(new, key, "full").select(key, F.when(stays, F.col("_old")).otherwise(F.col("_new")).alias("_row"))
+    return merged.select(*(F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in stored.columns))
+
+
 def insert_if_absent(current: DataFrame, batch: DataFrame, key: str | Sequence[str],
                      order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Add only new keys; existing rows win. Within the batch the first row wins."""

@@ -1,9 +1,11 @@
 """Daily work on stored tables: loading a delivery into the ledger, appending reviews.
 
 Every successful load writes the whole ledger to a folder of its own, named by
-its run id; its row in the load log, written last, makes that folder the
-current ledger. A load that fails at any point therefore leaves the stored
-tables as they were. Older folders stay until their owner removes them.
+its run id; its last row in the load log makes that folder the current ledger.
+A load that fails or dies at any point therefore leaves the stored tables as
+they were, and readers see all four tables change at once. The tables are
+bucketed by key, so a load shuffles its delivery and not what is stored. Older
+folders stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -13,13 +15,16 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerkpi.operators import kpis, quality
 from ledgerkpi.operators.table_rules import review_validation, validate_onto
-from ledgerkpi.operators.versions import latest_per_key, upsert
-from ledgerkpi.plans.runners import next_run_id, now_utc, read_ledger, refusal, run_row
+from ledgerkpi.operators.versions import latest_per_key, merge
+from ledgerkpi.plans.run_log import end_run, now_utc, read_runs, start_run
+from ledgerkpi.plans.runners import read_ledger, refusal
 from ledgerkpi.plans.views import LedgerView
 from ledgerkpi.sources.feeds import FEEDS, Feeds, feed_schema, read_csv_delivery
+from ledgerkpi.sources.keyed_tables import read_keyed, write_keyed
 from ledgerkpi.sources.sinks import append_rows, export_csv, write_table, write_tables
 
 
@@ -32,27 +37,28 @@ def _version(ledger_root: str, run_id: int) -> str:
 
 
 def current_ledger(spark: SparkSession, ledger_root: str, runs_path: str) -> Feeds:
-    """The tables that the last successful load left; empty ones before the first load."""
+    """The tables that the last successful load left, else those the ledger started with, else empty ones."""
+    last = read_runs(spark, runs_path).where("status = 'success'").agg(F.max("run_id")).first()[0] or 0
+    schemas = [StructType(feed_schema(spec).fields[:-1]) for spec in FEEDS]  # without the arrival time
     try:
-        last = spark.read.parquet(runs_path).where("status = 'success'").agg(F.max("run_id")).first()[0]
+        return Feeds(*(read_keyed(spark, f"{_version(ledger_root, last)}/{spec.table}", schema, spec.key)
+                       for spec, schema in zip(FEEDS, schemas)))
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if last or error.getCondition() != "PATH_NOT_FOUND":
             raise
-        last = None  # no log yet
-    if last is None:
-        return Feeds(*(spark.createDataFrame([], feed_schema(spec)).drop("ingested_at") for spec in FEEDS))
-    return read_ledger(spark, _version(ledger_root, last))
+        return Feeds(*(spark.createDataFrame([], schema) for schema in schemas))
 
 
-def start_ledger(feeds: Feeds, ledger_root: str, runs_path: str) -> None:
-    """Take over existing rows, unchecked, as the first stored ledger."""
-    spark, started = feeds.orders.sparkSession, now_utc()
-    run_id = next_run_id(spark, runs_path)
-    write_tables({spec.table: latest_per_key(df.drop("ingested_at"), spec.key) for spec, df in feeds.by_spec()},
-                 _version(ledger_root, run_id))
-    stored = read_ledger(spark, _version(ledger_root, run_id))
-    append_rows(run_row(spark, run_id, started, "success", stored.orders.count(), stored.payments.count(), 0, None),
-                runs_path)
+def start_ledger(feeds: Feeds, ledger_root: str) -> Feeds:
+    """Take over existing rows, unchecked, as the ledger before the first load."""
+    return Feeds(*(write_keyed(latest_per_key(df.drop("ingested_at"), spec.key), f"{_version(ledger_root, 0)}/{spec.table}", spec.key)
+                   for spec, df in feeds.by_spec()))
+
+
+def merge_into(stored: Feeds, delivery: Feeds, target: str) -> Feeds:
+    """Write the ledger with the delivery merged into it to the new folder ``target``."""
+    return Feeds(*(write_keyed(merge(old, new, spec.key), f"{target}/{spec.table}", spec.key, spread=False)
+                   for (spec, old), new in zip(stored.by_spec(), delivery.frames())))
 
 
 def _export(ledger: Feeds, path: str) -> int:
@@ -69,14 +75,13 @@ def _load_report(before: Feeds, delivery: Feeds | None) -> DataFrame:
     """Per table: rows before and after, and delivered keys that were new or known. No delivery: unchanged."""
     report = None
     for i, (spec, stored) in enumerate(before.by_spec()):
-        held = stored.select(spec.key, F.lit(1).alias("held"), F.lit(None).cast("int").alias("delivered"))
-        if delivery is not None:
-            held = held.unionByName(delivery.frames()[i].select(
-                spec.key, F.lit(None).cast("int").alias("held"), F.lit(1).alias("delivered")))
-        keys = held.groupBy(spec.key).agg(F.max("held").alias("held"), F.max("delivered").alias("delivered"))
-        counts = keys.agg(F.count("held").alias("rows_before"),
-                          F.count_if(F.col("held").isNull()).alias("inserted"),
-                          F.count_if(F.col("held").isNotNull() & F.col("delivered").isNotNull()).alias("replaced"))
+        rows = stored.agg(F.count(F.lit(1)).alias("rows_before"))
+        if delivery is None:
+            counts = rows.withColumns({"inserted": F.lit(0).cast("long"), "replaced": F.lit(0).cast("long")})
+        else:
+            keys = delivery.frames()[i].select(spec.key).distinct().join(
+                stored.select(spec.key, F.lit(True).alias("held")), spec.key, "left")
+            counts = rows.crossJoin(keys.agg(F.count_if(F.col("held").isNull()).alias("inserted"), F.count("held").alias("replaced")))
         row = counts.select(
             F.lit(spec.table).alias("table_name"),
             F.lit("failed" if delivery is None else "success").alias("status"), "rows_before", "inserted", "replaced",
@@ -89,15 +94,19 @@ def load_delivery(spark: SparkSession, folder: str, batch_id: int, ledger_root:
                   runs_path: str) -> DataFrame:
     """Validate the CSV delivery in ``folder``, merge it into the stored ledger, export, and log the run.
 
-    Any rule violation refuses the whole delivery, and a failure of any cause
-    leaves the stored ledger as it was; both are logged as ``failed`` with
-    their message. Loading a batch again, or an older one late, inserts no key
-    twice and never replaces a later version. Returns one row per ledger table:
-    its row counts and the delivered keys that were inserted or replaced.
+    The run is logged as ``running`` before anything is read. Any rule violation
+    refuses the whole delivery, and a failure of any cause leaves the stored
+    ledger as it was; both are logged as ``failed`` with their message. If the
+    stored ledger itself can't be read, the error is raised after it is logged.
+    Loading a batch again, or an older one late, inserts no key twice and never
+    replaces a later version. Returns one row per ledger table: its row counts
+    and the delivered keys that were inserted or replaced.
     """
-    started, run_id = now_utc(), next_run_id(spark, runs_path)
-    before, target = current_ledger(spark, ledger_root, runs_path), _version(ledger_root, run_id)
+    started = now_utc()
+    run_id = start_run(spark, runs_path, started)
+    target, before = _version(ledger_root, run_id), None
     try:
+        before = current_ledger(spark, ledger_root, runs_path)
         # Parsed once, as CSV files with line breaks in values can't be split.
         read = read_csv_delivery(spark, folder, batch_id)
         write_tables({spec.table: df.drop("ingested_at") for spec, df in read.by_spec()}, f"{target}/delivery")
@@ -105,14 +114,13 @@ def load_delivery(spark: SparkSession, folder: str, batch_id: int, ledger_root:
         violations = validate_onto(delivery, before).collect()  # one row per (table, rule): bounded
         if violations:
             raise DeliveryRefused(refusal(violations))
-        write_tables({spec.table: upsert(stored, new, spec.key) for (spec, stored), new
-                      in zip(before.by_spec(), delivery.frames())}, target)
-        after = read_ledger(spark, target)
+        after = merge_into(before, delivery, target)
         issues = _export(after, f"{export_root.rstrip('/')}/run-{run_id}")
-        append_rows(run_row(spark, run_id, started, "success", after.orders.count(), after.payments.count(),
-                            issues, None), runs_path)
+        end_run(spark, runs_path, run_id, started, "success", after.orders.count(), after.payments.count(), issues)
     except Exception as error:  # whatever stopped the load belongs in its log
-        append_rows(run_row(spark, run_id, started, "failed", 0, 0, 0, str(error)), runs_path)
+        end_run(spark, runs_path, run_id, started, "failed", error=str(error))
+        if before is None:
+            raise
         return _load_report(before, None)
     return _load_report(before, delivery)
 

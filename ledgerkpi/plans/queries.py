@@ -31,6 +31,7 @@ from ledgerkpi.sources.feeds import (
     read_feed,
     read_table,
 )
+from ledgerkpi.sources.keyed_tables import write_keyed
 from ledgerkpi.sources.workspace import scratch_dir
 
 DELIVERY = ("batch_id", "line_no")
@@ -68,13 +69,6 @@ def ledger_replay(spark: SparkSession, root: str) -> DataFrame:
     return runners.run_ledger_replay(spark, root, scratch_dir(spark, "ledger_replay"))
 
 
-def load_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Load every batch without a successful run; returns the pending batches."""
-    work = scratch_dir(spark, "load_resume")
-    return runners.load_resume(spark, root, f"{work}/ledger",
-                               f"{root.rstrip('/')}/{LOAD_RUNS}.parquet", f"{work}/runs")
-
-
 def investigation_report(spark: SparkSession, root: str) -> DataFrame:
     """The read-only findings report, also written as JSON."""
     return runners.run_investigation(spark, root, scratch_dir(spark, "investigation"))
@@ -205,12 +199,11 @@ def review_validation(spark: SparkSession, root: str) -> DataFrame:
 # --- incremental load --------------------------------------------------------------
 
 def _upsert(spark: SparkSession, root: str, spec, batch_id: int | None) -> DataFrame:
-    rows = read_feed(spark, root, spec)
+    """The table of current rows, written to a new folder; by default over all batches."""
+    rows = read_feed(spark, root, spec).drop("ingested_at")
     if batch_id is not None:
         rows = rows.where(F.col("batch_id") <= batch_id)
-    batch = rows.drop("ingested_at")
-    empty = spark.createDataFrame([], batch.schema)
-    return versions.upsert(empty, batch, spec.key)
+    return write_keyed(versions.latest_per_key(rows, spec.key), scratch_dir(spark, spec.table), spec.key)
 
 
 def upsert_customers(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -326,10 +319,9 @@ def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 # --- investigation ---------------------------------------------------------------------
 
-def _ledger_findings(v: LedgerView) -> tuple[DataFrame, DataFrame]:
-    issues = quality.quality_issues_dated(v.orders, v.payments)
-    daily = kpis.ledger_daily_kpis(v.orders, v.payments)
-    return investigation.findings(kpis.target_breaches(daily, v.targets), issues), issues
+def _judged_days(v: LedgerView) -> DataFrame:
+    """Every day's KPIs against its target, with its issue keys."""
+    return kpis.target_breaches(investigation.ledger_days(v.orders, v.payments), v.targets, "quality_issue_keys")
 
 
 def target_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +335,7 @@ def issues_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def findings(spark: SparkSession, root: str) -> DataFrame:
-    return _ledger_findings(_ledger(spark, root))[0]
+    return investigation.findings(_judged_days(_ledger(spark, root)))
 
 
 def review_history(spark: SparkSession, root: str) -> DataFrame:
@@ -351,8 +343,7 @@ def review_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, root: str) -> DataFrame:
-    found, _ = _ledger_findings(_ledger(spark, root))
-    return investigation.review_queue(found, read_table(spark, root, REVIEWS))
+    return investigation.review_queue(findings(spark, root), read_table(spark, root, REVIEWS))
 
 
 def review_backlog(spark: SparkSession, root: str, as_of: date = date(2027, 4, 30)) -> DataFrame:
@@ -363,10 +354,7 @@ def review_backlog(spark: SparkSession, root: str, as_of: date = date(2027, 4, 3
 
 
 def findings_summary(spark: SparkSession, root: str) -> DataFrame:
-    v = _ledger(spark, root)
-    return investigation.findings_summary(
-        kpis.target_breaches(kpis.ledger_daily_kpis(v.orders, v.payments), v.targets),
-        quality.quality_issues_dated(v.orders, v.payments))
+    return investigation.findings_summary(_judged_days(_ledger(spark, root)))
 
 
 def issue_history(spark: SparkSession, root: str) -> DataFrame:

@@ -506,17 +506,6 @@ SELECT a.batch_id, a.attempts, l.status AS final_status, f.error_message AS last
        l.finished_at AS last_finished_at, a.ever_succeeded
 FROM agg a JOIN last_run l ON l.batch_id = a.batch_id LEFT JOIN last_failed f ON f.batch_id = a.batch_id"""
 
-LOAD_RESUME_SQL = """WITH b AS (SELECT batch_id FROM customer_feed UNION SELECT batch_id FROM order_feed
-    UNION SELECT batch_id FROM payment_feed UNION SELECT batch_id FROM kpi_targets),
-pending AS (SELECT batch_id FROM b WHERE batch_id NOT IN
-    (SELECT batch_id FROM load_runs WHERE status = 'success'))
-SELECT p.batch_id,
-  (SELECT count(*) FROM customer_feed x WHERE x.batch_id = p.batch_id) AS customer_rows,
-  (SELECT count(*) FROM order_feed x WHERE x.batch_id = p.batch_id) AS order_rows,
-  (SELECT count(*) FROM payment_feed x WHERE x.batch_id = p.batch_id) AS payment_rows,
-  (SELECT count(*) FROM kpi_targets x WHERE x.batch_id = p.batch_id) AS target_rows
-FROM pending p"""
-
 KPI_EXPORT_SQL = _PRELUDE + "SELECT count(*) AS rows FROM ldk"
 ISSUE_EXPORT_SQL = _PRELUDE + "SELECT count(*) AS rows FROM qid"
 

@@ -8,34 +8,23 @@ tables they write are repeatable.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkpi.operators import breakdowns, kpis, quality, reporting, staging
 from ledgerkpi.operators.table_rules import validate_delivery
-from ledgerkpi.operators.investigation import findings, investigation_report
+from ledgerkpi.operators.investigation import investigation_report, ledger_days
 from ledgerkpi.operators.ledger import accepted_rows, batch_ids, ledger_replay, replay
-from ledgerkpi.operators.versions import latest_per_key
+from ledgerkpi.operators.versions import latest_per_key, merge
+from ledgerkpi.plans.run_log import end_run, now_utc, read_runs, start_run
 from ledgerkpi.plans.views import LedgerView, StagingView
 from ledgerkpi.sources.feeds import FEEDS, LOAD_RUNS, Feeds, read_table
+from ledgerkpi.sources.keyed_tables import write_keyed
 from ledgerkpi.sources.sinks import append_rows, export_csv, export_json, write_table, write_tables
 
-RUN_COLUMNS = ("run_id", "started_at", "finished_at", "status", "orders_loaded",
-               "payments_loaded", "issues_exported", "error_message")
-RUN_SCHEMA = ("run_id bigint, started_at timestamp, finished_at timestamp, status string, "
-              "orders_loaded bigint, payments_loaded bigint, issues_exported bigint, "
-              "error_message string")
-
-
-def now_utc() -> datetime:
-    """The current instant, time-zone aware, so it is stored right in any session time zone."""
-    return datetime.now(timezone.utc)
-
-
 STAGING_TABLES = ("stage_customers", "stage_orders", "stage_payments", "stage_targets", "quality_issues",
                   "missing_dates", "daily_kpis", "regional_revenue", "product_revenue", "payment_summary",
                   "kpi_target_comparison", "revenue_anomalies")
@@ -85,24 +74,6 @@ def table_sizes(spark: SparkSession, root: str, names: Sequence[str] = STAGING_T
     return reduce(DataFrame.unionByName, sizes)
 
 
-def run_row(spark: SparkSession, run_id: int, started: datetime, status: str, orders_loaded: int,
-            payments_loaded: int, issues: int, error: str | None) -> DataFrame:
-    """One row of the load log, finished now."""
-    return spark.createDataFrame(
-        [(run_id, started, now_utc(), status, orders_loaded, payments_loaded, issues, error)], RUN_SCHEMA)
-
-
-def next_run_id(spark: SparkSession, runs_path: str) -> int:
-    """The id after the last one in the load log; 1 while there is no log."""
-    try:
-        top = spark.read.parquet(runs_path).agg(F.max("run_id")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        top = None  # no log yet
-    return int(top or 0) + 1
-
-
 def refusal(violations: list[Row]) -> str:
     """Why a delivery was refused: its violations per table and rule."""
     return "batch refused: " + ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in
@@ -124,31 +95,31 @@ def ledger_load(spark: SparkSession, raw_root: str, ledger_root: str, export_roo
                 runs_path: str, batch_id: int = 20250115) -> DataFrame:
     """Validate a delivery, refuse it whole on any violation, else load and export.
 
-    The delivery is every feed row in batches up to ``batch_id``. All rules
-    are checked before anything is written; the run row is appended for
-    failed loads too. On success the ledger tables are written, then the
-    issue and KPI exports. Returns the run row.
+    The delivery is every feed row in batches up to ``batch_id``. The run is
+    logged from its start; all rules are checked before anything else is
+    written. On success the ledger tables are written, then the issue and KPI
+    exports. A failure of any cause is logged with its message. Returns the
+    run's row of the log.
     """
     started = now_utc()
-    run_id = next_run_id(spark, runs_path)
-    delivery = Feeds.read(spark, raw_root).up_to(batch_id)
-    counts = validate_delivery(delivery).collect()  # one row per (table, rule): bounded
-    if counts:
-        row = run_row(spark, run_id, started, "failed", 0, 0, 0, refusal(counts))
-        append_rows(row, runs_path)
-        return row
-    write_ledger(delivery, ledger_root)
-    stored = read_ledger(spark, ledger_root)
-    ledger = LedgerView(stored)
-    issues = quality.quality_issues_dated(ledger.orders, ledger.payments)
-    export_csv(issues, f"{export_root}/quality_issues",
-               [F.col("issue_date").asc_nulls_last(), "issue_key", "issue_type"])
-    export_csv(kpis.ledger_daily_kpis(ledger.orders, ledger.payments), f"{export_root}/daily_kpis",
-               [F.col("order_date").asc_nulls_last()])
-    exported = spark.read.csv(f"{export_root}/quality_issues", header=True, escape='"', multiLine=True)
-    row = reporting.load_audit(stored.orders, stored.payments, exported, run_id, started)
-    append_rows(row, runs_path)
-    return spark.read.parquet(runs_path).where(F.col("run_id") == run_id)
+    run_id = start_run(spark, runs_path, started)
+    try:
+        delivery = Feeds.read(spark, raw_root).up_to(batch_id)
+        counts = validate_delivery(delivery).collect()  # one row per (table, rule): bounded
+        if counts:
+            end_run(spark, runs_path, run_id, started, "failed", error=refusal(counts))
+        else:
+            write_ledger(delivery, ledger_root)
+            stored = read_ledger(spark, ledger_root)
+            ledger = LedgerView(stored)
+            issues = export_csv(quality.quality_issues_dated(ledger.orders, ledger.payments), f"{export_root}/quality_issues",
+                                [F.col("issue_date").asc_nulls_last(), "issue_key", "issue_type"])
+            export_csv(kpis.ledger_daily_kpis(ledger.orders, ledger.payments), f"{export_root}/daily_kpis",
+                       [F.col("order_date").asc_nulls_last()])
+            end_run(spark, runs_path, run_id, started, "success", stored.orders.count(), stored.payments.count(), issues)
+    except Exception as error:  # whatever stopped the load belongs in its log
+        end_run(spark, runs_path, run_id, started, "failed", error=str(error))
+    return read_runs(spark, runs_path).where(F.col("run_id") == run_id)
 
 
 def run_ledger_replay(spark: SparkSession, raw_root: str, ledger_root: str) -> DataFrame:
@@ -175,27 +146,28 @@ def pending_batches(feeds: Feeds, runs: DataFrame) -> DataFrame:
                                     ("customer_rows", "order_rows", "payment_rows", "target_rows")])
 
 
-def load_resume(spark: SparkSession, raw_root: str, ledger_root: str, runs_path: str,
-                log_root: str | None = None) -> DataFrame:
-    """Load every batch the load log has not recorded as successful, in batch order.
+def load_resume(spark: SparkSession, feeds: Feeds, runs_path: str, stored: Feeds, ledger_root: str,
+                log_path: str | None = None) -> DataFrame:
+    """Load every batch the load log has not recorded as successful onto the stored ledger, in batch order.
 
-    The ledger the done batches left is the starting point; pending batches
-    are accepted or refused as in a replay on top of it. One run row is
-    appended per pending batch attempted, to the log itself unless ``log_root``
-    names another. Returns the pending batches with
-    their row counts.
+    ``stored`` holds what the done batches left, one row per key; of the feeds,
+    only pending batches are loaded. They are accepted or refused as if loaded
+    one by one, and the merged tables are written to the new folder
+    ``ledger_root``. One run row is appended per pending batch attempted, to the
+    log itself unless ``log_path`` names another. Returns the pending batches
+    with their row counts.
     """
-    feeds = Feeds.read(spark, raw_root)
-    runs = spark.read.parquet(runs_path)
-    pending = pending_batches(feeds, runs)
-    done = runs.where(F.col("status") == "success").select("batch_id").distinct()
-    result = replay(feeds, forced=done)
-    write_ledger(accepted_rows(feeds, result.accepted), ledger_root)
     started = now_utc()
+    runs = spark.read.parquet(runs_path)
+    pending = spark.read.parquet(write_table(pending_batches(feeds, runs), f"{ledger_root}/_pending"))
+    waiting = accepted_rows(feeds, pending)
+    result = replay(waiting, stored)
+    for (spec, old), new in zip(stored.by_spec(), accepted_rows(waiting, result.accepted).frames()):
+        write_keyed(merge(old, new, spec.key), f"{ledger_root}/{spec.table}", spec.key, spread=False)
     top = runs.agg(F.max("run_id").alias("_top"))
     w = Window.orderBy("batch_id")
     attempted = (result.batches.crossJoin(top)
-                 .withColumn("run_id", F.col("_top") + F.row_number().over(w))
+                 .withColumn("run_id", F.coalesce("_top", F.lit(0)) + F.row_number().over(w))
                  .join(pending, "batch_id", "left"))
 
     def loaded(rows: str):
@@ -209,9 +181,8 @@ def load_resume(spark: SparkSession, raw_root: str, ledger_root: str, runs_path:
         F.lit(0).alias("issues_exported"),
         F.when(~F.col("accepted"), F.format_string("batch refused: %d violations", "violations"))
         .alias("error_message"))
-    write_table(pending, f"{ledger_root}/_pending")
-    append_rows(log, log_root or runs_path)
-    return spark.read.parquet(f"{ledger_root}/_pending")
+    append_rows(log, log_path or runs_path)
+    return pending
 
 
 def run_investigation(spark: SparkSession, raw_root: str, out_path: str,
@@ -221,10 +192,8 @@ def run_investigation(spark: SparkSession, raw_root: str, out_path: str,
     Reads only; the ledger inputs are never written.
     """
     ledger = LedgerView(Feeds.read(spark, raw_root))
-    issues = quality.quality_issues_dated(ledger.orders, ledger.payments)
-    daily = kpis.ledger_daily_kpis(ledger.orders, ledger.payments)
-    found = findings(kpis.target_breaches(daily, ledger.targets), issues)
-    report = investigation_report(found, issues, generated_at or now_utc())
+    days = ledger_days(ledger.orders, ledger.payments)
+    report = investigation_report(kpis.target_breaches(days, ledger.targets, "quality_issue_keys"), generated_at or now_utc())
     write_table(report, f"{out_path}/_report")
     stored = spark.read.parquet(f"{out_path}/_report")
     export_json(stored, f"{out_path}/investigation_results")

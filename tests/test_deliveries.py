@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerkpi.plans.deliveries import append_review_batch, current_ledger, load_delivery
+from ledgerkpi.plans.run_log import read_runs
 from ledgerkpi.sources.feeds import scan_csv
 from ledgerkpi.sources.sinks import write_table
 
@@ -45,7 +46,7 @@ def test_deliveries_build_up_the_ledger(spark, tmp_path, load):
     stored = current_ledger(spark, f"{tmp_path}/ledger", f"{tmp_path}/runs")
     assert {(r.order_id, r.order_amount, r.status) for r in stored.orders.collect()} == {
         ("O1", "80.00", "completed"), ("O2", "9.00", "cancelled"), ("O3", "5.00", "completed")}
-    runs = spark.read.parquet(f"{tmp_path}/runs").orderBy("run_id").collect()
+    runs = read_runs(spark, f"{tmp_path}/runs").orderBy("run_id").collect()
     assert [(r.run_id, r.status, r.orders_loaded, r.payments_loaded, r.issues_exported) for r in runs] == [
         (1, "success", 2, 1, 1), (2, "success", 3, 1, 2), (3, "success", 3, 1, 2), (4, "success", 3, 1, 2)]
 
@@ -61,7 +62,7 @@ def test_failed_loads_leave_the_ledger_and_are_logged(spark, tmp_path, load):
     assert load(good, 20260104)["customers"] == ("failed", 1, 0, 0, 1)
     stored = current_ledger(spark, f"{tmp_path}/ledger", f"{tmp_path}/runs")
     assert [(r.customer_id, r.batch_id) for r in stored.customers.collect()] == [("C1", 20260101)]
-    runs = spark.read.parquet(f"{tmp_path}/runs").orderBy("run_id").collect()
+    runs = read_runs(spark, f"{tmp_path}/runs").orderBy("run_id").collect()
     assert [(r.run_id, r.status) for r in runs] == [(1, "success"), (2, "failed"), (3, "failed"), (4, "failed")]
     assert runs[1].error_message == "batch refused: orders.check=1, orders.foreign_key=1"
     assert "absent" in runs[2].error_message and runs[3].error_message

@@ -3,8 +3,12 @@
 import pytest
 
 from feeds_builder import write_feeds
+from ledgerkpi.operators.ledger import replay
 from ledgerkpi.plans import queries as q
 from ledgerkpi.plans import queries_sql
+from ledgerkpi.plans.deliveries import start_ledger
+from ledgerkpi.plans.runners import load_resume
+from ledgerkpi.sources.feeds import Feeds
 from oracle import duckdb_connection
 
 # Made-up deliveries over five batches. Batch 2 has a row-rule violation
@@ -82,8 +86,26 @@ def test_resume_skips_done_batches(spark, tmp_path):
     runs = [(1, 20250101, t, t, "success", 0, 0, 0, None), (2, 20250102, t, t, "success", 0, 0, 0, None),
             (3, 20250103, t, t, "failed", 0, 0, 0, "boom"), (4, 20250104, t, None, "running", 0, 0, 0, None)]
     root = write_feeds(spark, str(tmp_path), CUSTOMERS, ORDERS, PAYMENTS, TARGETS, runs=runs)
-    got = sorted(tuple(r) for r in q.load_resume(spark, root).collect())
+    feeds = Feeds.read(spark, root)
+    stored = start_ledger(Feeds(*(df.where("batch_id <= 20250102") for df in feeds.frames())), f"{tmp_path}/before")
+    pending = load_resume(spark, feeds, f"{root}/load_runs.parquet", stored, f"{tmp_path}/after", f"{tmp_path}/log")
+    got = sorted(tuple(r) for r in pending.collect())
     assert got == [(20250103, 0, 1, 0, 0), (20250104, 0, 1, 2, 0), (20250105, 1, 2, 1, 0)]
+    log = spark.read.parquet(f"{tmp_path}/log").orderBy("run_id").collect()
+    assert [(r.run_id, r.batch_id, r.status) for r in log] == [(5, 20250103, "success"), (6, 20250104, "success"), (7, 20250105, "success")]
+    orders = spark.read.parquet(f"{tmp_path}/after/orders").collect()
+    assert {r.order_id: r.batch_id for r in orders} == {
+        "O1": 20250105, "O2": 20250102, "O3": 20250103, "O4": 20250104, "O5": 20250105}
+
+
+def test_batches_done_before_are_not_judged_again(spark, tmp_path):
+    """What was stored stays, though it would be refused now; its ids resolve references of pending batches."""
+    root = write_feeds(spark, str(tmp_path), CUSTOMERS, ORDERS, PAYMENTS, TARGETS)
+    feeds = Feeds.read(spark, root)
+    stored = Feeds(*(df.where("batch_id = 20250102").drop("ingested_at") for df in feeds.frames()))
+    later = Feeds(*(df.where("batch_id in (20250103, 20250104)") for df in feeds.frames()))
+    result = replay(later, stored)
+    assert {(r.batch_id, r.accepted, r.violations) for r in result.batches.collect()} == {(20250103, True, 0), (20250104, False, 1)}
 
 
 @pytest.mark.parametrize("sample", ["sf0.001"])

@@ -1,7 +1,11 @@
 """Physical plans stay JVM-side, prune columns, and reduce hot keys map-side."""
 
+import re
+
 from conftest import data_dir
+from ledgerkpi.operators.versions import merge
 from ledgerkpi.plans import queries as q
+from ledgerkpi.sources.keyed_tables import read_keyed, write_keyed
 
 
 def plan(df) -> str:
@@ -37,3 +41,26 @@ def test_batch_filter_reaches_the_scan(spark):
     root = f"{data_dir()}/sf0.001"
     text = q.validate_batch(spark, root, 20250110)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(batch_id), LessThanOrEqual(batch_id,20250110)" in text
+
+
+def test_merging_a_delivery_shuffles_only_the_delivery(spark, tmp_path):
+    columns = "k string, v int, batch_id long, line_no long"
+    rows = spark.createDataFrame([(f"k{i}", 1, 1, i) for i in range(50)], columns)
+    write_keyed(rows, f"{tmp_path}/t", "k")
+    stored = read_keyed(spark, f"{tmp_path}/t", rows.schema, "k")
+    batch = spark.createDataFrame([("k3", 2, 2, 1), ("k3", 3, 2, 2), ("new", 4, 2, 3), ("k4", 5, 0, 9)], columns)
+    merged = merge(stored, batch, "k")
+    text = plan(merged)
+    stored_key = re.search(r"FileScan parquet \S+\[(k#\d+)", text)[1]
+    shuffled = [line for line in text.splitlines() if "Exchange" in line]
+    assert shuffled and not any(f"({stored_key}," in line for line in shuffled) and "Bucketed: true" in text
+    got = {r.k: r.v for r in write_keyed(merged, f"{tmp_path}/u", "k", spread=False).collect()}
+    assert got == {**{f"k{i}": 1 for i in range(50)}, "k3": 3, "new": 4}
+
+
+def test_findings_read_each_large_feed_once(spark):
+    root = f"{data_dir()}/sf0.001"
+    for name in ("findings", "findings_summary", "review_queue"):
+        text = plan(getattr(q, name)(spark, root))
+        for feed in ("order_feed", "payment_feed"):
+            assert len(re.findall(f"FileScan.*{feed}", text)) == 1, (name, feed)

@@ -1,10 +1,8 @@
-"""Sources and sinks: CSV binding by name, stored tables, review appends, table writes."""
+"""Sources and sinks: CSV binding by name, stored tables, table writes."""
 
-import datetime as dt
 from decimal import Decimal as D
 
 from ledgerkpi.operators import kpis
-from ledgerkpi.operators.investigation import append_reviews
 from ledgerkpi.plans.views import StagingView
 from ledgerkpi.sources.feeds import read_csv_delivery, scan_csv, scan_table
 from ledgerkpi.sources.sinks import write_tables
@@ -55,19 +53,3 @@ def test_write_tables_replaces_contents(spark, scratch):
     write_tables({"t": one}, scratch)
     write_tables({"t": two}, scratch)
     assert sorted(r.x for r in spark.read.parquet(f"{scratch}/t").collect()) == [2, 3]
-
-
-def test_append_reviews_continues_ids_and_defaults_time(spark):
-    schema = ("review_id bigint, issue_key string, severity string, reviewer string, decision string, "
-              "reviewer_notes string, reviewed_at timestamp")
-    t0 = dt.datetime(2026, 1, 1, 9, 0)
-    current = spark.createDataFrame([(7, "O1", "high", "analyst_1", "approved", None, t0)], schema)
-    batch = spark.createDataFrame(
-        [("O2", "low", "analyst_2", "escalated", "made-up note", None),
-         ("O3", "medium", "analyst_2", "approved", None, dt.datetime(2026, 1, 2))],
-        "issue_key string, severity string, reviewer string, decision string, reviewer_notes string, "
-        "reviewed_at timestamp")
-    now = dt.datetime(2026, 1, 3, 12, 0)
-    got = sorted(tuple(r) for r in append_reviews(current, batch, now).collect())
-    assert [r[0] for r in got] == [7, 8, 9]
-    assert got[1][1] == "O3" and got[2][1] == "O2" and got[2][6] == now
