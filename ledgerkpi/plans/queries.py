@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkpi.operators import approx, breakdowns, investigation, kpis, quality, table_rules
-from ledgerkpi.operators import reporting, staging
+from ledgerkpi.operators import receivables, reporting, staging
+from ledgerkpi.operators import customer_history as histories_of_customers
 from ledgerkpi.operators import issue_history as histories
 from ledgerkpi.operators import ledger as ledger_ops
 from ledgerkpi.operators import versions
@@ -305,6 +306,17 @@ def customer_revenue(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.customer_revenue(_staging(spark, root).orders)
 
 
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    v = _staging(spark, root)
+    return histories_of_customers.customer_history(v.customer_rows, kpis.order_values(v.orders))
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of: date = date(2026, 12, 31)) -> DataFrame:
+    """What each customer owes; ``as_of`` only sets the age."""
+    v = _staging(spark, root)
+    return receivables.receivables_aging(receivables.order_balances(v.orders, v.payments), as_of)
+
+
 def split_payment_orders(spark: SparkSession, root: str) -> DataFrame:
     v = _staging(spark, root)
     return breakdowns.split_payment_orders(v.payments, v.orders)

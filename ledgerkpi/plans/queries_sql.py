@@ -542,3 +542,32 @@ STREAM_UNPAID_ORDERS_SQL = ORDER_WITHOUT_PAYMENT_SQL
 STREAM_QUALITY_ISSUES_DATED_SQL = QUALITY_ISSUES_DATED_SQL
 STREAM_REVENUE_ANOMALIES_SQL = REVENUE_ANOMALIES_SQL
 STREAM_BATCH_VALIDATION_SQL = FEED_VALIDATION_REPORT_SQL
+
+CUSTOMER_HISTORY_SQL = _PRELUDE + """, v AS (
+    SELECT * FROM sc_rows QUALIFY row_number() OVER (PARTITION BY customer_id, batch_id ORDER BY line_no DESC) = 1),
+marked AS (SELECT *, row_number() OVER w = 1 OR lag(region) OVER w IS DISTINCT FROM region
+                  OR lag(segment) OVER w IS DISTINCT FROM segment AS begins
+           FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY batch_id)),
+p AS (SELECT customer_id, batch_id AS from_batch_id, region, segment,
+             lead(batch_id) OVER w AS to_batch_id, row_number() OVER w = 1 AS is_first
+      FROM marked WHERE begins WINDOW w AS (PARTITION BY customer_id ORDER BY batch_id)),
+o AS (SELECT *, CAST(strftime(order_date, '%Y%m%d') AS BIGINT) AS day FROM ov WHERE order_date IS NOT NULL)
+SELECT p.customer_id, p.from_batch_id, p.to_batch_id, p.region, p.segment, count(o.order_id) AS orders,
+       CAST(coalesce(sum(o.net_revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM p LEFT JOIN o ON o.customer_id = p.customer_id AND (p.is_first OR p.from_batch_id <= o.day)
+                      AND (p.to_batch_id IS NULL OR o.day < p.to_batch_id)
+GROUP BY ALL"""
+
+RECEIVABLES_AGING_SQL = _PRELUDE + """, b AS (
+    SELECT o.customer_id, greatest(DATE '2026-12-31' - o.order_date, 0) AS age, o.order_date,
+           CASE WHEN o.status = 'cancelled' THEN 0 ELSE o.order_amount - o.discount_amount END
+           - coalesce((SELECT sum(p.payment_amount) FROM sp p WHERE p.order_id = o.order_id AND p.payment_status = 'success'), 0) AS x
+    FROM so o WHERE o.status IS NOT NULL)
+SELECT customer_id, count(*) FILTER (WHERE x > 0) AS open_orders,
+       coalesce(sum(x) FILTER (WHERE x > 0 AND order_date IS NOT NULL AND age <= 30), 0) AS due_0_30,
+       coalesce(sum(x) FILTER (WHERE x > 0 AND order_date IS NOT NULL AND age BETWEEN 31 AND 60), 0) AS due_31_60,
+       coalesce(sum(x) FILTER (WHERE x > 0 AND order_date IS NOT NULL AND age BETWEEN 61 AND 90), 0) AS due_61_90,
+       coalesce(sum(x) FILTER (WHERE x > 0 AND order_date IS NOT NULL AND age > 90), 0) AS due_over_90,
+       coalesce(sum(x) FILTER (WHERE x > 0 AND order_date IS NULL), 0) AS due_undated,
+       coalesce(sum(-x) FILTER (WHERE x < 0), 0) AS credit
+FROM b WHERE x <> 0 GROUP BY customer_id"""
