@@ -6,7 +6,11 @@ pieces, and link at a Jaccard similarity of SIMILAR percent or more. Two such li
 99.5 %. Connected lines are one group, of which the first line (by doc_id and line number) is kept.
 
 Equal lines are one item throughout, so a line that a third of all documents have costs no more than
-another. Odd input: blank lines and null texts are left alone; a line shorter than a piece is one piece.
+another. Only lines that share a band with another line are shuffled with their texts.
+
+Odd input: blank lines and null texts are left alone; a line shorter than a piece is one piece, and a very long one
+costs time in line with its length. Of repeated rows, one keeps its lines and each line of the others is reported. Tables
+without rows give none, and columns other than doc_id and text are not read.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkpi.llm.near_groups import BLOCKS, near_groups, pack, shared_keys, sketch
+from ledgerkpi.llm.near_groups import BLOCKS, item_bits, may_hold, near_groups, pack, shared_keys, sketch
 from ledgerkpi.llm.tables import read, stored
 from ledgerkpi.llm.text_arrays import IS_SPACE, Texts, chunks, distinct, expand, hash_spans, mix
 
@@ -112,16 +116,18 @@ def line_bands(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """Every line with a word: doc_id, line_no and the hash of its text, ``item``."""
+    """Every line with a word: doc_id, line_no, the ``row`` it is from and the hash of its text, ``item``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             texts = Texts.of(part.column("text"), lower=True)
             text, number, start, end = lines(texts)
-            item = line_hashes(texts.data, start, end)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(number, pa.int64()), pa.array(item)],
-                                             ["doc_id", "line_no", "item"])
+            item, text = line_hashes(texts.data, start, end), pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(text), pa.array(number, pa.int64()), part.column("row").take(text), pa.array(item)],
+                ["doc_id", "line_no", "row", "item"])
 
-    return docs.select("doc_id", "text").mapInArrow(add, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line_no long, item long")
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return rows.mapInArrow(add, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line_no long, row long, item long")
 
 
 def _distinct_lines(part: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
@@ -141,12 +147,15 @@ def _key_blocks(docs: DataFrame, parts: int) -> DataFrame:
     return docs.select("text").mapInArrow(add, BLOCKS)
 
 
-def _line_texts(docs: DataFrame) -> DataFrame:
-    """item and text of the distinct lines of each batch."""
+def _line_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """item and text of the lines whose item is among ``items``, and of a few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(item_bits(items))
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             texts, item, start, end = _distinct_lines(part)
-            data = texts.data.tobytes()
+            kept = may_hold(wanted.value, item)
+            item, start, end, data = item[kept], start[kept], end[kept], texts.data.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(item), pa.array([data[a:b] for a, b in zip(start, end)], pa.binary())], ["item", "line"])
 
     return docs.select("text").mapInArrow(add, "item long, line binary")
@@ -172,10 +181,9 @@ def _sketched(texts: DataFrame) -> DataFrame:
             keys = _sets(part.column("line"))
             value, count = mix(keys << np.uint64(64 - HASH_BITS)), _per_line(keys, part.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [part.column("item"), part.column("line"), pa.array(count, pa.int64()), pa.array(sketch(value, count), pa.binary())],
-                ["item", "line", "size", "sketch"])
+                [part.column("item"), pa.array(count, pa.int64()), pa.array(sketch(value, count), pa.binary())], ["item", "size", "sketch"])
 
-    return texts.mapInArrow(add, "item long, line binary, size long, sketch binary")
+    return texts.mapInArrow(add, "item long, size long, sketch binary")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,11 +208,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     table = stored(line_table(docs), "lines")
     keys = stored(shared_keys(_key_blocks(docs, parts), parts), "shared-keys")
-    texts = _line_texts(docs).join(keys.select("item").distinct(), "item").dropDuplicates(["item"])
-    texts = stored(_sketched(texts), "near-lines")
-    groups = stored(near_groups(keys, texts.select("item", "size", "sketch"), differences, lambda p: _linked(p, texts)), "groups")
+    near = keys.select("item").distinct()
+    texts = stored(_line_texts(docs, near).join(near, "item").dropDuplicates(["item"]), "near-lines")
+    groups = stored(near_groups(keys, lambda items: _sketched(texts.join(items, "item")), differences, lambda p: _linked(p, texts)), "groups")
 
-    place = F.struct("doc_id", "line_no")
+    place = F.struct("doc_id", "line_no", "row")
     once = table.groupBy("item").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     once = once.join(groups, "item", "left").withColumn("group", F.coalesce("group", "item"))
     kept = once.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).filter("lines > 1")

@@ -23,6 +23,8 @@ from ledgerkpi.llm.tables import stored
 
 SKETCH_BITS = 2048
 BLOCK = 8192
+FILTER_BITS = 1 << 27
+BITMAP_BITS = 1 << 15  # of one of Spark's bitmaps
 BLOCKS = "part int, items binary, counts binary, keys binary"
 
 
@@ -90,6 +92,22 @@ def _several(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBat
             ["key", "item", "first", "before"])
 
 
+def item_bits(items: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits with one set for each item, of which several may share one."""
+    spot = F.pmod("item", F.lit(FILTER_BITS)) + 1
+    rows = items.groupBy(F.bitmap_bucket_number(spot).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    out = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in rows.toLocalIterator():
+        out[row["n"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def may_hold(bits: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Marks the items that may be among those of ``item_bits``; none of these is missed."""
+    at = item % FILTER_BITS
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): each linked item with the smallest of its component.
 
@@ -152,10 +170,12 @@ def _across(labelled: DataFrame, sketches: DataFrame, differences: Callable) ->
     return dealt.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_groups(keys: DataFrame, sketches: DataFrame, differences: Callable, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def near_groups(keys: DataFrame, sketches: Callable[[DataFrame], DataFrame], differences: Callable,
+                check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of items that share a key and pass ``check``: item, group.
 
-    ``keys`` comes from shared_keys, ``sketches`` has item, size and sketch; both must be stored.
+    ``keys`` comes from shared_keys and must be stored. ``sketches`` gets the items whose sketches are needed
+    and returns item, size and sketch of these or more.
     ``differences`` gives the most elements in which near copies of two sizes can differ. ``check``
     gets distinct pairs (a, b) and returns those that are near copies.
     """
@@ -169,5 +189,6 @@ def near_groups(keys: DataFrame, sketches: DataFrame, differences: Callable, che
                                         F.sum(F.xxhash64("item").cast("decimal(38,0)")).alias("items"))
             .filter("least <> most and n > 3").groupBy("n", "items").agg(F.min("key").alias("key"))
             .select("key", F.expr(f"(n + {BLOCK - 1}) div {BLOCK}").alias("blocks")))
-    found = stored(check(stored(_across(labelled.join(wide, "key"), sketches, differences), "pairs")), "links")
+    compared = labelled.join(wide, "key")
+    found = stored(check(stored(_across(compared, sketches(compared.select("item").distinct()), differences), "pairs")), "links")
     return components(links.union(found))
