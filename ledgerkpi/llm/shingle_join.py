@@ -213,9 +213,10 @@ def _sketched(texts: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """Each document's group of near copies: doc_id, text_hash, n_shingles, component_id.
+    """Each document's group of near copies: doc_id, text_hash, n_shingles, component_id, first_hash.
 
-    ``component_id`` is the smallest doc_id that links lead to, the document itself included.
+    ``component_id`` is the smallest doc_id that links lead to, the document itself included. ``first_hash`` is the
+    text_hash of a document with that id in the group.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = stored(shingle_sets(docs), "shingle-sets")
@@ -225,27 +226,38 @@ def near_copies(docs: DataFrame) -> DataFrame:
     there = F.col("doc_id").eqNullSafe(F.col("one.doc_id")) & (F.xxhash64("text") == F.col("one.text_hash"))
     texts = docs.select("doc_id", "text").join(one_each, there).select("item", "text").dropDuplicates(["item"])
     texts = stored(_sketched(texts), "near-texts")
-    groups = near_groups(keys, texts.select("item", "size", "sketch"), differences, lambda pairs: _linked(pairs, texts))
+    groups = near_groups(keys, lambda items: texts.select("item", "size", "sketch"), differences, lambda pairs: _linked(pairs, texts))
     groups = stored(groups, "groups")
 
     grouped = sets.filter("n_shingles > 0").join(groups, "item", "left").withColumn("group", F.coalesce("group", "item"))
-    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    empty = sets.filter("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.join(least, "group").select("doc_id", "text_hash", "n_shingles", "component_id").union(empty)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    least = grouped.groupBy("group").agg(least.alias("least")).select(
+        "group", F.col("least.doc_id").alias("component_id"), F.col("least.text_hash").alias("first_hash"))
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id", "first_hash"]
+    empty = sets.filter("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"),
+                                                 F.col("text_hash").alias("first_hash"))
+    return grouped.join(least, "group").select(columns).union(empty)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of shingles and its group of near copies."""
-    return near_copies(read(spark, root, "documents").select("doc_id", "text")).drop("text_hash")
+    return near_copies(read(spark, root, "documents").select("doc_id", "text")).drop("text_hash", "first_hash")
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, that with the smallest doc_id; columns stay as they are.
 
-    Rows with equal ids and texts stay or go together. Rows without an id stay, as no id names them.
+    Rows without an id come after the others, and of rows with equal id and text any one stays. Texts without words all stay.
     """
-    text_hash = free_name(docs, "text_hash")
-    gone = (near_copies(docs).filter("component_id <> doc_id")
-            .select("doc_id", F.col("text_hash").alias(text_hash)).distinct())
-    return (docs.withColumn(text_hash, F.xxhash64("text")).join(gone, ["doc_id", text_hash], "left_anti")
-            .select(*docs.columns))
+    text_hash, same_id = free_name(docs, "text_hash"), free_name(docs, "same_id")
+    rows = near_copies(docs).withColumn("first", F.col("component_id").eqNullSafe(F.col("doc_id")) & (F.col("first_hash") == F.col("text_hash")))
+    marked = stored(rows.groupBy("doc_id", "text_hash").agg(
+        F.every("first").alias("first"), (F.max("n_shingles") * (F.count(F.lit(1)) - 1)).alias("again")).filter("again > 0 or not first"), "copies")
+
+    def having(condition: str) -> DataFrame:
+        return marked.filter(condition).select(F.col("doc_id").alias(same_id), F.col("text_hash").alias(text_hash))
+
+    same = (F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.xxhash64("text") == F.col(text_hash)))
+    once = docs.join(having("true"), same, "left_anti")
+    again = docs.join(having("first"), same, "left_semi").withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash])
+    return once.union(again.select(*docs.columns))
