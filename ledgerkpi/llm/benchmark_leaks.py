@@ -9,14 +9,16 @@ WAND. An item's rarest words, up to ESSENTIAL of its weight, are its essential p
 blocks, and what a passage's words can give any item of a block at most is bounded by the block's
 largest essential postings and the largest rest. Only blocks that can reach MIN_SCORE are scored.
 
-What is found must then hold the item's question and its answer in order, word by word. An item's
-last sentence counts as its answer, unless the items have an ``answer`` column.
+What is found must then hold the item's question and after it the answer, word by word and about as close together as
+the item has them. An item's last sentence counts as its answer, unless the items have an ``answer`` column. Items of fewer
+than MIN_WORDS words have too few for a score; they are looked for as they are, word after word.
 
-Passages overlap by more than the longest item, so no item falls between two. The index holds the
-benchmark only; it doesn't grow with the training texts. Case is ignored for A-Z.
+Passages overlap by more than the longest item, so no item falls between two. Items are indexed in groups of about
+GROUP_WORDS words, which bounds what is sent to every task; a larger benchmark takes more passes over the texts. Case is
+ignored for A-Z.
 
-Odd input: null and empty texts hold nothing; items of fewer than MIN_WORDS words are left out, since
-ordinary texts hold them by chance; equal items are each reported.
+Odd input: null and empty texts hold nothing, and items without words are in no text; equal items and repeated rows are
+each reported. Texts of any length are searched whole. Tables without rows give none; other columns are not read.
 """
 
 from __future__ import annotations
@@ -24,14 +26,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerkpi.llm.tables import read
-from ledgerkpi.llm.text_arrays import HashTable, Texts, chunks, distinct, expand, hash_spans
+from ledgerkpi.llm.text_arrays import HashTable, Texts, chunks, distinct, expand, hash_spans, mix
 
 K1, B = 1.2, 0.75
 MIN_WORDS = 8
@@ -39,6 +43,8 @@ MIN_SCORE = 0.75
 ESSENTIAL = 0.6
 BLOCK = 8  # items
 QUESTION_SHARE, ANSWER_SHARE = 0.8, 0.6
+SLACK = 0.25  # words that may lie between those of an item, as a share of its length
+GROUP_WORDS = 1_000_000
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -54,6 +60,13 @@ class ItemIndex:
         """``items`` has id, question and answer of each."""
         words = [(i, self.words(q), self.words(a)) for i, q, a in items]
         self.items = [w for w in words if len(w[1]) + len(w[2]) >= MIN_WORDS]
+        self.ids = [w[0] for w in self.items]
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and hash of them all
+        for i, question, answer in words:
+            whole = np.concatenate([question, answer])
+            if 0 < len(whole) < MIN_WORDS:
+                self.short.setdefault(len(whole), {}).setdefault(int(_sequences(whole, len(whole))[0]), []).append(len(self.ids))
+                self.ids.append(i)
         self.longest = max((len(q) + len(a) for _, q, a in self.items), default=MIN_WORDS)
         terms: list[np.ndarray] = []
         counts: list[np.ndarray] = []
@@ -113,10 +126,13 @@ class ItemIndex:
     def leaks(self, texts: Texts) -> list[tuple[int, int, float, float, float]]:
         """Text, item, score and the shares of question and answer found, for each leaked item."""
         start, end = texts.words()
-        if not self.items or not len(start):
+        if not len(start):
             return []
         hashes = hash_spans(texts.data, start, end)
         bounds = np.searchsorted(start, texts.bounds)
+        exact = self._exact(hashes, bounds)
+        if not self.items:
+            return sorted(exact)
         size = np.diff(bounds)
         known, at = self.table.find(hashes)
         word = np.flatnonzero(known)
@@ -134,61 +150,96 @@ class ItemIndex:
             begin = bounds[owner] + (passage - first[owner]) * self.longest
             there = hashes[begin:min(begin + 2 * self.longest, bounds[owner + 1])].tolist()
             _, question, answer = self.items[item]
-            shares = _found(there, question), _found(there, answer)
+            shares = _found(there, question, answer)
             if shares[0] >= QUESTION_SHARE and shares[1] >= ANSWER_SHARE:
                 row = (owner, int(item), float(score), *shares)
                 best[owner, int(item)] = max(row, best.get((owner, int(item)), row))
-        return sorted(best.values())
-
-
-def _found(there: list[int], wanted: np.ndarray) -> float:
-    """Share of the wanted words that a passage holds in order; 1 if none are wanted."""
-    if not len(wanted):
-        return 1.0
-    blocks = SequenceMatcher(None, there, wanted.tolist(), autojunk=False).get_matching_blocks()
-    return sum(b.size for b in blocks) / len(wanted)
-
-
-def item_index(items: DataFrame) -> ItemIndex:
-    """The index of a benchmark table with item_id, text and perhaps answer."""
-    rows = items.filter("text is not null").collect()
-    split = [(r["text"], r["answer"] or "") if "answer" in items.columns else split_item(r["text"]) for r in rows]
-    return ItemIndex([(r["item_id"], *parts) for r, parts in zip(rows, split)])
+        return sorted([*best.values(), *exact])
+
+    def _exact(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, float, float, float]]:
+        """Texts with a short item, word after word."""
+        found = set()
+        for size, items in self.short.items():
+            key = _sequences(hashes, size)
+            for at in np.flatnonzero(np.isin(key, np.array([*items], np.uint64))).tolist():
+                text = int(np.searchsorted(bounds, at, "right")) - 1
+                if at + size <= bounds[text + 1]:
+                    found |= {(text, item, 1.0, 1.0, 1.0) for item in items[int(key[at])]}
+        return found
+
+
+def _sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` neighbouring words."""
+    count = max(len(words) - size + 1, 0)
+    out = np.full(count, size, np.uint64)
+    for i in range(size):
+        out = mix(out + words[i:i + count])
+    return out
+
+
+def _found(there: list[int], question: np.ndarray, answer: np.ndarray) -> tuple[float, float]:
+    """Shares of the words of question and answer that a passage holds in order and close together; 1 if there are none.
+
+    The longest run of equal words tells where the item would lie.
+    """
+    wanted = [*question.tolist(), *answer.tolist()]
+    run = SequenceMatcher(None, there, wanted, autojunk=False).find_longest_match()
+    slack = int(SLACK * len(wanted)) + 2
+    there = there[max(run.a - run.b - slack, 0):run.a - run.b + len(wanted) + slack]
+    blocks = SequenceMatcher(None, there, wanted, autojunk=False).get_matching_blocks()
+    of_question = sum(max(min(b.b + b.size, len(question)) - b.b, 0) for b in blocks)
+    of_answer = sum(b.size for b in blocks) - of_question
+    return of_question / len(question) if len(question) else 1.0, of_answer / len(answer) if len(answer) else 1.0
+
+
+def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes that hold the items of a benchmark table with item_id, text and perhaps answer."""
+    rows = items.filter("text is not null")
+    groups = -(-(rows.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0) // GROUP_WORDS)
+    for group in range(groups):
+        part = rows.filter(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).collect()
+        split = [(r["text"], r["answer"] or "") if "answer" in items.columns else split_item(r["text"]) for r in part]
+        yield ItemIndex([(r["item_id"], *parts) for r, parts in zip(part, split)])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and item found in it: doc_id, item_id, score, question and answer share."""
-    index = docs.sparkSession.sparkContext.broadcast(item_index(items))
-    doc_type, item_type = docs.schema["doc_id"].dataType, items.schema["item_id"].dataType
+    item_type = items.schema["item_id"].dataType
+    item_arrow = to_arrow_type(item_type)
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type.simpleString()}, "
+              "score double, question_share double, answer_share double")
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text"):
-            found = index.value.leaks(Texts.of(part.column("text"), lower=True))
-            text, item, *shares = zip(*found) if found else ((), (), (), (), ())
-            ids = part.column("doc_id").take(pa.array(text, pa.int64()))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": ids, "item_id": pa.array([index.value.items[i][0] for i in item]).cast(item_arrow),
-                **{n: pa.array(s, pa.float64()) for n, s in zip(("score", "question_share", "answer_share"), shares)}})
+    def with_index(items: ItemIndex) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(items)
 
-    from pyspark.sql.pandas.types import to_arrow_type
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in chunks(batches, "text"):
+                found = index.value.leaks(Texts.of(part.column("text"), lower=True))
+                text, item, *shares = zip(*found) if found else ((), (), (), (), ())
+                ids = part.column("doc_id").take(pa.array(text, pa.int64()))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": ids, "item_id": pa.array([index.value.ids[i] for i in item]).cast(item_arrow),
+                    **{n: pa.array(s, pa.float64()) for n, s in zip(("score", "question_share", "answer_share"), shares)}})
 
-    item_arrow = to_arrow_type(item_type)
-    return docs.select("doc_id", "text").mapInArrow(
-        add, f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, "
-             "score double, question_share double, answer_share double")
+        return docs.select("doc_id", "text").mapInArrow(add, schema)
+
+    return reduce(DataFrame.union, map(with_index, item_indexes(items)), docs.sparkSession.createDataFrame([], schema))
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns as they are."""
-    index = docs.sparkSession.sparkContext.broadcast(item_index(items))
+    def with_index(docs: DataFrame, items: ItemIndex) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(items)
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in chunks(batches, "text"):
+                keep = np.ones(part.num_rows, bool)
+                keep[[row[0] for row in index.value.leaks(Texts.of(part.column("text"), lower=True))]] = False
+                yield part.filter(pa.array(keep))
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text"):
-            keep = np.ones(part.num_rows, bool)
-            keep[[row[0] for row in index.value.leaks(Texts.of(part.column("text"), lower=True))]] = False
-            yield part.filter(pa.array(keep))
+        return docs.mapInArrow(clean, docs.schema)
 
-    return docs.mapInArrow(clean, docs.schema)
+    return reduce(with_index, item_indexes(items), docs)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
