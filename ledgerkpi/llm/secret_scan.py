@@ -1,15 +1,20 @@
 """Finding secrets: known patterns, and strings that look random rather than named.
 
-Patterns find assigned passwords and tokens, access keys and long hexadecimal strings. Further
-strings of BARE_LENGTH or more token characters are judged by two character Markov models, one of
-random strings and one of ordinary identifiers: where the log-likelihood ratio per character
-exceeds MARGIN, the string is reported as ``random``. Both models are learned from labelled samples.
+Patterns find assigned passwords and tokens, access keys and long hexadecimal strings. Other strings of token characters
+are judged by two character Markov models, one of random strings and one of ordinary identifiers. A string is
+reported as ``random`` where the log-likelihood ratio exceeds MARGIN for each character and LEAST_RATIO in total, so a
+short string must look more random than a long one. Strings of SHORT_LENGTH characters or more are judged; those
+under LONG_LENGTH only if they hold a digit, as letters alone are a word at that length.
+
+Both models are learned from labelled samples. Secrets are what the patterns find. Ordinary are the common words of the
+texts, and the long strings that consist of them. What is to be judged never counts as ordinary by itself, so
+many random strings in the texts don't make each other look ordinary.
 
 Everything runs as DataFrame functions. The models are one constant array of 128 * 128 numbers.
 Positions count code points and ends are exclusive.
 
-Odd input: null and empty texts have no spans; without samples of a class its model takes every
-character as equally likely.
+Odd input: null and empty texts have no spans, very long ones are searched whole; repeated rows have equal results. Without
+samples of a class its model takes every character as equally likely. Tables without rows give none.
 """
 
 from __future__ import annotations
@@ -26,9 +31,10 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 VALUE_LENGTH = 8
 
-BARE_LENGTH = 20
-BARE = r"[A-Za-z0-9+/_=-]{20,}"
-MARGIN = 0.2
+SHORT_LENGTH, LONG_LENGTH = 12, 20
+BARE = rf"[A-Za-z0-9+/_=-]{{{LONG_LENGTH},}}|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{SHORT_LENGTH},}}"
+MARGIN, LEAST_RATIO = 0.2, 6.0
+COMMON = 5  # occurrences that make a run of letters a common word
 SMOOTHING = 0.5
 CODES = 128
 
@@ -96,10 +102,25 @@ def markov_ratio(samples: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
 
-def randomness(value: Column, ratio: Column) -> Column:
-    """Log-likelihood ratio per character: above 0, a string is likelier random than ordinary."""
+def looks_random(value: Column, ratio: Column) -> Column:
+    """Whether a string is likelier random than ordinary, by MARGIN a character and LEAST_RATIO in all."""
     total = F.aggregate(_steps(value), F.lit(0.0), lambda so_far, pair: so_far + F.element_at(ratio, pair + 1))
-    return total / F.greatest(F.length(value) - 1, F.lit(1))
+    return total > F.greatest(MARGIN * (F.length(value) - 1), F.lit(LEAST_RATIO))
+
+
+def _letter_runs(text: Column) -> Column:
+    """Runs of letters in lower case; a capital after a small letter begins a new one."""
+    return F.split(F.lower(F.regexp_replace(text, "(?<=[a-z])(?=[A-Z])", " ")), "[^a-z]+")
+
+
+def ordinary_strings(texts: DataFrame, strings: DataFrame) -> DataFrame:
+    """Common words of ``texts`` (text), and the ``strings`` (value) whose runs of three letters or more are all common."""
+    words = texts.select(F.explode(_letter_runs(F.col("text"))).alias("word")).filter(F.length("word") > 2)
+    common = stored(words.groupBy("word").count().filter(F.col("count") >= COMMON).select("word"), "common-words")
+    runs = (strings.select("value").distinct()
+            .select("value", F.explode(F.filter(_letter_runs(F.col("value")), lambda r: F.length(r) > 2)).alias("word")))
+    known = runs.join(common.withColumn("known", F.lit(True)), "word", "left").groupBy("value").agg(F.every(F.col("known").isNotNull()).alias("all"))
+    return common.select(F.col("word").alias("value")).union(known.filter("all").select("value"))
 
 
 def scan(docs: DataFrame, ratio: Column | None = None, into: str = "secrets", text: str = "text") -> DataFrame:
@@ -110,7 +131,7 @@ def scan(docs: DataFrame, ratio: Column | None = None, into: str = "secrets", te
     if ratio is None:
         return rows.withColumn(into, F.array_sort(known)).drop(known)
     rows = rows.withColumn(bare, bare_spans(whole, F.col(known)))
-    random = F.filter(bare, lambda s: randomness(s["match"], ratio) > MARGIN)
+    random = F.filter(bare, lambda s: looks_random(s["match"], ratio))
     return rows.withColumn(into, F.array_sort(F.concat(known, random))).drop(known, bare)
 
 
@@ -120,18 +141,18 @@ def listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """The secrets of every document. What the patterns find and what they don't are the labelled samples."""
-    text = F.coalesce("text", F.lit(""))
-    rows = (read(spark, root, "documents").select("doc_id", text.alias("text"))
-            .withColumn("known", pattern_spans(F.col("text")))
+    """The secrets of every document."""
+    docs = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = (docs.withColumn("known", pattern_spans(F.col("text")))
             .select("doc_id", "known", bare_spans(F.col("text"), F.col("known")).alias("bare")))
     rows = stored(rows, "secret-spans")
     value = F.col("s.match")
     secret = F.when(F.col("s.kind") == "assign", F.regexp_extract(value, ASSIGN, 2)).otherwise(value)
+    strings = rows.select(F.explode("bare").alias("s")).select(value.alias("value"))
     samples = (rows.select(F.explode("known").alias("s")).select(secret.alias("value"), F.lit(True).alias("secret"))
-               .union(rows.select(F.explode("bare").alias("s")).select(value, F.lit(False))))
+               .union(ordinary_strings(docs, strings).select("value", F.lit(False))))
     model = markov_ratio(samples)
-    random = F.filter("bare", lambda s: randomness(s["match"], model) > MARGIN)
+    random = F.filter("bare", lambda s: looks_random(s["match"], model))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

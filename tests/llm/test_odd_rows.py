@@ -74,7 +74,20 @@ def test_stages_keep_rows_and_columns_as_they_are(spark, roots, name, stage):
 def test_copies_go_and_other_texts_of_their_id_stay(spark, roots):
     docs = spark.read.parquet(f"{roots[0]}/documents.parquet")
     kept = [r.doc_id for r in shingle_join.keep_one_each(docs).collect()]
-    assert sorted(map(str, kept)) == sorted(map(str, [1, 1, 1, None, None, 3, 4, 5, 6, 7, 8, 9]))
+    assert sorted(map(str, kept)) == sorted(map(str, [1, 1, None, 3, 4, 5, 6, 7, 8, 9]))
+
+
+def test_one_of_four_equal_rows_stays(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    for ids, kept in (([None, None, 3, 3], [3]), ([None, None], [None])):
+        docs = spark.createDataFrame([(i, text) for i in ids] + [(9, None), (9, None)], "doc_id long, text string")
+        assert [r.doc_id for r in shingle_join.keep_one_each(docs).orderBy("doc_id").collect()] == kept + [9, 9]
+
+
+def test_lines_of_repeated_rows_are_reported(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother line")] * 3 + [(2, "one line")], "doc_id long, text string")
+    got = sorted(tuple(r) for r in fuzzy_lines.repeated_lines(docs).collect())
+    assert got == [(1, 0, 1, 0)] * 2 + [(1, 1, 1, 1)] * 2 + [(2, 0, 1, 0)]
 
 
 def test_a_repeated_id_does_not_take_its_other_text_along(spark):

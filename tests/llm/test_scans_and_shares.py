@@ -72,11 +72,28 @@ def test_every_planted_item_is_found_and_nothing_else(spark):
     docs += [(2000, None), (2001, "")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(frame, bench).collect()} == {(1000 + i, i) for i in range(40)}
-    assert benchmark_leaks.drop_leaked(frame, bench).count() == 202
+    short = {(i, 92) for i, text in docs if " w1 w2 " in f" {(text or '').lower()} "}
+    planted = {(1000 + i, i) for i in range(40)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(frame, bench).collect()} == planted | short
+    assert benchmark_leaks.drop_leaked(frame, bench).count() == len(docs) - len({i for i, _ in planted | short})
     assert benchmark_leaks.drop_leaked(frame, bench.limit(0)).count() == len(docs)
 
 
+@pytest.mark.parametrize("group_words", [benchmark_leaks.GROUP_WORDS, 30])
+def test_items_lie_together_and_in_order(spark, monkeypatch, group_words):
+    monkeypatch.setattr(benchmark_leaks, "GROUP_WORDS", group_words)
+    rng = random.Random(14)
+    question, answer = "which of the rivers in the north is the longest one?", "It is the old grey Lorn."
+    item, seven = f"{question} {answer}", "seven words are few but still enough"
+    filler = lambda n: [f"f{rng.randrange(300)}" for _ in range(n)]
+    scattered = [w for word in item.split() for w in (*filler(8), word)]
+    docs = [(1, f"so {item} so"), (2, " ".join(scattered)), (3, f"{answer} {' '.join(filler(30))} {question}"), (4, f"Yes, {seven.upper()} now"),
+            (5, "seven words are few but not enough"), (6, f"so {item.replace('longest', 'very longest')}"), (7, "seven words are few but"), (8, "still enough")]
+    items = [(1, item), (2, seven), (3, " ".join(filler(400)))]
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (6, 1), (4, 2)}
+
+
 def test_shortages_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     got = mixture.budgets(tokens, {}, 400, 1)
@@ -111,3 +128,21 @@ def test_shards_are_even_gapless_and_stable(spark):
     odd = spark.createDataFrame([(None, "a"), (None, "a"), (1, None)], "doc_id long, text string")
     assert sorted(r.shard for r in shard_ring.assign_shards(odd, 3).collect()) == [0, 1, 2]
     assert shard_ring.assign_shards(odd.limit(0), 3).count() == 0
+
+
+def test_many_unknown_random_strings_are_found(spark, tmp_path):
+    """As many random strings as ordinary names; all are made up, like the passwords that the patterns find."""
+    rng = random.Random(15)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = "customer order payment region report daily value target index status update amount number history".split()
+    secret = lambda n: "".join(rng.choice(letters) for _ in range(n))
+    docs = []
+    for i in range(400):
+        name = "_".join(rng.choice(words) for _ in range(5))
+        docs.append((i, f"The {' '.join(rng.sample(words, 6))} use {name} and {secret(19 if i % 2 else 30)} with password: {secret(24)}"))
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    text = dict(docs)
+    found = [text[r.doc_id][int(s.split(":")[1]):int(s.split(":")[2])] for r in secret_scan.document_secrets(spark, str(tmp_path)).collect()
+             for s in r.spans.split(",") if s.startswith("random")]
+    assert not [f for f in found if "_" in f]
+    assert len([f for f in found if len(f) == 30]) >= 190 and len([f for f in found if len(f) == 19]) >= 180
