@@ -15,7 +15,7 @@ without rows give none, and columns other than doc_id and text are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,11 +108,16 @@ def band_keys(value: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def line_bands(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The band keys of all lines, worked out for a few lines at a time."""
+def in_blocks(start: np.ndarray, end: np.ndarray, work: Callable[[int, int], np.ndarray]) -> np.ndarray:
+    """What ``work`` gives for all lines, a few of them (from a to b) at a time."""
     block = np.cumsum(end - start) // BLOCK_PIECES
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(start)]
-    return np.concatenate([band_keys(*pieces(data, start[a:b], end[a:b]), b - a) for a, b in zip(cuts, cuts[1:])])
+    return np.concatenate([work(a, b) for a, b in zip(cuts, cuts[1:])])
+
+
+def line_bands(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The band keys of all lines."""
+    return in_blocks(start, end, lambda a, b: band_keys(*pieces(data, start[a:b], end[a:b]), b - a))
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def _key_blocks(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def _line_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """item and text of the lines whose item is among ``items``, and of a few others."""
+    """item, text and number of different pieces of the lines whose item is among ``items``, and of a few others."""
     wanted = docs.sparkSession.sparkContext.broadcast(item_bits(items))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +161,16 @@ def _line_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
             texts, item, start, end = _distinct_lines(part)
             kept = may_hold(wanted.value, item)
             item, start, end, data = item[kept], start[kept], end[kept], texts.data.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(item), pa.array([data[a:b] for a, b in zip(start, end)], pa.binary())], ["item", "line"])
+            size = in_blocks(start, end, lambda a, b: _per_line(distinct(_numbered(*pieces(texts.data, start[a:b], end[a:b]))), b - a))
+            line = pa.array([data[a:b] for a, b in zip(start, end)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(item), line, pa.array(size, pa.int64())], ["item", "line", "size"])
+
+    return docs.select("text").mapInArrow(add, "item long, line binary, size long")
+
 
-    return docs.select("text").mapInArrow(add, "item long, line binary")
+def _numbered(value: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Each piece as one number: its line's, then HASH_BITS of its hash."""
+    return (owner.astype(np.uint64) << np.uint64(HASH_BITS)) | (value >> np.uint64(64 - HASH_BITS))
 
 
 def _sets(column: pa.Array) -> np.ndarray:
@@ -167,8 +179,7 @@ def _sets(column: pa.Array) -> np.ndarray:
     data = np.frombuffer(b"".join(rows) + bytes(8), np.uint8)
     size = np.array([len(r) for r in rows], np.int64)
     ends = np.cumsum(size)
-    value, owner = pieces(data, ends - size, ends)
-    return distinct((owner.astype(np.uint64) << np.uint64(HASH_BITS)) | (value >> np.uint64(64 - HASH_BITS)))
+    return distinct(_numbered(*pieces(data, ends - size, ends)))
 
 
 def _per_line(keys: np.ndarray, lines: int) -> np.ndarray:
@@ -195,9 +206,12 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             union = _per_line(both, part.num_rows) - same
             yield part.select(["a", "b"]).filter(pa.array(100 * same >= SIMILAR * union))
 
+    # Most pairs differ too much in size already; only the others get the text of both lines.
+    sizes = texts.select(F.col("item").alias("a"), F.col("size").alias("size_a"))
+    other = texts.select(F.col("item").alias("b"), F.col("line").alias("line_b"), F.col("size").alias("size_b"))
+    close = pairs.join(sizes, "a").join(other, "b").filter(100 * F.least("size_a", "size_b") >= SIMILAR * F.greatest("size_a", "size_b"))
     one = texts.select(F.col("item").alias("a"), F.col("line").alias("line_a"))
-    other = texts.select(F.col("item").alias("b"), F.col("line").alias("line_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "line_a", "line_b").mapInArrow(check, "a long, b long")
+    return close.select("a", "b", "line_b").join(one, "a").select("a", "b", "line_a", "line_b").mapInArrow(check, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -210,7 +224,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keys = stored(shared_keys(_key_blocks(docs, parts), parts), "shared-keys")
     near = keys.select("item").distinct()
     texts = stored(_line_texts(docs, near).join(near, "item").dropDuplicates(["item"]), "near-lines")
-    groups = stored(near_groups(keys, lambda items: _sketched(texts.join(items, "item")), differences, lambda p: _linked(p, texts)), "groups")
+    groups = stored(near_groups(keys, lambda items: _sketched(texts.select("item", "line").join(items, "item")), differences, lambda p: _linked(p, texts)), "groups")
 
     place = F.struct("doc_id", "line_no", "row")
     once = table.groupBy("item").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
