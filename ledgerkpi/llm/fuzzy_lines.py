@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkpi.llm.near_groups import BLOCKS, item_bits, may_hold, near_groups, pack, shared_keys, sketch
-from ledgerkpi.llm.tables import read, stored
+from ledgerkpi.llm.tables import read, stored, stored_by
 from ledgerkpi.llm.text_arrays import IS_SPACE, Texts, chunks, distinct, expand, hash_spans, mix
 
 SHINGLE = 5  # bytes, 8 at most; short enough that one changed letter or word leaves most of a short line's pieces
@@ -223,7 +223,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     table = stored(line_table(docs), "lines")
     keys = stored(shared_keys(_key_blocks(docs, parts), parts), "shared-keys")
     near = keys.select("item").distinct()
-    texts = stored(_line_texts(docs, near).join(near, "item").dropDuplicates(["item"]), "near-lines")
+    texts = stored_by(_line_texts(docs, near).join(near, "item").dropDuplicates(["item"]), "item", "near-lines")
     groups = stored(near_groups(keys, lambda items: _sketched(texts.select("item", "line").join(items, "item")), differences, lambda p: _linked(p, texts)), "groups")
 
     place = F.struct("doc_id", "line_no", "row")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerkpi.sources.keyed_tables import write_keyed
 from ledgerkpi.sources.workspace import scratch_dir
 
 
@@ -22,6 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, in buckets of ``key``: joins on it shuffle only what the table is joined with.
+
+    ``df`` should come from an aggregate by ``key``, whose partitions are the buckets.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_keyed(df, scratch_dir(df.sparkSession, name), key, buckets, spread=False)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
