@@ -251,13 +251,13 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     """
     text_hash, same_id = free_name(docs, "text_hash"), free_name(docs, "same_id")
     rows = near_copies(docs).withColumn("first", F.col("component_id").eqNullSafe(F.col("doc_id")) & (F.col("first_hash") == F.col("text_hash")))
-    marked = stored(rows.groupBy("doc_id", "text_hash").agg(
-        F.every("first").alias("first"), (F.max("n_shingles") * (F.count(F.lit(1)) - 1)).alias("again")).filter("again > 0 or not first"), "copies")
-
-    def having(condition: str) -> DataFrame:
-        return marked.filter(condition).select(F.col("doc_id").alias(same_id), F.col("text_hash").alias(text_hash))
-
-    same = (F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.xxhash64("text") == F.col(text_hash)))
-    once = docs.join(having("true"), same, "left_anti")
-    again = docs.join(having("first"), same, "left_semi").withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash])
+    rows = rows.groupBy("doc_id", "text_hash").agg(F.every("first").alias("first"), (F.max("n_shingles") * (F.count(F.lit(1)) - 1)).alias("again"))
+    marked = stored(rows.filter("again > 0 or not first")
+                    .select(F.col("doc_id").alias(same_id), F.col("text_hash").alias(text_hash), "first"), "copies")
+    repeated = stored(marked.filter("first").drop("first"), "repeated-rows")
+    same = F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.xxhash64("text") == F.col(text_hash))
+    once = docs.join(marked.drop("first"), same, "left_anti")
+    if repeated.isEmpty():
+        return once
+    again = docs.join(repeated, same, "left_semi").withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash])
     return once.union(again.select(*docs.columns))
