@@ -109,16 +109,22 @@ class Templates:
         shift = place[known][owner] - self.place[posting]
         found = []
         order = np.lexsort((shift, self.template[posting]))
-        last = None
+        last, done, matched = (-1, 0), 0, False  # the alignment before: template and place; where its last match ended
         for template, s in zip(self.template[posting][order].tolist(), shift[order].tolist()):
-            if last and last[0] == template and s - last[1] <= BAND // 2:
-                continue  # the band of the alignment before holds this one
-            last = (template, s)
             wanted = self.words[template]
-            near = max(s - BAND, 0)
+            if last[0] != template:
+                done, matched = 0, False
+            elif s - last[1] <= BAND // 2 and not (matched and s >= done - len(wanted) // 2):
+                continue  # the band of the alignment before holds this one
+            near = max(s - BAND, done)  # a notice may follow itself
+            if near >= len(words):
+                continue
             same, a, b = align(wanted, words[near:s + len(wanted) + BAND + 1], s - near)
-            if same >= MIN_COVERAGE * len(wanted):
+            matched = same >= MIN_COVERAGE * len(wanted)
+            if matched:
                 found.append((a + near, b + near, template, same))
+                done = b + near
+            last = (template, s)
         chosen: list[tuple[int, int, int, int]] = []
         for match in sorted(found, key=lambda m: (-m[3], len(self.words[m[2]]), m[1] - m[0], m)):
             if all(match[1] <= c[0] or match[0] >= c[1] for c in chosen):

@@ -63,6 +63,14 @@ def test_related_licenses_keep_their_own_names(spark):
     assert {"ISC", "Unlicense", "EPL-2.0", "Zlib"} <= {name for _, name in got}
 
 
+def test_repeated_notices_are_each_found(spark):
+    notice = "Released under the MIT License."
+    docs = spark.createDataFrame([(n, f"Before. {' '.join([notice] * n)}{' After.' * (n % 2)}") for n in range(4)], "doc_id int, text string")
+    got = sorted((r.doc_id, r.start, r.end) for r in license_scan.find_licenses(docs).collect())
+    step = len(notice) + 1
+    assert got == [(n, 8 + i * step, 8 + i * step + len(notice) - 1) for n in range(4) for i in range(n)]
+
+
 def test_every_planted_item_is_found_and_nothing_else(spark):
     rng = random.Random(10)
     text = lambda n: " ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(n))
