@@ -173,3 +173,12 @@ def test_parsing_rules(spark, tmp_path):
     ledger = {r.order_id: r for r in q.conform_orders(spark, root).collect()}
     assert ledger["P1"].status == "Completed" and ledger["P2"].status == " pending " \
         and ledger["P3"].status is None
+
+
+def test_backlog_has_one_row_for_a_missing_key(spark):
+    from ledgerkpi.operators.investigation import review_backlog
+
+    issues = spark.createDataFrame([(None, d(2026, 2, 1)), ("O1", d(2026, 2, 2))], "issue_key string, issue_date date")
+    reviews = spark.createDataFrame([(1, None, "escalated"), (2, "O1", "approved")], "review_id long, issue_key string, decision string")
+    got = [tuple(r) for r in review_backlog(issues, reviews, d(2026, 2, 3)).collect()]
+    assert got == [(None, d(2026, 2, 1), 2, 1, "escalated")]
