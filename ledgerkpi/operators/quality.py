@@ -8,7 +8,7 @@ matches, so it is reported).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkpi.functions.numeric import net_value
@@ -81,6 +81,14 @@ def negative_order_value(orders: DataFrame) -> DataFrame:
     return _issue(orders.where(neg), "negative_order_value", "order_id")
 
 
+def _value_reasons() -> list[Column]:
+    """The reasons that an order's own values give, in alphabetical order; null where a rule is kept."""
+    status_bad = F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES)
+    negative = (F.coalesce(F.col("order_amount") < 0, F.lit(False))
+                | F.coalesce(F.col("discount_amount") < 0, F.lit(False)))
+    return [F.when(status_bad, F.lit("invalid_order_status")), F.when(negative, F.lit("negative_order_value"))]
+
+
 def with_reasons(orders: DataFrame, payments: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """Adds ``reasons`` to each current order: the order rules it breaks, in alphabetical order.
 
@@ -93,29 +101,44 @@ def with_reasons(orders: DataFrame, payments: DataFrame, customer_rows: DataFram
     paid = payments.select("order_id").distinct().withColumn("_has_payment", F.lit(True))
     flagged = orders.join(unknown, "customer_id", "left").join(paid, "order_id", "left")
     no_customer = F.col("customer_id").isNull() | F.col("_unknown").isNotNull()
-    status_bad = F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES)
-    negative = (F.coalesce(F.col("order_amount") < 0, F.lit(False))
-                | F.coalesce(F.col("discount_amount") < 0, F.lit(False)))
     reasons = F.array_compact(F.array(
-        F.when(status_bad, F.lit("invalid_order_status")),
-        F.when(negative, F.lit("negative_order_value")),
-        F.when(no_customer, F.lit("order_without_customer")),
+        *_value_reasons(), F.when(no_customer, F.lit("order_without_customer")),
         F.when(F.col("_has_payment").isNull(), F.lit("order_without_payment"))))
     return flagged.withColumn("reasons", reasons).drop("_unknown", "_has_payment")
 
 
-def quality_issues(order_rows: DataFrame, orders: DataFrame, payments: DataFrame,
-                   customer_rows: DataFrame) -> DataFrame:
-    """The six staging rules stacked, duplicates kept.
+def quality_issues(order_rows: DataFrame, payments: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """The six staging rules stacked, duplicates kept; every table is read once.
 
-    ``order_rows`` are all staged order rows (for duplicates within a batch);
-    ``orders`` and ``payments`` are the current staged records. Each order is
-    judged once by all order rules.
+    ``order_rows`` are all staged order rows, ``payments`` the current staged
+    payments. Order rows are reduced per batch and then per order, which gives
+    the batches that repeat an order together with its current version. Each
+    payment says that its order is paid and, if its own status is invalid, that
+    too; one full join brings these to the orders.
     """
-    broken = with_reasons(orders, payments, customer_rows)
-    return (duplicate_order(order_rows).drop("batch_id")
-            .unionByName(broken.select(F.explode("reasons").alias("issue_type"), F.col("order_id").alias("issue_key")))
-            .unionByName(invalid_payment_status(payments)))
+    current = F.struct("line_no", "customer_id", F.array_compact(F.array(*_value_reasons())).alias("reasons"))
+    per_batch = order_rows.groupBy("order_id", "batch_id").agg(F.count(F.lit(1)).alias("_rows"), F.max(current).alias("_last"))
+    orders = per_batch.groupBy("order_id").agg(
+        F.count_if(F.col("_rows") > 1).cast("int").alias("_repeats"), F.max(F.struct("batch_id", "_last"))["_last"].alias("_last")
+    ).select("order_id", "_repeats", F.col("_last.customer_id").alias("customer_id"), F.col("_last.reasons").alias("_reasons"))
+    known = customer_rows.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    orders = orders.join(known, "customer_id", "left").withColumn("_order", F.lit(True))
+
+    invalid = F.col("payment_status").isNotNull() & ~F.col("payment_status").isin(*PAYMENT_STATUSES)
+    marks = payments.select("order_id", F.explode(F.array_distinct(F.array(
+        F.lit(None).cast("string"), F.when(invalid, F.col("payment_id"))))).alias("_payment"))
+    marks = marks.distinct().withColumn("_mark", F.lit(True))
+
+    def issue(issue_type: str, key: str) -> Column:
+        return F.struct(F.lit(issue_type).alias("issue_type"), F.col(key).alias("issue_key"))
+
+    of_order = F.concat(
+        F.array_repeat(F.lit("duplicate_order"), F.col("_repeats")), F.col("_reasons"), F.array_compact(F.array(
+            F.when(F.col("_known").isNull(), F.lit("order_without_customer")),
+            F.when(F.col("_mark").isNull(), F.lit("order_without_payment")))))
+    found = F.when(F.col("_payment").isNotNull(), F.array(issue("invalid_payment_status", "_payment"))).when(
+        F.col("_order"), F.transform(of_order, lambda kind: F.struct(kind.alias("issue_type"), F.col("order_id").alias("issue_key"))))
+    return orders.join(marks, "order_id", "full").select(F.inline(found))
 
 
 def missing_dates(orders: DataFrame, date_col: str = "order_date") -> DataFrame:

@@ -139,7 +139,7 @@ def negative_order_value(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_issues(spark: SparkSession, root: str) -> DataFrame:
     v = _staging(spark, root)
-    return quality.quality_issues(v.order_rows, v.orders, v.payments, v.feeds.customers)
+    return quality.quality_issues(v.order_rows, v.payments, v.feeds.customers)
 
 
 def missing_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -386,9 +386,7 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 def kpi_scorecard(spark: SparkSession, root: str, start: date = reporting.DEFAULT_START,
                   end: date = reporting.DEFAULT_END) -> DataFrame:
     s = _staging(spark, root)
-    lv = _ledger(spark, root)
-    issues = quality.quality_issues_dated(lv.orders, lv.payments)
-    return reporting.kpi_scorecard(s.orders, s.payments, s.targets, issues, start, end)
+    return reporting.kpi_scorecard(s.orders, s.payments, s.targets, start, end)
 
 
 def issue_counts(spark: SparkSession, root: str, start: date = reporting.DEFAULT_START,

@@ -53,8 +53,7 @@ def staging_refresh(spark: SparkSession, feeds: Feeds, out_root: str) -> DataFra
     targets = kpis.current_targets(rows["stage_targets"])
 
     write_tables({
-        "quality_issues": quality.quality_issues(rows["stage_orders"], orders, payments,
-                                                 rows["stage_customers"]),
+        "quality_issues": quality.quality_issues(rows["stage_orders"], payments, rows["stage_customers"]),
         "missing_dates": quality.missing_dates(orders),
         "daily_kpis": kpis.daily_kpis(orders, payments),
         "regional_revenue": breakdowns.regional_revenue(orders, customers),

@@ -58,9 +58,9 @@ def test_merging_a_delivery_shuffles_only_the_delivery(spark, tmp_path):
     assert got == {**{f"k{i}": 1 for i in range(50)}, "k3": 3, "new": 4}
 
 
-def test_findings_read_each_large_feed_once(spark):
+def test_each_large_feed_is_read_once(spark):
     root = f"{data_dir()}/sf0.001"
-    for name in ("findings", "findings_summary", "review_queue"):
+    for name in ("findings", "findings_summary", "review_queue", "kpi_scorecard", "quality_issues"):
         text = plan(getattr(q, name)(spark, root))
         for feed in ("order_feed", "payment_feed"):
             assert len(re.findall(f"FileScan.*{feed}", text)) == 1, (name, feed)
