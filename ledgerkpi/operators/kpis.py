@@ -119,7 +119,7 @@ def kpi_target_comparison(kpis: DataFrame, targets: DataFrame) -> DataFrame:
         F.when(below, "below_target").otherwise("on_target").alias("revenue_status"))
 
 
-def _baseline_parts(kpis: DataFrame, rows: int) -> DataFrame:
+def baseline_parts(kpis: DataFrame, rows: int) -> DataFrame:
     """Windowed sum and count of non-null revenue over the ``rows`` preceding KPI rows.
 
     KPIs have one row per day, so the unpartitioned window runs over a
@@ -141,7 +141,7 @@ def trailing_baseline(kpis: DataFrame, rows: int = 7) -> DataFrame:
     Rows, not calendar days: the window spans gaps and one earlier row is
     enough. Null when there is no earlier non-null revenue.
     """
-    parts = _baseline_parts(kpis, rows)
+    parts = baseline_parts(kpis, rows)
     return parts.select(*KPI_COLUMNS, _baseline_avg())
 
 
@@ -154,7 +154,7 @@ def anomalies(kpis: DataFrame, drop: str = "0.80", spike: str = "1.50", rows: in
     Comparisons cross-multiply the exact decimal sum and count, so a day at
     exactly the threshold is ``normal``.
     """
-    parts = _baseline_parts(kpis, rows)
+    parts = baseline_parts(kpis, rows)
     lhs = F.col("net_revenue") * F.col("_base_n")
     drop_c, spike_c = F.lit(drop).cast("decimal(10,4)"), F.lit(spike).cast("decimal(10,4)")
     kind = (F.when(F.col("_base_n") == 0, "insufficient_history")

@@ -102,6 +102,11 @@ def _type_failures(spec: FeedSpec) -> list[Column]:
     return fails
 
 
+def value_failures(spec: FeedSpec) -> Column:
+    """Everything a row's own values break, as an array of struct(rule, column_name)."""
+    return F.array_compact(F.array(*_null_failures(spec), *_check_failures(spec), *_type_failures(spec)))
+
+
 def feed_null_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rows with a null or blank value in a required column (all delivered columns)."""
     return _explode_failures(df, spec, _null_failures(spec))

@@ -61,7 +61,7 @@ def merge_into(stored: Feeds, delivery: Feeds, target: str) -> Feeds:
                    for (spec, old), new in zip(stored.by_spec(), delivery.frames())))
 
 
-def _export(ledger: Feeds, path: str) -> int:
+def export_ledger(ledger: Feeds, path: str) -> int:
     """Write the ledger's dated issues and daily KPIs as CSV; returns the number of issues."""
     view = LedgerView(ledger)
     issues = export_csv(quality.quality_issues_dated(view.orders, view.payments), f"{path}/quality_issues",
@@ -115,7 +115,7 @@ def load_delivery(spark: SparkSession, folder: str, batch_id: int, ledger_root:
         if violations:
             raise DeliveryRefused(refusal(violations))
         after = merge_into(before, delivery, target)
-        issues = _export(after, f"{export_root.rstrip('/')}/run-{run_id}")
+        issues = export_ledger(after, f"{export_root.rstrip('/')}/run-{run_id}")
         end_run(spark, runs_path, run_id, started, "success", after.orders.count(), after.payments.count(), issues)
     except Exception as error:  # whatever stopped the load belongs in its log
         end_run(spark, runs_path, run_id, started, "failed", error=str(error))

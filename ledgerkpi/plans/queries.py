@@ -19,7 +19,7 @@ from ledgerkpi.operators import customer_history as histories_of_customers
 from ledgerkpi.operators import issue_history as histories
 from ledgerkpi.operators import ledger as ledger_ops
 from ledgerkpi.operators import versions
-from ledgerkpi.plans import runners
+from ledgerkpi.plans import runners, salvage
 from ledgerkpi.plans.views import LedgerView, StagingView
 from ledgerkpi.sources.feeds import (
     CUSTOMERS,
@@ -70,6 +70,12 @@ def ledger_replay(spark: SparkSession, root: str) -> DataFrame:
     return runners.run_ledger_replay(spark, root, scratch_dir(spark, "ledger_replay"))
 
 
+def salvage_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all good rows of the history into an empty ledger; the rows set aside, with reasons."""
+    work = scratch_dir(spark, "salvage_load")
+    return salvage.salvage_load(spark, Feeds.read(spark, root), f"{work}/ledger", f"{work}/exports", f"{work}/runs")
+
+
 def investigation_report(spark: SparkSession, root: str) -> DataFrame:
     """The read-only findings report, also written as JSON."""
     return runners.run_investigation(spark, root, scratch_dir(spark, "investigation"))

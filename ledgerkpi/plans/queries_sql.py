@@ -250,6 +250,8 @@ TYPE_VIOLATIONS_SQL = "\nUNION ALL\n".join(_TYPE_PARTS)
 REFERENCE_VIOLATIONS_SQL = "\nUNION ALL\n".join(_FK_PARTS)
 _ALL_VIOLATIONS = "\nUNION ALL\n".join(_NULL_PARTS + _FK_PARTS + _CHECK_PARTS + _TYPE_PARTS)
 
+_VALUE_VIOLATIONS = "\nUNION ALL\n".join(_NULL_PARTS + _CHECK_PARTS + _TYPE_PARTS)
+
 KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, 'unique_key' AS rule, '{key}' AS column_name, {key} AS row_key, "
     f"CAST(NULL AS BIGINT) AS batch_id, CAST(NULL AS BIGINT) AS line_no FROM {feed} GROUP BY {key} "
@@ -571,3 +573,23 @@ SELECT customer_id, count(*) FILTER (WHERE x > 0) AS open_orders,
        coalesce(sum(x) FILTER (WHERE x > 0 AND order_date IS NULL), 0) AS due_undated,
        coalesce(sum(-x) FILTER (WHERE x < 0), 0) AS credit
 FROM b WHERE x <> 0 GROUP BY customer_id"""
+
+# Rows a value rule reports, then orders whose customer has no good row, then payments whose order has none.
+SALVAGE_LOAD_SQL = f"""WITH
+v AS ({_VALUE_VIOLATIONS}),
+own AS (SELECT DISTINCT table_name, batch_id, line_no, rule || ':' || column_name AS reason FROM v),
+good_customers AS (SELECT customer_id FROM customer_feed ANTI JOIN
+    (SELECT * FROM own WHERE table_name = 'customers') USING (batch_id, line_no)),
+orphans AS (SELECT DISTINCT 'orders' AS table_name, batch_id, line_no, 'foreign_key:customer_id' AS reason FROM order_feed
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM good_customers)),
+bad_orders AS (SELECT * FROM own WHERE table_name = 'orders' UNION ALL SELECT * FROM orphans),
+good_orders AS (SELECT order_id FROM order_feed ANTI JOIN bad_orders USING (batch_id, line_no)),
+unmatched AS (SELECT DISTINCT 'payments' AS table_name, batch_id, line_no, 'foreign_key:order_id' AS reason FROM payment_feed
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM good_orders)),
+reasons AS (SELECT * FROM own UNION ALL SELECT * FROM orphans UNION ALL SELECT * FROM unmatched),
+keys AS (SELECT DISTINCT 'customers' AS table_name, customer_id AS row_key, batch_id, line_no FROM customer_feed
+    UNION ALL SELECT DISTINCT 'orders', order_id, batch_id, line_no FROM order_feed
+    UNION ALL SELECT DISTINCT 'payments', payment_id, batch_id, line_no FROM payment_feed
+    UNION ALL SELECT DISTINCT 'targets', metric_date, batch_id, line_no FROM kpi_targets)
+SELECT table_name, row_key, batch_id, line_no, list_sort(list(reason)) AS reasons
+FROM reasons JOIN keys USING (table_name, batch_id, line_no) GROUP BY ALL"""
