@@ -6,8 +6,9 @@ language in which its characters have the lowest mean cross-entropy. If even tha
 nearly all calibration texts of the language have, the row is marked ``rejected``: the language is
 likely one that was never learned.
 
-Texts count in lower case, with each run of anything but letters as one blank. Executors count the
-n-grams; only counts reach the driver, at most MAX_GRAMS for a language (its most frequent ones).
+Texts count in lower case, with each run of anything but letters as one blank. Executors count all n-grams,
+and every statistic rests on all of them. The models themselves hold at most MAX_GRAMS n-grams of full length for a
+language, its most frequent ones, as every executor keeps them in memory; rarer ones back off to shorter ones.
 
 Odd input: a null text or one without letters is ``und`` with score 0. Training rows without a
 language are left out; if nothing is left to learn from, every text is ``und``.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -146,33 +148,63 @@ def frequent(counts: DataFrame, most: int = MAX_GRAMS) -> DataFrame:
     return counts.join(least, (F.col("lang") == F.col("of")) & (F.col("n") >= F.col("least"))).select("lang", "gram", "n")
 
 
-def learn(counts: pd.DataFrame) -> LanguageModels:
-    """Kneser-Ney models from the counts of ORDER-grams: lang, gram, n."""
-    languages = sorted(counts["lang"].unique())
+@dataclass
+class ModelCounts:
+    """What the models are made of: counts of the kept n-grams, discounts by order and language, size of the alphabet.
+
+    ``grams`` has order, lang, gram, n, and of the characters after the same context their ``total`` and ``kinds``.
+    """
+
+    grams: pd.DataFrame
+    cuts: dict[tuple[int, str], float]
+    alphabet: int
+
+
+def model_counts(counts: DataFrame, most: int = MAX_GRAMS) -> ModelCounts:
+    """Counts for ``learn`` from all ORDER-grams: lang, gram, n.
+
+    Discounts, contexts and lower orders are counted in Spark over all n-grams, however rare. ``most`` only bounds how many
+    ORDER-grams of a language, with the shorter ones they end in, become part of the models that every executor holds;
+    the others back off to shorter ones.
+    """
+    level, chosen, grams, once_twice = counts, frequent(counts, most), [], []
+    for order in range(ORDER, 0, -1):
+        context = F.shiftrightunsigned("gram", 16).alias("context")
+        after = level.groupBy("lang", context).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+        grams.append(chosen.select("lang", context, "gram", "n").join(after, ["lang", "context"])
+                     .select(F.lit(order).alias("order"), "lang", "gram", "n", "total", "kinds"))
+        once_twice.append(level.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+                          .select(F.lit(order).alias("order"), "*"))
+        if order > 1:  # lower orders count the kinds of characters before an n-gram
+            ending = F.col("gram").bitwiseAND((1 << 16 * (order - 1)) - 1).alias("gram")
+            wanted = chosen.select("lang", ending).distinct()
+            level = stored(level.groupBy("lang", ending).agg(F.count(F.lit(1)).alias("n")), "language-grams")
+            chosen = stored(level.join(wanted, ["lang", "gram"], "left_semi"), "language-grams")
+    cuts = {(r.order, r.lang): r.once / (r.once + 2 * r.twice) if r.once and r.twice else 0.5
+            for r in reduce(DataFrame.unionByName, once_twice).collect()}
+    return ModelCounts(reduce(DataFrame.unionByName, grams).toPandas(), cuts, level.select("gram").distinct().count() + 1)
+
+
+def learn(counts: ModelCounts) -> LanguageModels:
+    """Interpolated Kneser-Ney models of every language counted."""
+    languages, alphabet = sorted(counts.grams["lang"].unique()), counts.alphabet
     probs: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER)]
     backs: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER)]
-    alphabet = len(np.unique(counts["gram"].to_numpy(np.int64).view(np.uint64) & np.uint64(0xFFFF))) + 1
+    parts = dict(list(counts.grams.groupby(["lang", "order"])))
     for lang in languages:
-        own = counts[counts["lang"] == lang]
-        key, n = own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.float64)
-        levels = []
-        for order in range(ORDER, 0, -1):  # lower orders count the kinds of characters before an n-gram
-            levels.append((order, key, n))
-            key, n = np.unique(key & np.uint64((1 << 16 * (order - 1)) - 1), return_counts=True)
-            n = n.astype(np.float64)
         below = (np.zeros(1, np.uint64), np.array([1 / alphabet]))
-        for order, key, n in reversed(levels):
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            cut = once / (once + 2 * twice) if once and twice else 0.5
-            contexts, where = np.unique(key >> np.uint64(16), return_inverse=True)
-            total, kinds = np.bincount(where, n), np.bincount(where)
+        for order in range(1, ORDER + 1):
+            own, cut = parts[lang, order], counts.cuts[order, lang]
+            key = own["gram"].to_numpy(np.int64).view(np.uint64)
+            n, total, kinds = (own[c].to_numpy(np.float64) for c in ("n", "total", "kinds"))
             weight = cut * kinds / total
             lower = below[1][np.searchsorted(below[0], key & np.uint64((1 << 16 * (order - 1)) - 1))]
-            p = (n - cut) / total[where] + weight[where] * lower
+            p = (n - cut) / total + weight * lower
             by_key = np.argsort(key)
             below = (key[by_key], p[by_key])
+            contexts, first = np.unique(key >> np.uint64(16), return_index=True)
             probs[order - 1].append((key, np.log(p)))
-            backs[order - 1].append((contexts, np.log(weight)))
+            backs[order - 1].append((contexts, np.log(weight[first])))
 
     floor = float(-np.log(alphabet))
     models = LanguageModels(languages, [], [], floor, np.full(len(languages), np.inf))
@@ -241,10 +273,9 @@ def train(docs: DataFrame) -> LanguageModels | None:
     """Models from rows with doc_id, text and lang; a twentieth of them calibrates and isn't counted."""
     aside = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(20)) == 0, F.lit(False))
     counts = stored(count_grams(docs.filter(~aside)), "language-grams")
-    counts = frequent(counts).toPandas()
-    if not len(counts):
+    if counts.isEmpty():
         return None
-    models = learn(counts)
+    models = learn(model_counts(counts))
     calibrate(models, entropies(docs.filter(aside & F.col("lang").isNotNull()), models, ["lang"]))
     return models
 

@@ -83,6 +83,44 @@ def test_language_models_sum_to_one_and_tell_languages_apart(spark):
     assert language_id.train(docs.filter(F.lit(False))) is None
 
 
+def plain_kneser_ney(texts):
+    """A function giving the probability of a string's last character after the others, by dictionaries."""
+    counts = Counter()
+    for text in texts:
+        padded = " " * 3 + text + " "
+        counts.update(padded[i:i + 4] for i in range(len(text) + 1))
+    levels = {4: counts}
+    for order in (3, 2, 1):
+        levels[order] = Counter(gram[1:] for gram in levels[order + 1])
+    sizes = {order: Counter(level.values()) for order, level in levels.items()}
+    cuts = {o: n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5 for o, n in sizes.items()}
+
+    def probability(gram, order=4):
+        if not order:
+            return 1 / (len(levels[1]) + 1)
+        after = {g: n for g, n in levels[order].items() if g[:-1] == gram[:-1]}
+        lower = probability(gram[1:], order - 1)
+        if not after:
+            return lower
+        return (max(after.get(gram, 0) - cuts[order], 0) + cuts[order] * len(after) * lower) / sum(after.values())
+
+    return probability, counts
+
+
+@pytest.mark.parametrize("most", [10**6, 60])
+def test_language_models_equal_a_plain_version_and_rare_grams_count(spark, most):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choice("abcde") for _ in range(rng.randrange(1, 5))) for _ in range(12)) for _ in range(8)]
+    docs = spark.createDataFrame([(text + ".", "aa") for text in texts], "text string, lang string")
+    counts = language_id.model_counts(language_id.count_grams(docs), most)
+    models, (plain, grams) = language_id.learn(counts), plain_kneser_ney(texts)
+    kept = counts.grams[counts.grams["order"] == 4]["gram"].to_numpy(np.int64).view(np.uint64)
+    assert len(kept) == len(grams) if most > len(grams) else 0 < len(kept) <= most
+    names = ["".join(chr(int(key) >> shift & 0xFFFF) for shift in (48, 32, 16, 0)) for key in kept]
+    # A smaller model leaves n-grams out, but those it has keep the discounts and contexts of the whole.
+    assert np.allclose(np.exp(models.log_prob(kept))[:, 0], [plain(name) for name in names], rtol=1e-4)
+
+
 def test_every_language_gets_its_limit_from_a_table_sorted_by_language(spark):
     first = F.col("id") < 100_000
     docs = spark.range(0, 102_000, numPartitions=4).select(
