@@ -1,464 +1,212 @@
 """Streaming jobs over landing folders of feed files.
 
-Each job reads the feeds it needs as streams. Record versions live in
-Spark's state store (see :mod:`ledgerkpi.streaming.state`): per key it keeps
-the current version and emits retract/insert change events, so every output
-changes by deltas and a micro-batch costs what it changes, not the size of
-the ledger. Where one record's result depends on another record (an order
-on its payments), a first query keeps payment versions and writes per-order
-changes to an exactly-once Parquet sink, and a second query reads them as a
-stream with the orders. Small outputs (one row per day, group or batch) are
-rewritten per micro-batch as epoch snapshots; large ones are append-only
-changelogs read as the latest entry per key.
-
-Once every row has arrived, each output equals its batch query over the
-whole feeds:
+Each job is one streaming query. Spark's state store keeps the current version of every record, found by a
+built-in aggregation: the row with the greatest ``(batch_id, line_no)`` wins. After each micro-batch the job's
+table is computed from these versions by the same operators as in the batch queries, so once every row has
+arrived both are equal:
 
 =====================  ===========================================
 job                    batch query it converges to
 =====================  ===========================================
-order_ledger           upsert_orders (no batch limit)
-daily_kpis             daily_kpis
-revenue_anomalies      revenue_anomalies
-payment_summary        payment_summary
-unpaid_orders          order_without_payment
-quality_issues_dated   quality_issues_dated
-batch_validation       feed_validation_report
+OrderLedgerJob         upsert_orders (no batch limit)
+DailyKpisJob           daily_kpis
+RevenueAnomaliesJob    revenue_anomalies
+PaymentSummaryJob      payment_summary
+UnpaidOrdersJob        order_without_payment
+QualityIssuesDatedJob  quality_issues_dated
+BatchValidationJob     feed_validation_report
 =====================  ===========================================
 
-A row arriving after a newer version of its record loses to it (versions
-are ordered by ``(batch_id, line_no)``, not arrival), and a line arriving
-twice changes nothing. Restarts resume from the checkpoints: the state store
-and the sinks are exactly-once, and snapshot and changelog writes of a
-replayed micro-batch replace what that micro-batch wrote before.
+A row arriving after a newer version of its record loses to it, and a line arriving twice changes no record. A
+restart resumes from the checkpoint: a micro-batch that was interrupted is repeated from the state before it.
+
+A micro-batch reads its new files and all current versions, but only the columns that the job needs. Choose a
+trigger interval that suits the size of the ledger, and keep large state in RocksDB (see ``ledgerkpi.session``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerkpi.operators import kpis, staging, table_rules
-from ledgerkpi.functions.numeric import money38
-from ledgerkpi.operators.versions import latest_per_key
-from ledgerkpi.functions.numeric import percent_half_up
-from ledgerkpi.streaming.state import (
-    ISSUE_EVENT,
-    order_contributions,
-    order_issues,
-    payment_deltas,
-    reference_deltas,
-    version_changes,
-)
-from ledgerkpi.sources.feeds import FEEDS, ORDERS, PAYMENTS, FeedSpec, feed_schema, read_feed_stream
-from ledgerkpi.streaming.epochs import Deferred, EpochStore, tagged_union
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-def _empty(spark: SparkSession, spec: FeedSpec) -> DataFrame:
-    return spark.createDataFrame([], feed_schema(spec))
+from ledgerkpi.operators import breakdowns, kpis, quality, staging
+from ledgerkpi.operators.table_rules import value_failures
+from ledgerkpi.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, FeedSpec, read_feed_stream
 
 
 class FeedStreamJob:
-    """Shared plumbing: landing folders in, an epoch store of snapshots out."""
+    """Keeps one table current while files arrive in ``<landing_root>/<feed name>``.
+
+    The table has two places under ``work_root``, written in turn. Each finished micro-batch notes where its
+    table lies, so readers never see one half written; a read may take as long as the next micro-batch.
+    """
 
     feeds: tuple[FeedSpec, ...] = ()
-    output: str = ""
 
-    def __init__(self, spark: SparkSession, landing_root: str, work_root: str,
-                 max_files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, landing_root: str, work_root: str, max_files_per_trigger: int = 1):
         self.spark = spark
         self.landing = landing_root.rstrip("/")
         self.work = work_root.rstrip("/")
         self.max_files = max_files_per_trigger
-        self.store = EpochStore(spark, f"{self.work}/snapshots")
 
-    def streams(self):
-        return {spec.name: (spec, read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec,
-                                                  self.max_files)) for spec in self.feeds}
+    def stream(self, spec: FeedSpec) -> DataFrame:
+        return read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
 
-    def schemas(self) -> dict[str, T.StructType]:
+    def state(self) -> DataFrame:
+        """The streaming aggregation whose groups Spark keeps."""
         raise NotImplementedError
 
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        """Start the job's streaming queries; with ``available_now`` drain what has landed."""
+    def table(self, state: DataFrame) -> DataFrame:
+        """The job's table, from all groups as they are after a micro-batch."""
         raise NotImplementedError
 
-    def result(self) -> DataFrame:
-        """The output table of the latest committed micro-batch."""
-        return self.store.read(self.store.latest(), self.output, self.schemas()[self.output])
-
-
-class _OrderContributionJob(FeedStreamJob):
-    """Two hops, both on Spark's state store, each micro-batch costing what it changes.
-
-    Hop 1 keeps payment versions keyed by payment id and writes per-order
-    deltas (successful and current payments) to an exactly-once Parquet sink.
-    Hop 2 reads those deltas as a stream with the order rows, keeps per order
-    its current version and both counts, and emits retract/insert events of
-    the order's contribution; :meth:`apply` folds them into the output.
-    """
-
-    feeds = (ORDERS, PAYMENTS)
-
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        pay_rows = staging.stage_payments(read_feed_stream(
-            self.spark, f"{self.landing}/{PAYMENTS.name}", PAYMENTS, self.max_files))
-        deltas = payment_deltas(pay_rows)
-        sink = f"{self.work}/payment_deltas"
-        hop1 = deltas.writeStream.format("parquet").option("path", sink) \
-            .option("checkpointLocation", f"{self.work}/checkpoint_payments")
-        hop1 = hop1.trigger(availableNow=True) if available_now else \
-            hop1.trigger(processingTime=processing_time or "1 minute")
-        first = hop1.start()
+    def run(self, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+        """Start the query; with ``available_now`` wait until all that has landed is processed."""
+        places = f"{self.work}/tables/{uuid.uuid4().hex}"
+
+        def replace_table(state: DataFrame, epoch: int) -> None:
+            # Kept, as tables that use several feeds read the state once for each.
+            state.persist()
+            try:
+                place = f"{places}/{epoch % 2}"
+                self.table(state).write.mode("overwrite").parquet(place)
+                finished = state.sparkSession.range(1).select(F.lit(epoch).alias("epoch"), F.lit(place).alias("place"))
+                finished.coalesce(1).write.mode("append").parquet(f"{self.work}/finished")
+            finally:
+                state.unpersist()
+
+        trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+        query = (self.state().writeStream.outputMode("complete").foreachBatch(replace_table)
+                 .option("checkpointLocation", f"{self.work}/checkpoint").trigger(**trigger).start())
         if available_now:
-            first.awaitTermination()
-        delta_stream = self.spark.readStream.schema(deltas.schema).parquet(sink)
-        order_rows = staging.stage_orders(read_feed_stream(
-            self.spark, f"{self.landing}/{ORDERS.name}", ORDERS, self.max_files))
-        events = order_contributions(order_rows, delta_stream)
-        store, job = self.store, self
-
-        def apply(batch: DataFrame, epoch: int) -> None:
-            if store.is_committed(epoch):
-                return
-            previous = store.latest(before=epoch)
-            schemas = job.schemas()
-            store.write(epoch, job.apply(batch, lambda name: store.read(previous, name, schemas[name])))
-
-        apply = getattr(self, "apply_batch", apply)
-        second = _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
-        return second if available_now else (first, second)
-
-    def apply(self, events: DataFrame, prev) -> dict:
-        raise NotImplementedError
-
-
-_DAY_STATE = T.StructType([
-    T.StructField("order_date", T.DateType()), T.StructField("cnt", T.LongType()),
-    T.StructField("rev", T.DecimalType(38, 2)), T.StructField("rev_n", T.LongType()),
-    T.StructField("paid", T.LongType())])
-
-
-def _fold_days(events: DataFrame, prev: DataFrame) -> DataFrame:
-    """Per-day counts after adding the signed contributions of counted orders."""
-    counted = events.where(F.col("counted"))
-    delta = counted.groupBy("order_date").agg(
-        F.sum("sign").cast("long").alias("cnt"),
-        money38(F.sum(F.col("net") * F.col("sign"))).alias("rev"),
-        F.sum(F.when(F.col("net").isNotNull(), F.col("sign")).otherwise(0)).cast("long").alias("rev_n"),
-        F.sum(F.when(F.col("paid"), F.col("sign")).otherwise(0)).cast("long").alias("paid"))
-    merged = prev.unionByName(delta).groupBy("order_date").agg(
-        F.sum("cnt").cast("long").alias("cnt"), money38(F.coalesce(F.sum("rev"), F.lit(0))).alias("rev"),
-        F.sum("rev_n").cast("long").alias("rev_n"), F.sum("paid").cast("long").alias("paid"))
-    return merged.where(F.col("cnt") > 0)
-
-
-def _daily_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
-        "order_date", F.col("cnt").alias("order_count"),
-        F.when(F.col("rev_n") > 0, F.col("rev")).alias("net_revenue"),
-        percent_half_up("paid", "cnt").alias("payment_success_rate"))
-
-
-class DailyKpisJob(_OrderContributionJob):
-    """Staging daily KPIs; a late row or new version restates only its days.
+            query.awaitTermination()
+        return query
 
-    Per day the job keeps counts (orders, revenue and its non-null count,
-    paid orders) and adds each micro-batch's signed contributions; a day
-    whose count falls to zero disappears. The day table is bounded by the
-    calendar.
-    """
-
-    output = "daily"
-
-    def schemas(self):
-        return {"day_state": _DAY_STATE,
-                "daily": _daily_from_state(self.spark.createDataFrame([], _DAY_STATE)).schema}
+    def result(self) -> DataFrame:
+        """The table after the last finished micro-batch; an error if none has finished yet."""
+        finished = self.spark.read.parquet(f"{self.work}/finished")
+        return self.spark.read.parquet(finished.agg(F.max_by("place", "epoch")).first()[0])
 
-    def apply(self, events, prev):
-        return {"day_state": _fold_days(events, prev("day_state")),
-                "daily": Deferred(lambda read: _daily_from_state(read("day_state")))}
 
+class _RecordsJob(FeedStreamJob):
+    """A job whose state is the current version of each record of its feeds."""
 
-class RevenueAnomaliesJob(DailyKpisJob):
-    """Anomaly classes over the maintained daily KPIs; a changed day reclassifies later days."""
+    #: How each feed's rows are typed, and the columns to keep.
+    records: dict[FeedSpec, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {}
 
-    output = "anomalies"
+    def state(self) -> DataFrame:
+        def versions(spec: FeedSpec) -> DataFrame:
+            typed, columns = self.records[spec]
+            return typed(self.stream(spec)).select(
+                F.lit(spec.table).alias("feed"), F.col(spec.key).alias("key"),
+                F.struct("batch_id", "line_no", *columns).alias(spec.table))
 
-    def schemas(self):
-        s = super().schemas()
-        s["anomalies"] = kpis.anomalies(self.spark.createDataFrame([], s["daily"])).schema
-        return s
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(versions, self.records))
+        return rows.groupBy("feed", "key").agg(*(F.max(spec.table).alias(spec.table) for spec in self.records))
 
-    def apply(self, events, prev):
-        tables = super().apply(events, prev)
-        # The whole-calendar window reads the day table just written.
-        tables["anomalies"] = Deferred(lambda read: kpis.anomalies(read("daily")))
-        return tables
+    def current(self, state: DataFrame, spec: FeedSpec) -> DataFrame:
+        return state.where(F.col("feed") == spec.table).select(f"{spec.table}.*")
 
+    @property
+    def feeds(self) -> tuple[FeedSpec, ...]:
+        return tuple(self.records)
 
-class UnpaidOrdersJob(_OrderContributionJob):
-    """Orders without any current payment, withdrawn as soon as a payment arrives.
 
-    Each micro-batch appends, for every order whose state changed, whether it
-    is now unpaid; the list is the latest entry per order that says unpaid.
-    """
+class OrderLedgerJob(_RecordsJob):
+    """The delivered text of every order's current version."""
 
-    output = "unpaid"
+    records = {ORDERS: (lambda rows: rows, ORDERS.columns)}
 
-    def schemas(self):
-        return {"unpaid": T.StructType([T.StructField("issue_type", T.StringType(), False),
-                                        T.StructField("issue_key", T.StringType())])}
+    def table(self, state: DataFrame) -> DataFrame:
+        return self.current(state, ORDERS).select(*ORDERS.columns, "batch_id", "line_no")
 
-    def apply(self, events, prev):
-        raise NotImplementedError
 
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        log = f"{self.work}/unpaid_log"
+class DailyKpisJob(_RecordsJob):
+    """Staging KPIs of each day; a late row or a new version changes past days."""
 
-        def apply(events: DataFrame, epoch: int) -> None:
-            now = events.where(F.col("sign") == 1).select(
-                "order_id", (~F.col("has_payment")).alias("unpaid"), F.lit(epoch).alias("epoch"))
-            now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("epoch").parquet(log)
+    records = {ORDERS: (staging.stage_orders, ("order_id", "customer_id", "order_date", "status", "order_amount",
+                                               "discount_amount")),
+               PAYMENTS: (staging.stage_payments, ("order_id", "payment_status"))}
 
-        self.apply_batch = apply
-        return super().run(available_now, processing_time)
+    def table(self, state: DataFrame) -> DataFrame:
+        return kpis.daily_kpis(self.current(state, ORDERS), self.current(state, PAYMENTS))
 
-    def result(self) -> DataFrame:
-        log = self.spark.read.parquet(f"{self.work}/unpaid_log")
-        w_latest = latest_per_key(log, "order_id", ["epoch"])
-        return w_latest.where("unpaid").select(F.lit("order_without_payment").alias("issue_type"),
-                                               F.col("order_id").alias("issue_key"))
 
+class RevenueAnomaliesJob(DailyKpisJob):
+    """Anomaly classes of each day; a changed day reclassifies those after it."""
 
-class PaymentSummaryJob(FeedStreamJob):
-    """Payment counts and amounts per day and status, maintained from change events.
+    def table(self, state: DataFrame) -> DataFrame:
+        return kpis.anomalies(super().table(state))
 
-    The state store keeps each payment's current version; a new version
-    retracts the old one from its group and adds itself to its new group.
-    The summary (one row per day and status, bounded by the calendar) is the
-    only table rewritten per micro-batch. ``amount_n`` counts non-null
-    amounts so a group whose amounts are all null reports null.
-    """
 
-    feeds = (PAYMENTS,)
-    output = "summary"
-
-    def schemas(self):
-        d, s, n = T.DateType(), T.StringType(), T.LongType()
-        return {"state_summary": T.StructType([
-                    T.StructField("payment_date", d), T.StructField("payment_status", s),
-                    T.StructField("payments", n), T.StructField("amount", T.DecimalType(38, 2)),
-                    T.StructField("amount_n", n)]),
-                "summary": T.StructType([
-                    T.StructField("payment_date", d), T.StructField("payment_status", s),
-                    T.StructField("payments", n), T.StructField("amount", T.DecimalType(38, 2))])}
-
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        spec = PAYMENTS
-        rows = staging.stage_payments(read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec,
-                                                       self.max_files))
-        events = version_changes(rows, "payment_id", ["payment_date", "payment_status", "payment_amount"])
-        schemas = self.schemas()
-        store = self.store
-
-        def apply(batch: DataFrame, epoch: int) -> None:
-            if store.is_committed(epoch):
-                return
-            prev = store.read(store.latest(before=epoch), "state_summary", schemas["state_summary"])
-            delta = batch.groupBy("payment_date", "payment_status").agg(
-                F.sum("sign").alias("payments"),
-                F.sum(F.col("payment_amount") * F.col("sign")).alias("amount"),
-                F.sum(F.when(F.col("payment_amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amount_n"))
-            merged = (prev.unionByName(delta.select(*schemas["state_summary"].fieldNames()))
-                      .groupBy("payment_date", "payment_status")
-                      .agg(F.sum("payments").cast("bigint").alias("payments"),
-                           money38(F.sum("amount")).alias("amount"),
-                           F.sum("amount_n").cast("bigint").alias("amount_n"))
-                      .where(F.col("payments") > 0))
-            store.write(epoch, {
-                "state_summary": merged,
-                "summary": Deferred(lambda read: read("state_summary").select(
-                    "payment_date", "payment_status", "payments",
-                    F.when(F.col("amount_n") > 0, F.col("amount")).alias("amount")))})
-
-        return _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
-
-
-class OrderLedgerJob(FeedStreamJob):
-    """Current delivered text of every order, kept as an append-only changelog.
-
-    The state store keeps each order's current version and lets through only
-    rows that become current; they are appended per micro-batch (a rewrite of
-    that micro-batch's part only, so a replayed micro-batch never duplicates).
-    The ledger is the latest row per order over the changelog.
-    """
+class UnpaidOrdersJob(_RecordsJob):
+    """Orders without any current payment; they leave the table when one arrives."""
 
-    feeds = (ORDERS,)
-    output = "orders"
+    records = {ORDERS: (staging.stage_orders, ("order_id",)), PAYMENTS: (staging.stage_payments, ("order_id",))}
 
-    def schemas(self):
-        return {"orders": _empty(self.spark, ORDERS).drop("ingested_at").schema}
+    def table(self, state: DataFrame) -> DataFrame:
+        return quality.order_without_payment(self.current(state, ORDERS), self.current(state, PAYMENTS))
 
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        spec = ORDERS
-        rows = read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
-        payload = [c for c in spec.columns if c != "order_id"]
-        events = version_changes(rows, "order_id", payload)
-        changelog = f"{self.work}/changelog"
 
-        def apply(batch: DataFrame, epoch: int) -> None:
-            added = batch.where(F.col("sign") == 1).drop("sign").withColumn("epoch", F.lit(epoch))
-            (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("epoch").parquet(changelog))
+class PaymentSummaryJob(_RecordsJob):
+    """Payment counts and amounts per day and status; a new version moves a payment to its new group."""
 
-        self._changelog = changelog
-        return _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
+    records = {PAYMENTS: (staging.stage_payments, ("payment_date", "payment_status", "payment_amount"))}
 
-    def result(self) -> DataFrame:
-        cols = self.schemas()["orders"].fieldNames()
-        log = self.spark.read.parquet(f"{self.work}/changelog")
-        return latest_per_key(log.select(*cols), "order_id")
-
-
-def _start(events: DataFrame, apply, checkpoint: str, available_now: bool,
-           processing_time: str | None):
-    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-class QualityIssuesDatedJob(FeedStreamJob):
-    """The ledger's dated issues; a corrected amount or a late payment removes its issue.
-
-    Hop 1 keeps ledger-typed payment versions in the state store and writes
-    their changes to an exactly-once Parquet sink; hop 2 keeps per order its
-    version and current payments and emits issue retractions and insertions,
-    appended per micro-batch to an issue changelog. The issues are the
-    entries whose signs sum above zero.
-    """
+    def table(self, state: DataFrame) -> DataFrame:
+        return breakdowns.payment_summary(self.current(state, PAYMENTS))
 
-    feeds = (ORDERS, PAYMENTS)
-    output = "issues"
-
-    def schemas(self):
-        return {"issues": T.StructType([f for f in ISSUE_EVENT.fields if f.name != "sign"])}
-
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        pay_rows = staging.conform_payments(read_feed_stream(
-            self.spark, f"{self.landing}/{PAYMENTS.name}", PAYMENTS, self.max_files))
-        changes = version_changes(pay_rows, "payment_id", ["order_id", "payment_date", "payment_amount"])
-        sink = f"{self.work}/payment_changes"
-        hop1 = changes.writeStream.format("parquet").option("path", sink) \
-            .option("checkpointLocation", f"{self.work}/checkpoint_payments")
-        hop1 = hop1.trigger(availableNow=True) if available_now else \
-            hop1.trigger(processingTime=processing_time or "1 minute")
-        first = hop1.start()
-        if available_now:
-            first.awaitTermination()
-        change_stream = self.spark.readStream.schema(changes.schema).parquet(sink)
-        order_rows = staging.conform_orders(read_feed_stream(
-            self.spark, f"{self.landing}/{ORDERS.name}", ORDERS, self.max_files))
-        events = order_issues(order_rows, change_stream)
-        log = f"{self.work}/issue_log"
 
-        def apply(batch: DataFrame, epoch: int) -> None:
-            (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(log))
+class QualityIssuesDatedJob(_RecordsJob):
+    """The ledger's dated issues; a late payment or a corrected amount removes its issue."""
 
-        second = _start(events, apply, f"{self.work}/checkpoint", available_now, processing_time)
-        return second if available_now else (first, second)
+    records = {ORDERS: (staging.conform_orders, ("order_id", "order_date", "order_amount", "discount_amount")),
+               PAYMENTS: (staging.conform_payments, ("payment_id", "order_id", "payment_date", "payment_amount"))}
 
-    def result(self) -> DataFrame:
-        cols = self.schemas()["issues"].fieldNames()
-        log = self.spark.read.parquet(f"{self.work}/issue_log")
-        return log.groupBy(*cols).agg(F.sum("sign").alias("_n")).where(F.col("_n") > 0).select(*cols)
+    def table(self, state: DataFrame) -> DataFrame:
+        return quality.quality_issues_dated(self.current(state, ORDERS), self.current(state, PAYMENTS))
 
 
 class BatchValidationJob(FeedStreamJob):
-    """Violation counts per batch, table and rule, kept current as rows arrive.
-
-    Two queries read the landing folders. Row rules only add up: each
-    micro-batch's counts are added to a table with one row per batch, table
-    and rule. References go through the state store keyed by (table,
-    referenced id), which emits changes of unresolved counts per batch; a
-    parent arriving later in the same batch clears them, one in a later batch
-    does not. The report is both tables together.
+    """Violations per batch, table and rule.
+
+    The state counts, per batch, the rows that break a value rule and the rows that refer to an id, and notes
+    which batches bring that id. A parent in the same or an earlier batch clears a reference; a later one doesn't.
     """
 
     feeds = FEEDS
-    output = "report"
-
-    def schemas(self):
-        s, b = T.StringType(), T.LongType()
-        counts = T.StructType([T.StructField("batch_id", b), T.StructField("table_name", s),
-                               T.StructField("rule", s), T.StructField("violations", b)])
-        return {"row_counts": counts, "fk_counts": counts, "report": counts}
-
-    def run(self, available_now: bool = True, processing_time: str | None = None):
-        from ledgerkpi.sources.feeds import CUSTOMERS, Feeds
-
-        schemas = self.schemas()
-        rules_store = EpochStore(self.spark, f"{self.work}/rules")
-        fk_store = self.store
-
-        def add_rules(batch: DataFrame, epoch: int) -> None:
-            if rules_store.is_committed(epoch):
-                return
-            prev = rules_store.read(rules_store.latest(before=epoch), "row_counts", schemas["row_counts"])
-            new = Feeds(*(batch.where(F.col("_feed") == spec.name).select(
-                *spec.columns, "batch_id", "line_no", "ingested_at") for spec in FEEDS))
-            found = (table_rules.null_violations(new).unionByName(table_rules.check_violations(new))
-                     .unionByName(table_rules.type_violations(new)))
-            added = found.groupBy("batch_id", "table_name", "rule").agg(
-                F.count(F.lit(1)).alias("violations"))
-            rules_store.write(epoch, {"row_counts": prev.unionByName(added).groupBy(
-                "batch_id", "table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))})
-
-        rules_query = _start(tagged_union(self.streams()), add_rules, f"{self.work}/checkpoint_rules",
-                             available_now, processing_time)
-
-        def stream(spec):
-            return read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
-
-        def role(df, table, column, parent):
-            kept = df if parent else df.where(F.col(column).isNotNull())
-            return kept.select(F.lit(table).alias("table_name"), F.col(column).alias("ref"),
-                               F.lit(parent).alias("is_parent"), "batch_id")
-
-        refs = (role(stream(ORDERS), "orders", "customer_id", False)
-                .unionByName(role(stream(CUSTOMERS), "orders", "customer_id", True))
-                .unionByName(role(stream(PAYMENTS), "payments", "order_id", False))
-                .unionByName(role(stream(ORDERS), "payments", "order_id", True)))
-        events = reference_deltas(refs)
-
-        def add_fk(batch: DataFrame, epoch: int) -> None:
-            if fk_store.is_committed(epoch):
-                return
-            prev = fk_store.read(fk_store.latest(before=epoch), "fk_counts", schemas["fk_counts"])
-            added = batch.groupBy("batch_id", "table_name").agg(F.sum("delta").alias("violations")) \
-                .select("batch_id", "table_name", F.lit("foreign_key").alias("rule"), "violations")
-            merged = prev.unionByName(added).groupBy("batch_id", "table_name", "rule").agg(
-                F.sum("violations").cast("bigint").alias("violations")).where(F.col("violations") != 0)
-            fk_store.write(epoch, {"fk_counts": merged})
-
-        fk_query = _start(events, add_fk, f"{self.work}/checkpoint", available_now, processing_time)
-        self._rules_store = rules_store
-        return (rules_query, fk_query)
-
-    def result(self) -> DataFrame:
-        schemas = self.schemas()
-        rules_store = getattr(self, "_rules_store", None) or EpochStore(self.spark, f"{self.work}/rules")
-        rules = rules_store.read(rules_store.latest(), "row_counts", schemas["row_counts"])
-        fk = self.store.read(self.store.latest(), "fk_counts", schemas["fk_counts"])
-        return _report(rules, fk)
-
-
-def _report(row_counts: DataFrame, fk_counts: DataFrame) -> DataFrame:
-    return row_counts.unionByName(fk_counts).where(F.col("violations") > 0)
+    #: The column by which a table's rows refer to a parent, and the table that refers to a feed's own ids.
+    refers = {ORDERS: "customer_id", PAYMENTS: "order_id"}
+    referred_by = {CUSTOMERS: ORDERS, ORDERS: PAYMENTS}
+
+    def _marks(self, spec: FeedSpec) -> DataFrame:
+        def mark(table: str, rule: Column, ref: Column, rows: int) -> Column:
+            return F.struct(F.lit(table).alias("table_name"), rule.alias("rule"), ref.alias("ref"),
+                            F.lit(rows).cast("bigint").alias("rows"))
+
+        key = F.lit("foreign_key")
+        marks = [F.transform(value_failures(spec), lambda f: mark(spec.table, f["rule"], F.lit(None).cast("string"), 1))]
+        if spec in self.refers:
+            ref = F.col(self.refers[spec])
+            marks.append(F.filter(F.array(mark(spec.table, key, ref, 1)), lambda m: m["ref"].isNotNull()))
+        if spec in self.referred_by:
+            marks.append(F.array(mark(self.referred_by[spec].table, key, F.col(spec.key), 0)))
+        return self.stream(spec).select("batch_id", F.explode(F.concat(*marks)).alias("mark")).select("batch_id", "mark.*")
+
+    def state(self) -> DataFrame:
+        marks = reduce(DataFrame.unionByName, map(self._marks, self.feeds))
+        return marks.groupBy("table_name", "rule", "ref", "batch_id").agg(
+            F.sum("rows").alias("rows"), F.bool_or(F.col("rows") == 0).alias("brings"))
+
+    def table(self, state: DataFrame) -> DataFrame:
+        references = state.where("rule = 'foreign_key'")
+        first = references.where("brings").groupBy("table_name", "ref").agg(F.min("batch_id").alias("first_batch"))
+        unresolved = references.where("rows > 0").join(first, ["table_name", "ref"], "left").where(
+            F.col("first_batch").isNull() | (F.col("first_batch") > F.col("batch_id")))
+        counts = state.where("rule <> 'foreign_key'").unionByName(unresolved.drop("first_batch"))
+        return counts.groupBy("batch_id", "table_name", "rule").agg(F.sum("rows").alias("violations"))
