@@ -10,8 +10,9 @@ All peers count in every step: the estimate is found by concentration steps, eac
 aggregations over the table of statistics, never by gathering a group in one task.
 
 Odd input: a null text or one without words has zero counts and fails the length limit. Null
-languages and sources are values like any other. Peers fewer than MIN_PEERS are judged with their
-language, and if those are few too, with all documents.
+languages and sources are values like any other. The fewer peers there are, the more their estimate is drawn
+to that of their language, and this in turn to that of all documents: with BLEND peers, half of each counts.
+Repeated rows count as often as they occur; a table without rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ledgerkpi.llm.text_stats import text_stats
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_PEERS = 150
+BLEND = 50
 CORE = 0.75  # share of the peers that the estimate rests on
 STEPS = 3
 CUTOFF = 200.0
@@ -72,27 +73,42 @@ def _scatter(form_col: str) -> list[Column]:
             F.array(*(F.covar_pop(F.col(form_col)[i], F.col(form_col)[j]) for i, j in pairs)).alias("scatter")]
 
 
+def _square(flat: np.ndarray) -> np.ndarray:
+    """The symmetric matrix of which ``flat`` lists the lower half."""
+    lower = np.zeros((SIZE, SIZE))
+    lower[np.tril_indices(SIZE)] = flat
+    return lower + np.tril(lower, -1).T
+
+
+def _scale(scatter: np.ndarray) -> list[float]:
+    """The triangular matrix, row by row, that turns offsets into distances."""
+    return np.linalg.inv(np.linalg.cholesky(scatter + np.diag(np.square(LEAST_SPREADS)))).ravel().tolist()
+
+
 def _scales(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each row's scatter, the triangular matrix that turns offsets into distances."""
     for g in groups:
-        scales = []
-        for flat in g["scatter"]:
-            cov = np.zeros((SIZE, SIZE))
-            cov[np.tril_indices(SIZE)] = np.asarray(flat, float)
-            cov = cov + np.tril(cov, -1).T + np.diag(np.square(LEAST_SPREADS))
-            scales.append(np.linalg.inv(np.linalg.cholesky(cov)).ravel().tolist())
-        yield pd.DataFrame({"peers": g["peers"], "centre": g["centre"], "scale": scales})
-
-
-def _peers(forms: DataFrame) -> DataFrame:
-    """Which group each language and source is judged with: lang, source, peers."""
-    sizes = forms.groupBy("lang", "source").count()
-    of_lang = sizes.groupBy(F.col("lang").alias("of")).agg(F.sum("count").alias("lang_count"))
-    lang, source = F.coalesce("lang", F.lit("\x00")), F.coalesce("source", F.lit("\x00"))
-    return sizes.join(of_lang, F.col("lang").eqNullSafe(F.col("of"))).select(
-        "lang", "source",
-        F.when(F.col("count") >= MIN_PEERS, F.concat_ws("\x01", lang, source))
-        .when(F.col("lang_count") >= MIN_PEERS, lang).otherwise("\x02").alias("peers"))
+        yield g[["peers", "centre", "scatter"]].assign(scale=[_scale(_square(flat)) for flat in g["scatter"]])
+
+
+def _blend(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each language and source, the estimate of all documents drawn to its language's and then to its own.
+
+    An estimate comes as a list: the number of peers, unit, centre and the lower half of the scatter.
+    """
+    for g in groups:
+        rows = []
+        for estimates in zip(g["level0"], g["level1"], g["level2"]):
+            mixed = estimates[0][1:]
+            for closer in estimates[1:]:
+                mixed = mixed + (closer[1:] - mixed) * closer[0] / (closer[0] + BLEND)
+            rows.append((mixed[1:SIZE + 1].tolist(), _scale(_square(mixed[SIZE + 1:])), mixed[0]))
+        yield pd.concat([g[["lang", "source"]], pd.DataFrame(rows, g.index, ["centre", "scale", "unit"])], axis=1)
+
+
+def _levels() -> list[Column]:
+    """The names of the peers that a document has: all documents, its language, its language and source."""
+    lang, source = (F.coalesce(c, F.lit("\x00")) for c in ("lang", "source"))
+    return [F.lit("\x02"), lang, F.concat_ws("\x01", lang, source)]
 
 
 def _with(rows: DataFrame, groups: DataFrame, value: str) -> DataFrame:
@@ -103,13 +119,12 @@ def _with(rows: DataFrame, groups: DataFrame, value: str) -> DataFrame:
 
 
 def fit_forms(stats: DataFrame) -> DataFrame:
-    """MCD estimates from a table of lang, source and stats: lang, source, centre, scale, unit.
+    """MCD estimates from a table of lang, source and stats: lang, source and ``usual`` (centre, scale, unit).
 
     ``unit`` makes the median distance of the peers equal to that of normally distributed ones.
     """
-    forms = stats.filter(~base_failed("stats")).select("lang", "source", F.array(*form("stats")).alias("form"))
-    peers = stored(_peers(forms), "form-peers")
-    forms = stored(_with(forms, peers, "peers").select("peers", "form"), "forms")
+    each = stored(stats.filter(~base_failed("stats")).select("lang", "source", F.array(*form("stats")).alias("form")), "forms")
+    forms = each.select(F.explode(F.array(*_levels())).alias("peers"), "form")
 
     def middle(i: int) -> Column:
         return F.percentile_approx(F.col("form")[i], 0.5, 1000)
@@ -121,7 +136,7 @@ def fit_forms(stats: DataFrame) -> DataFrame:
     first = forms.groupBy("peers").agg(
         F.array(*map(middle, range(SIZE))).alias("centre"),
         F.array(*(width(i) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(i + 1))).alias("scatter"))
-    layout = "peers string, centre array<double>, scale array<double>"
+    layout = "peers string, centre array<double>, scatter array<double>, scale array<double>"
     model = stored(first.mapInPandas(_scales, layout), "form-model")
     distance = _distance([F.col("form")[i] for i in range(SIZE)], F.col("centre"), F.col("scale")).alias("distance")
     for _ in range(STEPS):
@@ -130,10 +145,16 @@ def fit_forms(stats: DataFrame) -> DataFrame:
         limit = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "form-limits")
         core = near.join(limit, "peers").filter("distance <= limit")
         model = stored(core.groupBy("peers").agg(*_scatter("form")).mapInPandas(_scales, layout), "form-model")
-    unit = (forms.join(model, "peers").select("peers", distance).groupBy("peers")
-            .agg((F.percentile_approx("distance", 0.5, 1000) / (SIZE - 2 / 3)).alias("unit")))
-    return stored(peers.join(model, "peers").join(unit, "peers")
-                  .select("lang", "source", F.struct("centre", "scale", "unit").alias("usual")), "form-model")
+    unit = forms.join(model, "peers").select("peers", distance).groupBy("peers").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), (F.percentile_approx("distance", 0.5, 1000) / (SIZE - 2 / 3)).alias("unit"))
+    estimates = stored(unit.join(model, "peers").select(
+        "peers", F.concat(F.array("n", "unit"), "centre", "scatter").alias("estimate")), "form-estimates")
+    groups = each.select("lang", "source").distinct()
+    for i, level in enumerate(_levels()):
+        names = estimates.select(F.col("peers").alias(f"peers{i}"), F.col("estimate").alias(f"level{i}"))
+        groups = groups.join(names, level == F.col(f"peers{i}")).drop(f"peers{i}")
+    blended = groups.mapInPandas(_blend, "lang string, source string, centre array<double>, scale array<double>, unit double")
+    return stored(blended.select("lang", "source", F.struct("centre", "scale", "unit").alias("usual")), "form-model")
 
 
 def judge_forms(rows: DataFrame, model: DataFrame, stats: str = "stats", into: str = "verdict") -> DataFrame:

@@ -49,6 +49,24 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert form_outliers.keep_usual(docs.limit(0)).count() == 0
 
 
+def test_small_groups_have_their_own_usual_form(spark):
+    """One document more or less hardly changes what is usual, and a few odd documents don't make themselves usual."""
+    rng = random.Random(5)
+
+    def listing():
+        return "".join(f"{prose(rng, 6)[:-1]} ({rng.randrange(10)});\n" for _ in range(20))
+
+    rows = [(prose(rng, 120), "en", "books") for _ in range(500)]
+    rows += [(listing(), "en", source) for source, n in (("lists", 149), ("tables", 150)) for _ in range(n)]
+    rows += [(re.sub(" ", " ###$$ ", prose(rng, 120)).upper(), "en", "junk") for _ in range(5)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    usual = {r.source: r.usual for r in form_outliers.fit_forms(text_stats(docs, keep=["lang", "source"])).collect()}
+    assert np.allclose(usual["lists"].centre, usual["tables"].centre, atol=0.02)
+    assert not np.allclose(usual["lists"].centre, usual["books"].centre, atol=0.05)
+    kept = {r.source: r["count"] for r in form_outliers.keep_usual(docs).groupBy("source").count().collect()}
+    assert kept == {"books": 500, "lists": 149, "tables": 150}
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     x = rng.random((6000, 3))
