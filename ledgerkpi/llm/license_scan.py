@@ -7,8 +7,8 @@ gives the places to look at. There a local alignment within BAND words of the di
 template's words the document has, in order. What covers MIN_COVERAGE of a template is reported.
 
 Where several templates match the same words, the one with the most matched words is reported, every
-time it occurs; of equal ones, the shortest, which lacks the fewest words. Odd input: null and empty texts have no matches; templates shorter than GRAM words
-can't be found and are refused.
+time it occurs; of equal ones, the shortest, which lacks the fewest words. Odd input: null and empty texts have no matches, and neither
+has a table without rows; repeated rows repeat their matches; templates shorter than GRAM words can't be found and are refused.
 """
 
 from __future__ import annotations

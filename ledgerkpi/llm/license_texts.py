@@ -74,4 +74,31 @@ LICENSE_TEXTS = [
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
     ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+                     "notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+                     "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                     "documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+                     "notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+                     "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                     "documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright "
+                     "holder nor the names of its contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission."),
+    # Sentences that open the full texts.
+    ("Apache-2.0", "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections "
+                   "1 through 9 of this document."),
+    ("GPL-2.0", "This License applies to any program or other work which contains a notice placed by the copyright holder saying "
+                "it may be distributed under the terms of this General Public License."),
+    ("LGPL-2.0", "This License Agreement applies to any software library which contains a notice placed by the copyright holder or "
+                 "other authorized party saying it may be distributed under the terms of this Library General Public License."),
+    ("LGPL-2.1", "This License Agreement applies to any software library or other program which contains a notice placed by the "
+                 "copyright holder or other authorized party saying it may be distributed under the terms of this Lesser General "
+                 "Public License."),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+                 "GNU General Public License, supplemented by the additional permissions listed below."),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+                 "specifically designed to ensure cooperation with the community in the case of network server software."),
 ]

@@ -50,6 +50,47 @@ def test_license_spans_survive_edits(spark):
         license_scan.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), [("X", "too short")])
 
 
+def plain_license(text):
+    """The license with the most words in common by a full alignment with each template, without index or band."""
+    def split(t):
+        return re.findall("[a-z0-9]+", t.lower())
+
+    there, found = split(text), []
+    for name, template in license_scan.LICENSE_TEXTS:
+        wanted, best = split(template), (0, 0)
+        above = [(0, 0)] * (len(there) + 1)
+        for w in wanted:
+            row = [(0, 0)]
+            for j, t in enumerate(there):
+                score, same = above[j]
+                here = (score + 1, same + 1) if w == t else (score - 1, same)
+                here = max(here, (above[j + 1][0] - 1, above[j + 1][1]), (row[j][0] - 1, row[j][1]))
+                row.append(here if here[0] > 0 else (0, 0))
+            above, best = row, max(best, *row)
+        if best[1] >= 0.8 * len(wanted):
+            found.append((-best[1], len(wanted), name))
+    return min(found)[2] if found else None
+
+
+def test_edited_notices_get_the_license_of_a_full_alignment(spark):
+    rng = random.Random(12)
+    texts = []
+    for _, template in rng.sample(license_scan.LICENSE_TEXTS, 25):
+        words = template.split()
+        for _ in range(len(words) // 12):
+            words[rng.randrange(len(words))] = rng.choice(["", "new", "the old"])
+        texts.append("Words that stand before. " + " ".join(words) + " Others follow it.")
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.license for r in found.collect()} == {i: name for i, t in enumerate(texts) if (name := plain_license(t))}
+
+
+def test_both_bsd_licenses_are_told_apart(spark):
+    texts = dict(license_scan.LICENSE_TEXTS)
+    names = ["BSD-2-Clause", "BSD-3-Clause", "BSD"]
+    docs = spark.createDataFrame([(n, f"Copyright (c) 2020. {texts[n]} THIS SOFTWARE IS PROVIDED AS IS") for n in names], "doc_id string, text string")
+    assert sorted((r.doc_id, r.license) for r in license_scan.find_licenses(docs).collect()) == sorted(zip(names, names))
+
+
 def test_related_licenses_keep_their_own_names(spark):
     gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
            "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.").format
