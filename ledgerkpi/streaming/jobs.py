@@ -1,9 +1,8 @@
 """Streaming jobs over landing folders of feed files.
 
-Each job is one streaming query. Spark's state store keeps the current version of every record, found by a
-built-in aggregation: the row with the greatest ``(batch_id, line_no)`` wins. After each micro-batch the job's
-table is computed from these versions by the same operators as in the batch queries, so once every row has
-arrived both are equal:
+Each job is one streaming query. A micro-batch types its new rows and stores the columns that the job needs. The
+job's table is then computed from all stored rows by the same operators as in the batch queries, so once every row
+has arrived both are equal:
 
 =====================  ===========================================
 job                    batch query it converges to
@@ -18,10 +17,10 @@ BatchValidationJob     feed_validation_report
 =====================  ===========================================
 
 A row arriving after a newer version of its record loses to it, and a line arriving twice changes no record. A
-restart resumes from the checkpoint: a micro-batch that was interrupted is repeated from the state before it.
+restart resumes from the checkpoint: a micro-batch that was interrupted is repeated, and what it stored is ignored.
 
-A micro-batch reads its new files and all current versions, but only the columns that the job needs. Choose a
-trigger interval that suits the size of the ledger, and keep large state in RocksDB (see ``ledgerkpi.session``).
+Rows are stored as Parquet files and read as in any batch query, so no executor has to hold the records between
+micro-batches. Each micro-batch reads all of them: choose a trigger interval that suits the size of the ledger.
 """
 
 from __future__ import annotations
@@ -30,25 +29,28 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkpi.operators import breakdowns, kpis, quality, staging
 from ledgerkpi.operators.table_rules import value_failures
-from ledgerkpi.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, FeedSpec, read_feed_stream
+from ledgerkpi.operators.versions import latest_per_key
+from ledgerkpi.sources.feeds import CUSTOMERS, DELIVERY_COLUMNS, FEEDS, ORDERS, PAYMENTS, FeedSpec, read_feed_stream
 
 
 class FeedStreamJob:
     """Keeps one table current while files arrive in ``<landing_root>/<feed name>``.
 
     The table has two places under ``work_root``, written in turn. Each finished micro-batch notes where its
-    table lies, so readers never see one half written; a read may take as long as the next micro-batch.
+    table lies, so readers never see one half written; a read may take as long as the next micro-batch. It also
+    notes where the rows received so far lie. Once these are more than ``max_places``, they are stored anew as one.
     """
 
     feeds: tuple[FeedSpec, ...] = ()
+    max_places = 50
 
-    def __init__(self, spark: SparkSession, landing_root: str, work_root: str, max_files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, landing_root: str, work_root: str, max_files_per_trigger: int | None = 1):
         self.spark = spark
         self.landing = landing_root.rstrip("/")
         self.work = work_root.rstrip("/")
@@ -57,31 +59,46 @@ class FeedStreamJob:
     def stream(self, spec: FeedSpec) -> DataFrame:
         return read_feed_stream(self.spark, f"{self.landing}/{spec.name}", spec, self.max_files)
 
-    def state(self) -> DataFrame:
-        """The streaming aggregation whose groups Spark keeps."""
+    def arriving(self) -> DataFrame:
+        """The stream of rows to store."""
         raise NotImplementedError
 
-    def table(self, state: DataFrame) -> DataFrame:
-        """The job's table, from all groups as they are after a micro-batch."""
+    def condensed(self, received: DataFrame) -> DataFrame:
+        """The stored rows without those that can't change the table any more."""
         raise NotImplementedError
 
+    def table(self, received: DataFrame) -> DataFrame:
+        """The job's table, from all rows stored up to a micro-batch."""
+        raise NotImplementedError
+
+    def _finished(self, before: int | None = None) -> Row | None:
+        """What the last finished micro-batch (before the given one) noted: its table's place and its rows' places."""
+        notes = self.spark.read.schema("epoch long, place string, rows array<string>").parquet(f"{self.work}/finished")
+        if before is not None:
+            notes = notes.where(F.col("epoch") < before)
+        return notes.agg(F.max_by(F.struct("place", "rows"), "epoch")).first()[0]
+
     def run(self, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
         """Start the query; with ``available_now`` wait until all that has landed is processed."""
         places = f"{self.work}/tables/{uuid.uuid4().hex}"
 
-        def replace_table(state: DataFrame, epoch: int) -> None:
-            # Kept, as tables that use several feeds read the state once for each.
-            state.persist()
-            try:
-                place = f"{places}/{epoch % 2}"
-                self.table(state).write.mode("overwrite").parquet(place)
-                finished = state.sparkSession.range(1).select(F.lit(epoch).alias("epoch"), F.lit(place).alias("place"))
-                finished.coalesce(1).write.mode("append").parquet(f"{self.work}/finished")
-            finally:
-                state.unpersist()
+        def replace_table(new: DataFrame, epoch: int) -> None:
+            last = self._finished(epoch) if epoch else None
+            rows = [*(last["rows"] if last else []), f"{places}/rows-{epoch}"]
+            new.write.parquet(rows[-1])
+            received = self.spark.read.schema(new.schema).parquet(*rows)
+            if len(rows) > self.max_places:
+                rows = [f"{places}/condensed-{epoch}"]
+                self.condensed(received).select(*new.columns).write.parquet(rows[0])
+                received = self.spark.read.schema(new.schema).parquet(*rows)
+            place = f"{places}/{epoch % 2}"
+            self.table(received).write.mode("overwrite").parquet(place)
+            finished = self.spark.range(1).select(
+                F.lit(epoch).cast("long").alias("epoch"), F.lit(place).alias("place"), F.array(*map(F.lit, rows)).alias("rows"))
+            finished.coalesce(1).write.mode("append").parquet(f"{self.work}/finished")
 
         trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-        query = (self.state().writeStream.outputMode("complete").foreachBatch(replace_table)
+        query = (self.arriving().writeStream.foreachBatch(replace_table)
                  .option("checkpointLocation", f"{self.work}/checkpoint").trigger(**trigger).start())
         if available_now:
             query.awaitTermination()
@@ -89,28 +106,29 @@ class FeedStreamJob:
 
     def result(self) -> DataFrame:
         """The table after the last finished micro-batch; an error if none has finished yet."""
-        finished = self.spark.read.parquet(f"{self.work}/finished")
-        return self.spark.read.parquet(finished.agg(F.max_by("place", "epoch")).first()[0])
+        return self.spark.read.parquet(self._finished()["place"])
 
 
 class _RecordsJob(FeedStreamJob):
-    """A job whose state is the current version of each record of its feeds."""
+    """A job whose table follows from the current version of each record of its feeds."""
 
-    #: How each feed's rows are typed, and the columns to keep.
+    #: How each feed's rows are typed, and the columns to keep beside the key.
     records: dict[FeedSpec, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {}
 
-    def state(self) -> DataFrame:
-        def versions(spec: FeedSpec) -> DataFrame:
-            typed, columns = self.records[spec]
-            return typed(self.stream(spec)).select(
-                F.lit(spec.table).alias("feed"), F.col(spec.key).alias("key"),
-                F.struct("batch_id", "line_no", *columns).alias(spec.table))
+    def _columns(self, spec: FeedSpec) -> list[str]:
+        return list(dict.fromkeys((spec.key, *self.records[spec][1], *DELIVERY_COLUMNS)))
 
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(versions, self.records))
-        return rows.groupBy("feed", "key").agg(*(F.max(spec.table).alias(spec.table) for spec in self.records))
+    def arriving(self) -> DataFrame:
+        rows = [self.records[spec][0](self.stream(spec)).select(F.lit(spec.table).alias("feed"), *self._columns(spec))
+                for spec in self.records]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
 
-    def current(self, state: DataFrame, spec: FeedSpec) -> DataFrame:
-        return state.where(F.col("feed") == spec.table).select(f"{spec.table}.*")
+    def condensed(self, received: DataFrame) -> DataFrame:
+        rows = [self.current(received, spec).withColumn("feed", F.lit(spec.table)) for spec in self.records]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+    def current(self, received: DataFrame, spec: FeedSpec) -> DataFrame:
+        return latest_per_key(received.where(F.col("feed") == spec.table).select(*self._columns(spec)), spec.key)
 
     @property
     def feeds(self) -> tuple[FeedSpec, ...]:
@@ -122,8 +140,8 @@ class OrderLedgerJob(_RecordsJob):
 
     records = {ORDERS: (lambda rows: rows, ORDERS.columns)}
 
-    def table(self, state: DataFrame) -> DataFrame:
-        return self.current(state, ORDERS).select(*ORDERS.columns, "batch_id", "line_no")
+    def table(self, received: DataFrame) -> DataFrame:
+        return self.current(received, ORDERS).select(*ORDERS.columns, "batch_id", "line_no")
 
 
 class DailyKpisJob(_RecordsJob):
@@ -133,15 +151,15 @@ class DailyKpisJob(_RecordsJob):
                                                "discount_amount")),
                PAYMENTS: (staging.stage_payments, ("order_id", "payment_status"))}
 
-    def table(self, state: DataFrame) -> DataFrame:
-        return kpis.daily_kpis(self.current(state, ORDERS), self.current(state, PAYMENTS))
+    def table(self, received: DataFrame) -> DataFrame:
+        return kpis.daily_kpis(self.current(received, ORDERS), self.current(received, PAYMENTS))
 
 
 class RevenueAnomaliesJob(DailyKpisJob):
     """Anomaly classes of each day; a changed day reclassifies those after it."""
 
-    def table(self, state: DataFrame) -> DataFrame:
-        return kpis.anomalies(super().table(state))
+    def table(self, received: DataFrame) -> DataFrame:
+        return kpis.anomalies(super().table(received))
 
 
 class UnpaidOrdersJob(_RecordsJob):
@@ -149,8 +167,8 @@ class UnpaidOrdersJob(_RecordsJob):
 
     records = {ORDERS: (staging.stage_orders, ("order_id",)), PAYMENTS: (staging.stage_payments, ("order_id",))}
 
-    def table(self, state: DataFrame) -> DataFrame:
-        return quality.order_without_payment(self.current(state, ORDERS), self.current(state, PAYMENTS))
+    def table(self, received: DataFrame) -> DataFrame:
+        return quality.order_without_payment(self.current(received, ORDERS), self.current(received, PAYMENTS))
 
 
 class PaymentSummaryJob(_RecordsJob):
@@ -158,8 +176,8 @@ class PaymentSummaryJob(_RecordsJob):
 
     records = {PAYMENTS: (staging.stage_payments, ("payment_date", "payment_status", "payment_amount"))}
 
-    def table(self, state: DataFrame) -> DataFrame:
-        return breakdowns.payment_summary(self.current(state, PAYMENTS))
+    def table(self, received: DataFrame) -> DataFrame:
+        return breakdowns.payment_summary(self.current(received, PAYMENTS))
 
 
 class QualityIssuesDatedJob(_RecordsJob):
@@ -168,15 +186,15 @@ class QualityIssuesDatedJob(_RecordsJob):
     records = {ORDERS: (staging.conform_orders, ("order_id", "order_date", "order_amount", "discount_amount")),
                PAYMENTS: (staging.conform_payments, ("payment_id", "order_id", "payment_date", "payment_amount"))}
 
-    def table(self, state: DataFrame) -> DataFrame:
-        return quality.quality_issues_dated(self.current(state, ORDERS), self.current(state, PAYMENTS))
+    def table(self, received: DataFrame) -> DataFrame:
+        return quality.quality_issues_dated(self.current(received, ORDERS), self.current(received, PAYMENTS))
 
 
 class BatchValidationJob(FeedStreamJob):
     """Violations per batch, table and rule.
 
-    The state counts, per batch, the rows that break a value rule and the rows that refer to an id, and notes
-    which batches bring that id. A parent in the same or an earlier batch clears a reference; a later one doesn't.
+    Stored are the rows that break a value rule, those that refer to an id, and which batches bring that id. A
+    parent in the same or an earlier batch clears a reference; a later one doesn't.
     """
 
     feeds = FEEDS
@@ -198,15 +216,22 @@ class BatchValidationJob(FeedStreamJob):
             marks.append(F.array(mark(self.referred_by[spec].table, key, F.col(spec.key), 0)))
         return self.stream(spec).select("batch_id", F.explode(F.concat(*marks)).alias("mark")).select("batch_id", "mark.*")
 
-    def state(self) -> DataFrame:
-        marks = reduce(DataFrame.unionByName, map(self._marks, self.feeds))
-        return marks.groupBy("table_name", "rule", "ref", "batch_id").agg(
-            F.sum("rows").alias("rows"), F.bool_or(F.col("rows") == 0).alias("brings"))
-
-    def table(self, state: DataFrame) -> DataFrame:
-        references = state.where("rule = 'foreign_key'")
-        first = references.where("brings").groupBy("table_name", "ref").agg(F.min("batch_id").alias("first_batch"))
-        unresolved = references.where("rows > 0").join(first, ["table_name", "ref"], "left").where(
+    def arriving(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(self._marks, self.feeds))
+
+    def condensed(self, received: DataFrame) -> DataFrame:
+        # Rows that bring an id count 0, so they stay apart from those that refer to it.
+        brings = F.col("rows") == 0
+        return received.groupBy("table_name", "rule", "ref", "batch_id", brings).agg(F.sum("rows").alias("rows"))
+
+    def table(self, received: DataFrame) -> DataFrame:
+        is_reference = F.col("rule") == "foreign_key"
+        references = received.where(is_reference)
+        first = references.where("rows = 0").groupBy("table_name", "ref").agg(F.min("batch_id").alias("first_batch"))
+        # Counted per batch before the join, so an id to which many rows refer is spread.
+        referring = references.where("rows > 0").groupBy("table_name", "ref", "batch_id").agg(F.sum("rows").alias("rows"))
+        unresolved = referring.join(first, ["table_name", "ref"], "left").where(
             F.col("first_batch").isNull() | (F.col("first_batch") > F.col("batch_id")))
-        counts = state.where("rule <> 'foreign_key'").unionByName(unresolved.drop("first_batch"))
+        counts = received.where(~is_reference).select("batch_id", "table_name", "rule", "rows").unionByName(
+            unresolved.select("batch_id", "table_name", F.lit("foreign_key").alias("rule"), "rows"))
         return counts.groupBy("batch_id", "table_name", "rule").agg(F.sum("rows").alias("violations"))

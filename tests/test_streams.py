@@ -90,3 +90,15 @@ def test_paid_orders_leave_the_table_of_unpaid_ones(spark, scratch):
     payments.write.mode("append").parquet(f"{landing}/payment_feed")
     job.run()
     assert job.result().count() == 0
+
+
+@pytest.mark.parametrize("job_class,batch_query", [(jobs.DailyKpisJob, queries.daily_kpis),
+                                                   (jobs.BatchValidationJob, queries.feed_validation_report)])
+def test_records_lie_in_few_files_and_not_in_executor_memory(spark, landed, scratch, job_class, batch_query):
+    root, landing = landed
+    job = job_class(spark, landing, scratch)
+    job.max_places = 1
+    query = job.run()
+    assert query.lastProgress.stateOperators == []
+    assert len(job._finished()["rows"]) == 1
+    assert _rows(job.result()) == _rows(batch_query(spark, root))
