@@ -15,6 +15,7 @@ from ledgerkpi.functions.numeric import net_value
 
 ORDER_STATUSES = ("completed", "pending", "cancelled")
 PAYMENT_STATUSES = ("success", "failed", "pending")
+CUSTOMER_PARTS = 16
 
 
 def _issue(df: DataFrame, issue_type: str, key: str) -> DataFrame:
@@ -41,17 +42,25 @@ def unknown_keys(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
             .join(parents.select(key).distinct(), key, "left_anti"))
 
 
+def mark_unknown(orders: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Adds ``_unknown`` to each order: true if its customer id is among the ``unknown`` ones, else null.
+
+    Each id is joined in ``CUSTOMER_PARTS`` parts. An order's part follows from
+    its own id, so the orders of one customer are dealt to several tasks.
+    """
+    parts = unknown.withColumn("_unknown", F.lit(True)).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
+    dealt = orders.withColumn("_part", F.pmod(F.hash("order_id"), F.lit(CUSTOMER_PARTS)))
+    return dealt.join(parts, ["customer_id", "_part"], "left").drop("_part")
+
+
 def order_without_customer(orders: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """Orders whose customer id equals no delivered customer id; a null id is reported.
 
     Only the unknown ids, usually few, are joined back to the orders, so the
-    join can be broadcast at run time and a customer holding many orders is
-    never shuffled on its key.
+    join can be broadcast at run time.
     """
-    unknown = unknown_keys(orders, customer_rows, "customer_id")
-    flagged = orders.join(unknown, "customer_id", "left_semi").unionByName(
-        orders.where(F.col("customer_id").isNull()))
-    return _issue(flagged, "order_without_customer", "order_id")
+    marked = mark_unknown(orders, unknown_keys(orders, customer_rows, "customer_id"))
+    return _issue(marked.where(F.col("customer_id").isNull() | F.col("_unknown")), "order_without_customer", "order_id")
 
 
 def order_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -93,13 +102,12 @@ def with_reasons(orders: DataFrame, payments: DataFrame, customer_rows: DataFram
     """Adds ``reasons`` to each current order: the order rules it breaks, in alphabetical order.
 
     The customer side is reduced to the unknown customer ids (usually few, so
-    the join can be broadcast at run time and a customer holding many orders
-    is not shuffled on its key); the payment side to distinct order ids. Both
-    join as flags, so each order stays one row.
+    the join can be broadcast at run time); the payment side to distinct order
+    ids. Both join as flags, so each order stays one row.
     """
-    unknown = unknown_keys(orders, customer_rows, "customer_id").withColumn("_unknown", F.lit(True))
+    unknown = unknown_keys(orders, customer_rows, "customer_id")
     paid = payments.select("order_id").distinct().withColumn("_has_payment", F.lit(True))
-    flagged = orders.join(unknown, "customer_id", "left").join(paid, "order_id", "left")
+    flagged = mark_unknown(orders, unknown).join(paid, "order_id", "left")
     no_customer = F.col("customer_id").isNull() | F.col("_unknown").isNotNull()
     reasons = F.array_compact(F.array(
         *_value_reasons(), F.when(no_customer, F.lit("order_without_customer")),
