@@ -70,8 +70,9 @@ def _explode_failures(df: DataFrame, spec: FeedSpec, failures: list[Column]) ->
     if not failures:
         return df.sparkSession.createDataFrame([], schema)
     found = F.array_compact(F.array(*failures))
-    exploded = df.select(F.col(spec.key).alias("row_key"), "batch_id", "line_no",
-                         F.explode(found).alias("_f"))
+    # Arrays with a lambda are evaluated without generated code, so only rows with a failure get there.
+    exploded = df.where(F.coalesce(*failures).isNotNull()).select(
+        F.col(spec.key).alias("row_key"), "batch_id", "line_no", F.explode(found).alias("_f"))
     return exploded.select(F.lit(spec.table).alias("table_name"), F.col("_f.rule").alias("rule"),
                            F.col("_f.column_name").alias("column_name"), "row_key",
                            "batch_id", "line_no")
@@ -102,9 +103,18 @@ def _type_failures(spec: FeedSpec) -> list[Column]:
     return fails
 
 
+def _value_failures(spec: FeedSpec) -> list[Column]:
+    return _null_failures(spec) + _check_failures(spec) + _type_failures(spec)
+
+
 def value_failures(spec: FeedSpec) -> Column:
     """Everything a row's own values break, as an array of struct(rule, column_name)."""
-    return F.array_compact(F.array(*_null_failures(spec), *_check_failures(spec), *_type_failures(spec)))
+    return F.array_compact(F.array(*_value_failures(spec)))
+
+
+def breaks_value_rule(spec: FeedSpec) -> Column:
+    """Whether a row has any of the ``value_failures``; much cheaper than these."""
+    return F.coalesce(*_value_failures(spec)).isNotNull()
 
 
 def feed_null_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -124,7 +134,7 @@ def feed_type_violations(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def feed_value_violations(feeds: Feeds) -> DataFrame:
     """Every null, check, type and width violation, each feed read once."""
-    return _union([_explode_failures(df, spec, _null_failures(spec) + _check_failures(spec) + _type_failures(spec))
+    return _union([_explode_failures(df, spec, _value_failures(spec))
                    for spec, df in feeds.by_spec()])
 
 

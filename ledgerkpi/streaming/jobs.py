@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkpi.operators import breakdowns, kpis, quality, staging
-from ledgerkpi.operators.table_rules import value_failures
+from ledgerkpi.operators.table_rules import breaks_value_rule, value_failures
 from ledgerkpi.operators.versions import latest_per_key
 from ledgerkpi.sources.feeds import CUSTOMERS, DELIVERY_COLUMNS, FEEDS, ORDERS, PAYMENTS, FeedSpec, read_feed_stream
 
@@ -208,13 +208,17 @@ class BatchValidationJob(FeedStreamJob):
                             F.lit(rows).cast("bigint").alias("rows"))
 
         key = F.lit("foreign_key")
-        marks = [F.transform(value_failures(spec), lambda f: mark(spec.table, f["rule"], F.lit(None).cast("string"), 1))]
+        none = F.array().cast("array<struct<table_name: string, rule: string, ref: string, rows: bigint>>")
+        marks = [F.when(F.col("broken"), F.transform(
+            value_failures(spec), lambda f: mark(spec.table, f["rule"], F.lit(None).cast("string"), 1))).otherwise(none)]
         if spec in self.refers:
             ref = F.col(self.refers[spec])
-            marks.append(F.filter(F.array(mark(spec.table, key, ref, 1)), lambda m: m["ref"].isNotNull()))
+            marks.append(F.when(ref.isNotNull(), F.array(mark(spec.table, key, ref, 1))).otherwise(none))
         if spec in self.referred_by:
             marks.append(F.array(mark(self.referred_by[spec].table, key, F.col(spec.key), 0)))
-        return self.stream(spec).select("batch_id", F.explode(F.concat(*marks)).alias("mark")).select("batch_id", "mark.*")
+        # Known before the arrays are built, as few rows break a rule and listing what they break is slow.
+        rows = self.stream(spec).withColumn("broken", breaks_value_rule(spec))
+        return rows.select("batch_id", F.explode(F.concat(*marks)).alias("mark")).select("batch_id", "mark.*")
 
     def arriving(self) -> DataFrame:
         return reduce(DataFrame.unionByName, map(self._marks, self.feeds))

@@ -5,6 +5,7 @@ from feeds_builder import write_feeds
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerkpi.operators.table_rules import breaks_value_rule, value_failures
 from ledgerkpi.plans import queries
 from ledgerkpi.sources.feeds import FEEDS, read_feed
 from ledgerkpi.streaming import jobs
@@ -102,3 +103,11 @@ def test_records_lie_in_few_files_and_not_in_executor_memory(spark, landed, scra
     assert query.lastProgress.stateOperators == []
     assert len(job._finished()["rows"]) == 1
     assert _rows(job.result()) == _rows(batch_query(spark, root))
+
+
+def test_rows_that_break_a_value_rule_are_known_without_listing_what_they_break(spark, landed):
+    for spec in FEEDS:
+        rows = read_feed(spark, landed[0], spec).select(
+            breaks_value_rule(spec).alias("breaks"), F.size(value_failures(spec)).alias("failures")).collect()
+        assert rows and all(r.breaks == (r.failures > 0) for r in rows)
+        assert "lambda" not in str(breaks_value_rule(spec))
