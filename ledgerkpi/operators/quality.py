@@ -185,14 +185,16 @@ def quality_issues_dated(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Ledger issues with a date and an entity type.
 
     Unpaid orders are dated by their order day, mismatched payments by the
-    payment's own day. An unparseable date gives a null ``issue_date``.
+    payment's own day. An unparseable date gives a null ``issue_date``. One
+    join finds both, so each table is shuffled once.
     """
-    paid = payments.select("order_id").distinct()
-    unpaid = orders.join(paid, "order_id", "left_anti").select(
-        F.lit("order_without_payment").alias("issue_type"),
-        F.col("order_date").alias("issue_date"), F.lit("order").alias("entity_type"),
-        F.col("order_id").alias("issue_key"))
-    mismatched = payment_amount_mismatch(payments, orders).select(
-        "issue_type", F.col("payment_date").alias("issue_date"),
-        F.lit("payment").alias("entity_type"), "issue_key")
-    return unpaid.unionByName(mismatched)
+    nets = orders.select("order_id", "order_date", net_value("order_amount", "discount_amount").alias("_net"))
+    paid = payments.select("order_id", "payment_id", "payment_date", "payment_amount", F.lit(True).alias("_paid"))
+
+    def issue(issue_type: str, date: str, entity_type: str, key: str) -> Column:
+        return F.struct(F.lit(issue_type).alias("issue_type"), F.col(date).alias("issue_date"),
+                        F.lit(entity_type).alias("entity_type"), F.col(key).alias("issue_key"))
+
+    found = F.when(F.col("_paid").isNull(), issue("order_without_payment", "order_date", "order", "order_id")).when(
+        F.col("payment_amount") != F.col("_net"), issue("payment_amount_mismatch", "payment_date", "payment", "payment_id"))
+    return nets.join(paid, "order_id", "left").select(found.alias("_issue")).where("_issue IS NOT NULL").select("_issue.*")

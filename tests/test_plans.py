@@ -64,3 +64,8 @@ def test_each_large_feed_is_read_once(spark):
         text = plan(getattr(q, name)(spark, root))
         for feed in ("order_feed", "payment_feed"):
             assert len(re.findall(f"FileScan.*{feed}", text)) == 1, (name, feed)
+
+
+def test_dated_issues_join_payments_to_orders_once(spark):
+    text = plan(q.quality_issues_dated(spark, f"{data_dir()}/sf0.001"))
+    assert len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", text)) == 1
