@@ -105,6 +105,24 @@ def test_records_lie_in_few_files_and_not_in_executor_memory(spark, landed, scra
     assert _rows(job.result()) == _rows(batch_query(spark, root))
 
 
+def test_shuffles_get_more_partitions_as_rows_gather(spark, landed, scratch):
+    seen = []
+
+    class Observed(jobs.DailyKpisJob):
+        rows_per_partition = 1
+
+        def table(self, received):
+            seen.append((received.count(), int(received.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+            return super().table(received)
+
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    job = Observed(spark, landed[1], scratch)
+    job.run()
+    assert seen[-1][0] > before and all(partitions == max(before, rows) for rows, partitions in seen)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before
+    assert _rows(job.result()) == _rows(queries.daily_kpis(spark, landed[0]))
+
+
 def test_rows_that_break_a_value_rule_are_known_without_listing_what_they_break(spark, landed):
     for spec in FEEDS:
         rows = read_feed(spark, landed[0], spec).select(
