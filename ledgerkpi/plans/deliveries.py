@@ -19,12 +19,13 @@ from pyspark.sql.types import StructType
 
 from ledgerkpi.operators import kpis, quality
 from ledgerkpi.operators.table_rules import review_validation, validate_onto
-from ledgerkpi.operators.versions import latest_per_key, merge
+from ledgerkpi.operators.versions import latest_per_key
 from ledgerkpi.plans.run_log import end_run, now_utc, read_runs, start_run
-from ledgerkpi.plans.runners import read_ledger, refusal
+from ledgerkpi.plans.runners import read_ledger, refusal, write_merged
 from ledgerkpi.plans.views import LedgerView
+from ledgerkpi.session import settings, task_settings
 from ledgerkpi.sources.feeds import FEEDS, Feeds, feed_schema, read_csv_delivery
-from ledgerkpi.sources.keyed_tables import read_keyed, write_keyed
+from ledgerkpi.sources.keyed_tables import buckets_for, read_keyed, write_keyed
 from ledgerkpi.sources.sinks import append_rows, export_csv, write_table, write_tables
 
 
@@ -51,13 +52,20 @@ def current_ledger(spark: SparkSession, ledger_root: str, runs_path: str) -> Fee
 
 def start_ledger(feeds: Feeds, ledger_root: str) -> Feeds:
     """Take over existing rows, unchecked, as the ledger before the first load."""
-    return Feeds(*(write_keyed(latest_per_key(df.drop("ingested_at"), spec.key), f"{_version(ledger_root, 0)}/{spec.table}", spec.key)
-                   for spec, df in feeds.by_spec()))
+    tables = []
+    for spec, df in feeds.by_spec():
+        spark, rows = df.sparkSession, df.count()
+        buckets = buckets_for(rows)
+        # Shuffled to as many partitions as buckets, the current rows lie in their buckets when they are found.
+        with settings(spark, task_settings(spark, rows) | {"spark.sql.shuffle.partitions": str(buckets)}):
+            tables.append(write_keyed(latest_per_key(df.drop("ingested_at"), spec.key),
+                                      f"{_version(ledger_root, 0)}/{spec.table}", spec.key, buckets, spread=False))
+    return Feeds(*tables)
 
 
 def merge_into(stored: Feeds, delivery: Feeds, target: str) -> Feeds:
     """Write the ledger with the delivery merged into it to the new folder ``target``."""
-    return Feeds(*(write_keyed(merge(old, new, spec.key), f"{target}/{spec.table}", spec.key, spread=False)
+    return Feeds(*(write_merged(old, new, spec.key, f"{target}/{spec.table}")
                    for (spec, old), new in zip(stored.by_spec(), delivery.frames())))
 
 
