@@ -25,7 +25,6 @@ micro-batches. Each micro-batch reads all of them: choose a trigger interval tha
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -37,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerkpi.operators import breakdowns, kpis, quality, staging
 from ledgerkpi.operators.table_rules import breaks_value_rule, value_failures
 from ledgerkpi.operators.versions import latest_per_key
+from ledgerkpi.session import ROWS_PER_TASK, task_settings
 from ledgerkpi.sources.feeds import CUSTOMERS, DELIVERY_COLUMNS, FEEDS, ORDERS, PAYMENTS, FeedSpec, read_feed_stream
 
 
@@ -50,8 +50,8 @@ class FeedStreamJob:
 
     feeds: tuple[FeedSpec, ...] = ()
     max_places = 50
-    #: Shuffles get so many partitions that each holds about this many stored rows, however many there are.
-    rows_per_partition = 250_000
+    #: Scans and shuffles get so many partitions that each holds about this many stored rows, however many there are.
+    rows_per_partition = ROWS_PER_TASK
 
     def __init__(self, spark: SparkSession, landing_root: str, work_root: str, max_files_per_trigger: int | None = 1):
         self.spark = spark
@@ -84,19 +84,21 @@ class FeedStreamJob:
     def run(self, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
         """Start the query; with ``available_now`` wait until all that has landed is processed."""
         places = f"{self.work}/tables/{uuid.uuid4().hex}"
-        least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        least = self.spark.conf.get("spark.sql.shuffle.partitions")
 
         def replace_table(new: DataFrame, epoch: int) -> None:
             spark = new.sparkSession  # the query's own copy of the session, so its settings change no other work
             last = self._finished(epoch) if epoch else None
             rows = [*(last["rows"] if last else []), f"{places}/rows-{epoch}"]
-            new.write.parquet(rows[-1])
+            new.write.option("maxRecordsPerFile", self.rows_per_partition).parquet(rows[-1])
             received = spark.read.schema(new.schema).parquet(*rows)
-            partitions = max(least, math.ceil(received.count() / self.rows_per_partition))
-            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.shuffle.partitions", least)
+            for name, value in task_settings(spark, received.count(), self.rows_per_partition).items():
+                spark.conf.set(name, value)
             if len(rows) > self.max_places:
                 rows = [f"{places}/condensed-{epoch}"]
-                self.condensed(received).select(*new.columns).write.parquet(rows[0])
+                self.condensed(received).select(*new.columns).write.option(
+                    "maxRecordsPerFile", self.rows_per_partition).parquet(rows[0])
                 received = spark.read.schema(new.schema).parquet(*rows)
             place = f"{places}/{epoch % 2}"
             self.table(received).write.mode("overwrite").parquet(place)

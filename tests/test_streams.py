@@ -123,6 +123,21 @@ def test_shuffles_get_more_partitions_as_rows_gather(spark, landed, scratch):
     assert _rows(job.result()) == _rows(queries.daily_kpis(spark, landed[0]))
 
 
+@pytest.mark.parametrize("job_class", [jobs.OrderLedgerJob])
+def test_stored_rows_are_read_by_more_tasks_as_they_gather(spark, landed, scratch, job_class):
+    seen = []
+
+    class Observed(job_class):
+        rows_per_partition = 1
+
+        def table(self, received):
+            seen.append((received.count(), received.rdd.getNumPartitions()))
+            return super().table(received)
+
+    Observed(spark, landed[1], scratch).run()
+    assert seen and all(tasks >= rows for rows, tasks in seen)
+
+
 def test_rows_that_break_a_value_rule_are_known_without_listing_what_they_break(spark, landed):
     for spec in FEEDS:
         rows = read_feed(spark, landed[0], spec).select(
