@@ -123,7 +123,7 @@ def test_shuffles_get_more_partitions_as_rows_gather(spark, landed, scratch):
     assert _rows(job.result()) == _rows(queries.daily_kpis(spark, landed[0]))
 
 
-@pytest.mark.parametrize("job_class", [jobs.OrderLedgerJob])
+@pytest.mark.parametrize("job_class", [jobs.OrderLedgerJob, jobs.PaymentSummaryJob])
 def test_stored_rows_are_read_by_more_tasks_as_they_gather(spark, landed, scratch, job_class):
     seen = []
 
