@@ -177,7 +177,9 @@ class UnpaidOrdersJob(_RecordsJob):
     records = {ORDERS: (staging.stage_orders, ("order_id",)), PAYMENTS: (staging.stage_payments, ("order_id",))}
 
     def table(self, received: DataFrame) -> DataFrame:
-        return quality.order_without_payment(self.current(received, ORDERS), self.current(received, PAYMENTS))
+        # Only an order's id matters, and all its versions share it, so none has to be chosen.
+        orders = received.where(F.col("feed") == ORDERS.table).select("order_id").distinct()
+        return quality.order_without_payment(orders, self.current(received, PAYMENTS))
 
 
 class PaymentSummaryJob(_RecordsJob):

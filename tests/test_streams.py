@@ -138,6 +138,19 @@ def test_stored_rows_are_read_by_more_tasks_as_they_gather(spark, landed, scratc
     assert seen and all(tasks >= rows for rows, tasks in seen)
 
 
+def test_unpaid_orders_need_no_order_version(spark, landed, scratch):
+    plans = []
+
+    class Observed(jobs.UnpaidOrdersJob):
+        def table(self, received):
+            table = super().table(received)
+            plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+            return table
+
+    Observed(spark, landed[1], scratch).run()
+    assert plans and all(plan.count("Window [") == 1 for plan in plans)  # that of the payments
+
+
 def test_rows_that_break_a_value_rule_are_known_without_listing_what_they_break(spark, landed):
     for spec in FEEDS:
         rows = read_feed(spark, landed[0], spec).select(
