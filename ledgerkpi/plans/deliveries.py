@@ -21,7 +21,7 @@ from ledgerkpi.operators import kpis, quality
 from ledgerkpi.operators.table_rules import review_validation, validate_onto
 from ledgerkpi.operators.versions import latest_per_key
 from ledgerkpi.plans.run_log import end_run, now_utc, read_runs, start_run
-from ledgerkpi.plans.runners import read_ledger, refusal, write_merged
+from ledgerkpi.plans.runners import LEDGER_FILES, read_ledger, refusal, write_merged
 from ledgerkpi.plans.views import LedgerView
 from ledgerkpi.session import settings, task_settings
 from ledgerkpi.sources.feeds import FEEDS, Feeds, feed_schema, read_csv_delivery
@@ -57,7 +57,7 @@ def start_ledger(feeds: Feeds, ledger_root: str) -> Feeds:
         spark, rows = df.sparkSession, df.count()
         buckets = buckets_for(rows)
         # Shuffled to as many partitions as buckets, the current rows lie in their buckets when they are found.
-        with settings(spark, task_settings(spark, rows) | {"spark.sql.shuffle.partitions": str(buckets)}):
+        with settings(spark, LEDGER_FILES | task_settings(spark, rows) | {"spark.sql.shuffle.partitions": str(buckets)}):
             tables.append(write_keyed(latest_per_key(df.drop("ingested_at"), spec.key),
                                       f"{_version(ledger_root, 0)}/{spec.table}", spec.key, buckets, spread=False))
     return Feeds(*tables)

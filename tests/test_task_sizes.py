@@ -32,3 +32,15 @@ def test_large_ledgers_get_more_buckets(spark, tmp_path, feeds, monkeypatch):
     assert keyed_tables.buckets_of(later.orders, "order_id") == 120
     assert later.orders.count() == later.orders.select("order_id").distinct().count() == 80
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_new_ledger_is_shuffled_once_and_packed_well(tmp_path, feeds, monkeypatch):
+    seen = []
+
+    def write(df, path, key, buckets, spread):
+        seen.append((plan(df).count("Exchange hashpartitioning"), spread, df.sparkSession.conf.get("spark.sql.parquet.compression.codec")))
+        return keyed_tables.write_keyed(df, path, key, buckets, spread)
+
+    monkeypatch.setattr(deliveries, "write_keyed", write)
+    deliveries.start_ledger(feeds, f"{tmp_path}/ledger")
+    assert seen == [(1, False, "zstd")] * 4
