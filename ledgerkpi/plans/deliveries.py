@@ -71,7 +71,7 @@ def merge_into(stored: Feeds, delivery: Feeds, target: str) -> Feeds:
 
 def export_ledger(ledger: Feeds, path: str) -> int:
     """Write the ledger's dated issues and daily KPIs as CSV; returns the number of issues."""
-    view = LedgerView(ledger)
+    view = LedgerView(ledger, stored=True)
     issues = export_csv(quality.quality_issues_dated(view.orders, view.payments), f"{path}/quality_issues",
                         [F.col("issue_date").asc_nulls_last(), "issue_key", "issue_type"])
     export_csv(kpis.ledger_daily_kpis(view.orders, view.payments), f"{path}/daily_kpis",

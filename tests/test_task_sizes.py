@@ -4,6 +4,7 @@ import pytest
 from feeds_builder import write_feeds
 
 from ledgerkpi.plans import deliveries
+from ledgerkpi.plans.views import LedgerView
 from ledgerkpi.sources import keyed_tables
 from ledgerkpi.sources.feeds import Feeds
 
@@ -44,3 +45,10 @@ def test_a_new_ledger_is_shuffled_once_and_packed_well(tmp_path, feeds, monkeypa
     monkeypatch.setattr(deliveries, "write_keyed", write)
     deliveries.start_ledger(feeds, f"{tmp_path}/ledger")
     assert seen == [(1, False, "zstd")] * 4
+
+
+def test_stored_ledgers_are_exported_without_choosing_versions_again(tmp_path, feeds):
+    ledger = deliveries.start_ledger(feeds, f"{tmp_path}/ledger")
+    view, chosen = LedgerView(ledger, stored=True), LedgerView(ledger)
+    assert "Window" not in plan(view.orders) + plan(view.payments) and "Window" in plan(chosen.orders)
+    assert view.orders.exceptAll(chosen.orders).isEmpty() and view.payments.count() == chosen.payments.count() == 40
