@@ -11,13 +11,14 @@ serialise thousands of jobs, so the accepted set is found as a fixed point:
    in candidate batches up to their own batch (or in the batch itself), plus
    parents already in the ledger. Drop every candidate with an unresolved
    reference.
-3. Repeat until nothing is dropped; each repeat re-judges only the ids with
-   a parent in a batch dropped by the previous step.
+3. Repeat until nothing is dropped.
 
 Resolution only gets harder as the set shrinks, so no truly accepted batch
 is ever dropped; and since a batch only depends on earlier batches, the
-fixed point equals the sequential result. Each round joins per-(id, batch)
-reference counts, pre-aggregated once, with per-id first-batch values: a
+fixed point equals the sequential result. Children are joined with their
+parents once. What a round then needs is only which earlier batches could
+resolve how many references of a batch, so references with the same earlier
+batches are one row, and rounds read far fewer rows than were delivered. A
 customer holding many orders contributes one row per batch, not one per
 order. The accepted set has one row per batch, bounded by the calendar, and
 is checkpointed each round to keep the plan short.
@@ -30,13 +31,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkpi.operators.table_rules import check_violations, null_violations, type_violations
+from ledgerkpi.operators.table_rules import feed_value_violations
 from ledgerkpi.sources.feeds import Feeds
 
 
-STORED = 0  # stands for the batch of all ids that are in the ledger before the first batch
-
-
 def batch_ids(feeds: Feeds) -> DataFrame:
     """Distinct batch ids present in any of the four feeds."""
     out = None
@@ -48,66 +46,31 @@ def batch_ids(feeds: Feeds) -> DataFrame:
 
 def row_rule_counts(feeds: Feeds) -> DataFrame:
     """Per batch, the number of not_null, check, type and width violation rows."""
-    rows = (null_violations(feeds).unionByName(check_violations(feeds))
-            .unionByName(type_violations(feeds)))
-    return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_violations"))
-
-
-@dataclass
-class _Reference:
-    refs: DataFrame      # (ref, batch_id, n): child rows per referenced id and batch
-    parents: DataFrame   # (ref, batch_id): batches that deliver the parent id
-
+    return feed_value_violations(feeds).groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_violations"))
 
-def _references(feeds: Feeds, stored: Feeds | None) -> list[_Reference]:
-    """What orders and payments refer to; ids that are stored already count as delivered in batch STORED."""
-    def refs(child: DataFrame, column: str) -> DataFrame:
-        return (child.where(F.col(column).isNotNull())
-                .groupBy(F.col(column).alias("ref"), "batch_id")
-                .agg(F.count(F.lit(1)).alias("n")))
 
-    def parents(table: str, key: str) -> DataFrame:
-        delivered = getattr(feeds, table).select(F.col(key).alias("ref"), "batch_id").distinct()
-        if stored is None:
-            return delivered
-        return delivered.unionByName(getattr(stored, table).select(F.col(key).alias("ref"), F.lit(STORED).alias("batch_id")))
+def _open_references(child: DataFrame, column: str, parent: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
+    """References that only an earlier batch can resolve: (batch_id, earlier, n).
 
-    return [_Reference(refs(feeds.orders, "customer_id"), parents("customers", "customer_id")),
-            _Reference(refs(feeds.payments, "order_id"), parents("orders", "order_id"))]
-
-
-def _unresolved(reference: _Reference, accepted: DataFrame) -> DataFrame:
-    """(batch_id, n) of references not resolved by accepted or stored parents.
-
-    A stored parent resolves every batch; a parent in an accepted batch
-    resolves batches from that one on; a parent in the batch itself always
-    resolves.
+    ``n`` rows of the batch refer to ids that the batches ``earlier`` bring. Ids that are stored or come in the
+    batch itself are resolved whatever happens to other batches, and left out.
     """
-    before = accepted.sparkSession.createDataFrame([(STORED,)], "batch_id long")
-    avail = accepted.select("batch_id").unionByName(before).withColumn("_from", F.col("batch_id"))
-    first = (reference.parents.join(avail, "batch_id", "inner")
-             .groupBy("ref").agg(F.min("_from").alias("_first")))
-    same = reference.parents.withColumn("_same", F.lit(True))
-    joined = (reference.refs.join(first, "ref", "left")
-              .join(same, ["ref", "batch_id"], "left"))
-    bad = ((F.col("_first").isNull() | (F.col("_first") > F.col("batch_id")))
-           & F.col("_same").isNull())
-    return joined.where(bad).select("batch_id", "n")
-
-
-def _touched_by(reference: _Reference, refused: DataFrame) -> _Reference:
-    """The part of a reference whose ids have a parent delivered in ``refused`` batches."""
-    ids = reference.parents.join(refused, "batch_id", "left_semi").select("ref").distinct()
-    return _Reference(reference.refs.join(ids, "ref", "left_semi"),
-                      reference.parents.join(ids, "ref", "left_semi"))
+    refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("ref"), "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    if stored is not None:
+        refs = refs.join(stored.select(F.col(key).alias("ref")), "ref", "left_anti")
+    brought = parent.groupBy(F.col(key).alias("ref")).agg(F.collect_set("batch_id").alias("brought"))
+    known = refs.join(brought, "ref", "left").withColumn("brought", F.coalesce("brought", F.array().cast("array<bigint>")))
+    earlier = F.array_sort(F.filter("brought", lambda batch: batch < F.col("batch_id")))
+    return (known.where(~F.array_contains("brought", F.col("batch_id")))
+            .groupBy("batch_id", earlier.alias("earlier")).agg(F.sum("n").alias("n")))
 
 
-def _fk_counts(references: list[_Reference], accepted: DataFrame) -> DataFrame:
-    parts = [_unresolved(r, accepted) for r in references]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("batch_id").agg(F.sum("n").alias("fk_violations"))
+def _unresolved(references: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per batch, the references to ids that no accepted batch brought before: (batch_id, fk_violations)."""
+    brings = accepted.select(F.col("batch_id").alias("_from"), F.lit(True).alias("_resolved"))
+    judged = (references.withColumn("_from", F.explode_outer("earlier")).join(brings, "_from", "left")
+              .groupBy("_id", "batch_id", "n").agg(F.count("_resolved").alias("_resolved")))
+    return judged.where("_resolved = 0").groupBy("batch_id").agg(F.sum("n").alias("fk_violations"))
 
 
 @dataclass
@@ -126,26 +89,22 @@ def replay(feeds: Feeds, stored: Feeds | None = None) -> ReplayResult:
     is the number of violation rows of a refused batch against the final
     ledger state, 0 for accepted ones.
     """
-    candidates = batch_ids(feeds)
+    candidates = batch_ids(feeds).checkpoint()
     # One row per batch: checkpointed, so the row rules run once.
     row_counts = row_rule_counts(feeds).checkpoint()
-    references = [_Reference(r.refs.checkpoint(), r.parents.checkpoint()) for r in _references(feeds, stored)]
+    customers, orders = (None, None) if stored is None else (stored.customers, stored.orders)
+    references = (_open_references(feeds.orders, "customer_id", feeds.customers, "customer_id", customers)
+                  .unionByName(_open_references(feeds.payments, "order_id", feeds.orders, "order_id", orders))
+                  .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
 
     accepted = candidates.join(row_counts, "batch_id", "left_anti").checkpoint()
-    # The first round judges every reference. Later rounds only re-judge ids
-    # with a parent in a batch refused by the round before: no other id can
-    # lose its resolution when those batches leave the accepted set.
-    failing = _fk_counts(references, accepted).join(accepted, "batch_id", "left_semi")
     while True:  # ends: each round refuses a batch or is the last
-        refused = failing.select("batch_id").distinct().checkpoint()
+        fk = _unresolved(references, accepted).checkpoint()
+        refused = fk.join(accepted, "batch_id", "left_semi")
         if refused.isEmpty():
             break
         accepted = accepted.join(refused, "batch_id", "left_anti").checkpoint()
-        touched = [_touched_by(r, refused) for r in references]
-        failing = _fk_counts(touched, accepted).join(accepted, "batch_id", "left_semi")
 
-    # Unresolved references of every batch against the final accepted set.
-    fk = _fk_counts(references, accepted)
     decided = (candidates.join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left")
                .join(row_counts, "batch_id", "left").join(fk, "batch_id", "left"))
     is_accepted = F.coalesce(F.col("accepted"), F.lit(False))

@@ -3,7 +3,7 @@
 import pytest
 
 from feeds_builder import write_feeds
-from ledgerkpi.operators.ledger import replay
+from ledgerkpi.operators.ledger import replay, row_rule_counts
 from ledgerkpi.plans import queries as q
 from ledgerkpi.plans import queries_sql
 from ledgerkpi.plans.deliveries import start_ledger
@@ -115,3 +115,10 @@ def test_replay_on_sample_matches_sequential_load(spark, sample):
     got = sorted((r.batch_id, r.accepted, r.orders_after, r.payments_after)
                  for r in q.ledger_replay(spark, root).collect())
     assert got == brute_force(duckdb_connection(root))
+
+
+def test_value_rules_read_each_feed_once(spark, tmp_path):
+    write_feeds(spark, str(tmp_path), CUSTOMERS, ORDERS, PAYMENTS, TARGETS)
+    counts = row_rule_counts(Feeds.read(spark, str(tmp_path)))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("FileScan") == 4
+    assert [tuple(r) for r in counts.collect()] == [(20250102, 1)]
