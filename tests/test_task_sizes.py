@@ -3,7 +3,8 @@
 import pytest
 from feeds_builder import write_feeds
 
-from ledgerkpi.plans import deliveries
+from ledgerkpi.operators.versions import latest_per_key
+from ledgerkpi.plans import deliveries, runners
 from ledgerkpi.plans.views import LedgerView
 from ledgerkpi.sources import keyed_tables
 from ledgerkpi.sources.feeds import Feeds
@@ -52,3 +53,20 @@ def test_stored_ledgers_are_exported_without_choosing_versions_again(tmp_path, f
     view, chosen = LedgerView(ledger, stored=True), LedgerView(ledger)
     assert "Window" not in plan(view.orders) + plan(view.payments) and "Window" in plan(chosen.orders)
     assert view.orders.exceptAll(chosen.orders).isEmpty() and view.payments.count() == chosen.payments.count() == 40
+
+
+def test_staged_orders_are_shuffled_once_for_all_tables(spark, tmp_path, feeds, monkeypatch):
+    plans = {}
+
+    def write(tables, root):
+        plans.update({name: plan(df) for name, df in tables.items()})
+        return write_tables(tables, root)
+
+    write_tables = runners.write_tables
+    monkeypatch.setattr(runners, "write_tables", write)
+    for _ in range(2):  # the second run replaces the tables of the first
+        runners.staging_refresh(spark, feeds, f"{tmp_path}/out")
+    assert "hashpartitioning(order_id" not in plans["product_revenue"] + plans["missing_dates"]
+    sizes = {r.table_name: r.rows for r in runners.table_sizes(spark, f"{tmp_path}/out").collect()}
+    assert (sizes["stage_orders"], sizes["stage_payments"], sizes["product_revenue"], sizes["quality_issues"]) == (80, 40, 1, 40)
+    assert latest_per_key(spark.read.parquet(f"{tmp_path}/out/stage_orders"), "order_id").count() == 80
