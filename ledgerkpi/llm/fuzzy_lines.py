@@ -28,8 +28,11 @@ from ledgerkpi.llm.text_arrays import IS_SPACE, Texts, chunks, distinct, expand,
 
 SHINGLE = 5  # bytes, 8 at most; short enough that one changed letter or word leaves most of a short line's pieces
 SIMILAR = 80
-BANDS, ROWS = 10, 4
-BLOCK_PIECES = 1 << 16  # pieces hashed together, few enough for a processor's cache
+# With fewer rows, unlike lines share bands by chance, and the number of such pairs grows with the square of the lines.
+BANDS, ROWS = 23, 7
+# For each bin, those whose value it takes if it is empty, in turn.
+OTHER_BINS = (mix(np.arange(8 * BANDS * ROWS, dtype=np.uint64)) % np.uint64(BANDS * ROWS)).astype(np.int64).reshape(8, -1)
+BLOCK_PIECES = 1 << 15  # pieces hashed together, few enough for a processor's cache
 HASH_BITS = 44  # of a piece, where sets are compared; the other bits number the lines of a batch
 
 
@@ -91,21 +94,26 @@ def band_keys(value: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     least = np.full(size * bins, 2**64 - 1, np.uint64)
     cell = owner * bins + ((value >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     np.minimum.at(least, cell, value)
-    least = least.reshape(size, bins)
     empty = least == np.uint64(2**64 - 1)
-    filled, row, column = least.copy(), *np.nonzero(empty)
-    step = 0
-    while len(row):  # an empty bin takes the value of another, the same one in every line
-        step += 1
-        other = (mix(np.array(column * 1000 + step, np.uint64)) % np.uint64(bins)).astype(np.int64)
-        other = other if step < 999 else (column + step) % bins
-        filled[row, column] = mix(least[row, other] + np.uint64(step))
-        still = empty[row, other]
-        row, column = row[still], column[still]
+    at = np.flatnonzero(empty)
+    column = at % bins
+    first, filled = at - column, least.copy()
+    for other in OTHER_BINS:  # an empty bin takes the value of another, the same one in every line
+        source = first + other[column]
+        filled[at] = least[source]
+        still = np.flatnonzero(empty[source])
+        at, column, first = at[still], column[still], first[still]
+    if len(at):  # lines of few pieces: the next bin with a value
+        line, of = np.unique(first, return_inverse=True)
+        cell = line[:, None] + np.arange(bins)
+        ahead = np.minimum.accumulate(np.where(empty[cell], len(least), cell)[:, ::-1], axis=1)[:, ::-1]
+        source = ahead[of, OTHER_BINS[0][column]]
+        filled[at] = least[np.where(source < len(least), source, ahead[of, 0])]
+    filled = filled.reshape(size, ROWS, BANDS)
     out = np.tile(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (size, 1))
-    for r in range(ROWS):
-        out = mix(out + filled[:, r * BANDS:(r + 1) * BANDS])
-    return out
+    for r, factor in enumerate(mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)):
+        out += filled[:, r] * factor
+    return mix(out)
 
 
 def in_blocks(start: np.ndarray, end: np.ndarray, work: Callable[[int, int], np.ndarray]) -> np.ndarray:
@@ -188,7 +196,7 @@ def _per_line(keys: np.ndarray, lines: int) -> np.ndarray:
 
 def _sketched(texts: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "line", 1 << 20):
+        for part in chunks(batches, "line", 1 << 17):
             keys = _sets(part.column("line"))
             value, count = mix(keys << np.uint64(64 - HASH_BITS)), _per_line(keys, part.num_rows)
             yield pa.RecordBatch.from_arrays(
@@ -199,7 +207,7 @@ def _sketched(texts: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "line_a", 1 << 20):
+        for part in chunks(batches, "line_a", 1 << 17):
             sides = [_sets(part.column(c)) for c in ("line_a", "line_b")]
             both = np.sort(np.concatenate(sides))
             same = _per_line(both[1:][both[1:] == both[:-1]], part.num_rows)

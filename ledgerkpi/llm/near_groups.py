@@ -25,25 +25,23 @@ SKETCH_BITS = 2048
 BLOCK = 8192
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 1 << 15  # of one of Spark's bitmaps
-BLOCKS = "part int, items binary, counts binary, keys binary"
+BLOCKS = "part int, items binary, keys binary"
 
 
 def pack(keys: np.ndarray, owner: np.ndarray, items: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Rows of BLOCKS for keys of ``items[owner]``: in each part, the items and their keys."""
-    part = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-    cell = part * max(len(items), 1) + owner
-    order = np.argsort(cell, kind="stable")
-    cells, count = np.unique(cell[order], return_counts=True)
-    keys = keys[order]
-    of_part = cells // max(len(items), 1)
-    begins = np.searchsorted(of_part, np.arange(parts + 1))
-    ends = np.concatenate(([0], np.cumsum(count)))
-    rows = [(p, items[cells[a:b] % len(items)].tobytes(), count[a:b].astype(np.uint32).tobytes(),
-             keys[ends[a]:ends[b]].tobytes()) for p, (a, b) in enumerate(zip(begins, begins[1:])) if b > a]
-    columns = list(zip(*rows)) if rows else [()] * 4
+    """Rows of BLOCKS for keys of ``items[owner]``: in each part, its keys and the item of each.
+
+    One half of a key's bits chooses the part, the other half tells the keys of a part from each other. Two keys that
+    agree in both by chance only lead to a comparison in vain.
+    """
+    part = (keys & np.uint64(2**32 - 1)) % np.uint64(parts)
+    order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+    ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
+    keys, items = (keys[order] >> np.uint64(32)).astype(np.uint32), items[owner[order]]
+    rows = [(p, items[a:b].tobytes(), keys[a:b].tobytes()) for p, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+    columns = list(zip(*rows)) if rows else [()] * 3
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-        ["part", "items", "counts", "keys"])
+        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["part", "items", "keys"])
 
 
 def shared_keys(blocks: DataFrame, parts: int) -> DataFrame:
@@ -57,20 +55,18 @@ def shared_keys(blocks: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["part"] != now and held:
-                    yield from _several(held)
+                    yield from _several(now, held)
                     held = []
                 now = row["part"]
-                items = np.frombuffer(row["items"], np.int64)
-                held.append((np.frombuffer(row["keys"], np.uint64),
-                             np.repeat(items, np.frombuffer(row["counts"], np.uint32))))
+                held.append((np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["items"], np.int64)))
         if held:
-            yield from _several(held)
+            yield from _several(now, held)
 
     dealt = blocks.repartition(parts, "part").sortWithinPartitions("part")
     return dealt.mapInArrow(match, "key long, item long, first long, before long")
 
 
-def _several(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _several(part: int, held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     key, item = (np.concatenate(x) for x in zip(*held))
     order = np.argsort(key)
     key = key[order]
@@ -86,9 +82,10 @@ def _several(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBat
     first = np.repeat(item[start], size)
     before = np.where(item == first, item, np.append(item[:1], item[:-1]))
     keep = np.repeat(size > 1, size)
+    key = key.astype(np.int64) | part << 32
     for a in range(0, int(keep.sum()), 100_000):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[keep][a:a + 100_000]) for x in (key.view(np.int64), item, first, before)],
+            [pa.array(x[keep][a:a + 100_000]) for x in (key, item, first, before)],
             ["key", "item", "first", "before"])
 
 
@@ -154,20 +151,41 @@ def _across(labelled: DataFrame, sketches: DataFrame, differences: Callable) ->
              .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "group",
                      "size", "sketch"))
 
-    def compare(rows: pa.Table) -> pa.Table:
-        item, group, size, own = (rows.column(c).to_numpy() for c in ("item", "group", "size", "own"))
+    def pairs(rows: pa.Table, start: np.ndarray) -> pa.RecordBatch:
+        item, group, size, own, x, y = (rows.column(c).to_numpy() for c in ("item", "group", "size", "own", "x", "y"))
         bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(item), -1)
-        within = rows.column("x")[0].as_py() == rows.column("y")[0].as_py()
-        found = []
-        for i in range(len(item) - 1):
-            rest = np.flatnonzero((group[i + 1:] != group[i]) & (within | (own[i + 1:] != own[i]))) + i + 1
-            apart = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
-            near = rest[apart <= differences(size[rest], size[i])]
-            found.append(np.stack([np.full(len(near), item[i]), item[near]]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return dealt.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+        ends = np.append(start[1:], len(item))
+        after = np.repeat(ends, ends - start) - np.arange(len(item)) - 1  # rows that follow in the same two blocks
+        found, one, step = [np.empty((2, 0), np.int64)], np.flatnonzero(after), 1
+        while len(one):  # each row with the one that many steps after it, in all blocks at once
+            i = one[(group[one] != group[one + step]) & ((x[one] == y[one]) | (own[one] != own[one + step]))]
+            most = differences(size[i], size[i + step])
+            i, most = i[abs(size[i] - size[i + step]) <= most], most[abs(size[i] - size[i + step]) <= most]
+            i = i[np.bitwise_count(bits[i] ^ bits[i + step]).sum(1, dtype=np.int64) <= most]
+            found.append(np.stack([item[i], item[i + step]]))
+            step += 1
+            one = one[after[one] >= step]
+        both = np.sort(np.concatenate(found, axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last rows, as more of their two blocks may follow
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held else rows
+            place = np.stack([rows.column(c).to_numpy() for c in ("key", "x", "y")])
+            start = np.append(0, np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1)
+            if len(start) > 1:
+                yield pairs(rows.slice(0, start[-1]), start[:-1])
+            held = rows.slice(start[-1])
+        if held:
+            yield pairs(held, np.zeros(1, np.int64))
+
+    # Most keys have few items, so a call for each would take longer than the comparisons.
+    dealt = dealt.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_groups(keys: DataFrame, sketches: Callable[[DataFrame], DataFrame], differences: Callable,

@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from ledgerkpi.llm import fuzzy_lines, near_groups, shingle_join
 from ledgerkpi.llm.text_arrays import Texts
+from ledgerkpi.session import settings
 
 
 def edited(rng, words, edits):
@@ -97,3 +98,31 @@ def test_short_lines_that_differ_by_a_character_or_a_word_are_kept_once(spark):
     docs = [(2 * i + side, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
     got = fuzzy_lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {tuple(r) for r in got.collect()} == {(1, 0, 0, 0), (3, 0, 2, 0)}
+
+
+def test_unlike_lines_of_common_words_seldom_share_a_band():
+    rng = random.Random(8)
+    words = ["".join(rng.choice("etaoinsh") for _ in range(rng.randrange(2, 6))) for _ in range(150)]
+    texts = Texts.of(pa.array([" ".join(rng.choices(words, k=60)) for _ in range(3000)]))
+    _, _, start, end = fuzzy_lines.lines(texts)
+    keys = fuzzy_lines.line_bands(texts.data, start, end)
+    assert keys.size - len(np.unique(keys)) < 30
+
+
+def test_packed_keys_take_the_same_space_in_any_number_of_parts():
+    keys = np.random.default_rng(9).integers(0, 2**63, 5000).astype(np.uint64)
+    for parts in (1, 12, 300):
+        rows = near_groups.pack(keys, np.arange(5000) // 10, np.arange(500), parts).to_pylist()
+        assert sum(len(r["items"]) + len(r["keys"]) for r in rows) == 12 * 5000
+
+
+def test_items_of_different_groups_are_compared_once_across_blocks_and_batches(spark):
+    rng = np.random.default_rng(10)
+    fields = {i: rng.integers(0, 256, 8, np.uint8) & rng.integers(0, 2, 8, np.uint8) * 255 for i in range(60)}
+    keys = {k: sorted(rng.choice(60, n, replace=False).tolist()) for k, n in enumerate((4, 5, 40, 4, 25))}
+    labelled = spark.createDataFrame([(k, i, i % 7, 1 + k % 3) for k, v in keys.items() for i in v], "key long, item long, group long, blocks long")
+    sketches = spark.createDataFrame([(i, 100, bytearray(f.tobytes())) for i, f in fields.items()], "item long, size long, sketch binary")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        got = sorted(tuple(r) for r in near_groups._across(labelled, sketches, lambda a, b: (a + b) // 9).collect())
+    assert got == sorted({(a, b) for v in keys.values() for a, b in combinations(v, 2)
+                          if a % 7 != b % 7 and np.bitwise_count(fields[a] ^ fields[b]).sum() <= 22})
